@@ -36,7 +36,12 @@ def reference_sql(name: str) -> str:
         else BUILDING_BLOCKS
     ctes = ",\n".join(f"{b} AS (\n{_strip(sql_text(b))}\n)" for b in blocks)
     body = _strip(sql_text(name))
-    return f"WITH {ctes}\n{body}" if ctes else body
+    if not ctes:
+        return body
+    if body[:4].upper() == "WITH":
+        # The query's own CTEs follow the building blocks in one WITH list.
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def _strip(text: str) -> str:

@@ -27,7 +27,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, dt.datetime):
@@ -39,7 +39,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 3) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
+
+
+def _same(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
@@ -53,7 +66,7 @@ def assert_same_rows(df: DataFrame, source_dir: str, name: str) -> None:
     assert s_cols == d_cols, (s_cols, d_cols)
     left = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_key)
     right = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_key)
-    if left != right:
+    if len(left) != len(right) or not all(_same(a, b) for a, b in zip(left, right)):
         only_left = [r for r in left if r not in right][:5]
         only_right = [r for r in right if r not in left][:5]
         raise AssertionError(f"{name}: {len(left)} vs {len(right)} rows; "
