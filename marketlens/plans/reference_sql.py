@@ -11,6 +11,9 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
+PACKAGE_DIR = SQL_DIR.parent
+# Folders holding query SQL: the batch plans and the streaming jobs.
+SQL_DIRS = [SQL_DIR, PACKAGE_DIR / "streaming"]
 
 # Building blocks other queries refer to by name, in dependency order.
 BUILDING_BLOCKS = [
@@ -23,11 +26,15 @@ BUILDING_BLOCKS = [
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
 
 
 def reference_sql(name: str) -> str:
