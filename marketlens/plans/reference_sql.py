@@ -21,7 +21,7 @@ BUILDING_BLOCKS = [
     "stg_orders", "stg_order_items", "stg_payments", "stg_customers", "stg_products",
     "stg_order_reviews",
     "mart_revenue", "mart_dau", "mart_cohorts", "mart_funnel", "mart_top_products",
-    "order_totals",
+    "order_totals", "land_order_events", "land_item_events", "land_payment_events",
 ]
 
 
