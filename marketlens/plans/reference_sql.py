@@ -41,8 +41,14 @@ def reference_sql(name: str) -> str:
     """The complete statement for ``name``, with its building blocks as CTEs."""
     blocks = BUILDING_BLOCKS[:BUILDING_BLOCKS.index(name)] if name in BUILDING_BLOCKS \
         else BUILDING_BLOCKS
+    return with_building_blocks(sql_text(name), blocks)
+
+
+def with_building_blocks(statement: str, blocks: list[str] | None = None) -> str:
+    """Put a statement behind the building blocks (all by default) as CTEs."""
+    blocks = BUILDING_BLOCKS if blocks is None else blocks
     ctes = ",\n".join(f"{b} AS (\n{_strip(sql_text(b))}\n)" for b in blocks)
-    body = _strip(sql_text(name))
+    body = _strip(statement)
     if not ctes:
         return body
     if body[:4].upper() == "WITH":

@@ -137,3 +137,16 @@ def landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows held by each landing table, repeats and NULL rows included."""
     src = SourceTables(spark, source_dir)
     return landing_counts_of({name: src[t] for name, t in LANDING_NAMES.items()})
+
+
+def reload_raw(wh: Warehouse, name: str, fresh: DataFrame) -> DataFrame:
+    """Replace a raw table with a fresh load; readers switch only after a complete write."""
+    return wh.replace("raw", name, fresh)
+
+
+def reload_raw_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the order lines into the raw order-items table twice; return what it holds."""
+    wh = Warehouse.for_session(spark)
+    fresh = SourceTables(spark, source_dir)["order_lines"]
+    reload_raw(wh, "order_items", fresh)
+    return reload_raw(wh, "order_items", fresh)

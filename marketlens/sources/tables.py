@@ -121,7 +121,8 @@ class Warehouse:
         else:
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             out.write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
+                       f"LOCATION '{self.root}/{layer}'")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
             f"SELECT * FROM parquet.`{path}`"

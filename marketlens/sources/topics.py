@@ -21,6 +21,7 @@ from marketlens.sources.schemas import (
     ORDERS_TOPIC,
     PAYMENTS_TOPIC,
 )
+from marketlens.sources.tables import SourceTables, new_version, work_dir
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str,
@@ -106,3 +107,17 @@ def write_messages_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None
 def write_messages_to_files(messages: DataFrame, folder: str) -> None:
     """Write (topic, value) rows as text files, one folder per topic."""
     messages.write.mode("errorifexists").partitionBy("topic").text(folder)
+
+
+def publish_history_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish history orders, lines and payments as event messages; return them as written.
+
+    Messages are written as text files, one folder per topic, in the
+    session's work folder; ``write_messages_to_kafka`` sends the same rows to
+    a broker instead.
+    """
+    src = SourceTables(spark, source_dir)
+    folder = f"{work_dir(spark)}/published/{new_version()}"
+    write_messages_to_files(
+        history_events(src["order_history"], src["order_lines"], src["payment_history"]), folder)
+    return spark.read.text(folder).select("topic", "value")

@@ -59,10 +59,10 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df: DataFrame, source_dir: str, name: str) -> None:
+def assert_same_rows(df: DataFrame, source_dir: str, name: str, sql: str | None = None) -> None:
     """Spark result equals the reference SQL as a multiset of rows, same column names."""
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(source_dir, reference_sql(name))
+    d_cols, d_rows = duckdb_rows(source_dir, sql or reference_sql(name))
     assert s_cols == d_cols, (s_cols, d_cols)
     left = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_key)
     right = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_key)
