@@ -31,6 +31,9 @@ from marketlens.sources.tables import Warehouse
 # Tables whose text fields may hold line breaks; such files are read whole
 # per task (multi-line records cannot be split at arbitrary byte offsets).
 MULTILINE_TABLES = frozenset({"order_reviews"})
+# An unquoted empty field is NULL and a quoted empty field ("") is empty text:
+# the parser reports the former as this mark, which is then read as NULL.
+NULL_MARK = "\u0000"
 # Text columns where the exporter writes a missing value as "nan".
 NAN_TEXT_COLUMNS = frozenset({"product_category_name"})
 
@@ -75,7 +78,7 @@ def read_history_csv(spark: SparkSession, path: str, table: str,
     multi = table in MULTILINE_TABLES if multiline is None else multiline
     text = (spark.read.schema(_text_schema(schema))
             .options(header=True, quote='"', escape='"', multiLine=multi,
-                     mode="PERMISSIVE", nullValue="", enforceSchema=False)
+                     mode="PERMISSIVE", nullValue=NULL_MARK, emptyValue="", enforceSchema=False)
             .csv(path))
     return text.select(*[coerce(F.col(f.name), f.dataType, f.name).alias(f.name)
                          for f in schema.fields])

@@ -108,9 +108,10 @@ class DeltaFoldSink:
             return
         spark = deltas.sparkSession
         previous = read_version(spark, self.path, self.schema, before=batch_id)
+        # Keys whose count fell to zero stay in the stored version (readers skip
+        # them), so a version is never empty and always shows its batch id.
         folded = (previous.unionByName(deltas.select(self.key, *self.measures))
-                  .groupBy(self.key).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures])
-                  .where(F.col(self.measures[0]) != 0))
+                  .groupBy(self.key).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures]))
         folded.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
@@ -174,7 +175,8 @@ def start_status_counts(messages: DataFrame, store: LandingStore,
 
 
 def read_status_counts(spark: SparkSession, store: LandingStore) -> DataFrame:
-    return read_version(spark, f"{store.root}/status_counts", STATUS_DELTA)
+    counts = read_version(spark, f"{store.root}/status_counts", STATUS_DELTA)
+    return counts.where(F.col("orders") != 0)
 
 
 def live_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,7 +272,7 @@ def start_revenue_by_day(messages: DataFrame, store: LandingStore,
 
 def read_revenue_by_day(spark: SparkSession, store: LandingStore) -> DataFrame:
     folded = read_version(spark, f"{store.root}/revenue_by_day", REVENUE_DELTA)
-    return folded.select(F.date_from_unix_date("day").alias("day"), "orders",
+    return folded.where(F.col("orders") != 0).select(F.date_from_unix_date("day").alias("day"), "orders",
                          (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("revenue"))
 
 
