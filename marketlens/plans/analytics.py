@@ -36,18 +36,19 @@ def build_weekly_active_customers(orders: DataFrame) -> DataFrame:
 
 
 def build_monthly_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct customers, persons and orders per purchase month."""
-    dated = _dated(orders).withColumn("month", month_start("ordered_at"))
-    base = dated.groupBy("month").agg(
+    """Distinct customers, persons and orders per purchase month.
+
+    One left join attaches each order row's person; the dimension side has one
+    row per customer id, and a skewed customer is split by adaptive execution.
+    """
+    dated = _dated(orders).select("order_id", "customer_id",
+                                  month_start("ordered_at").alias("month"))
+    with_person = dated.join(customers.select("customer_id", "customer_unique_id"),
+                             "customer_id", "left")
+    return with_person.groupBy("month").agg(
         F.countDistinct("customer_id").cast("long").alias("mau"),
+        F.countDistinct("customer_unique_id").cast("long").alias("persons"),
         F.countDistinct("order_id").cast("long").alias("orders"))
-    active = dated.select("month", "customer_id").distinct()
-    persons = (active.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-               .groupBy("month")
-               .agg(F.countDistinct("customer_unique_id").cast("long").alias("persons")))
-    return (base.join(persons, "month", "left")
-            .select("month", "mau", F.coalesce("persons", F.lit(0)).cast("long").alias("persons"),
-                    "orders"))
 
 
 def weekly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,13 +78,12 @@ def build_payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month and payment type: payment pairs, distinct orders, value and value share."""
     per_type = payments.groupBy("order_id", "payment_type").agg(
         F.sum("payment_value").alias("pay_sum"), F.count(F.lit(1)).alias("pay_rows"))
-    staged = (orders.groupBy("order_id", month_start("ordered_at").alias("month"))
-              .agg(F.count(F.lit(1)).alias("order_rows")))
+    staged = orders.select("order_id", month_start("ordered_at").alias("month"))
     mix = (staged.join(per_type, "order_id")
            .groupBy("month", "payment_type")
-           .agg(F.sum(F.col("order_rows") * F.col("pay_rows")).cast("long").alias("payments"),
+           .agg(F.sum("pay_rows").cast("long").alias("payments"),
                 F.countDistinct("order_id").cast("long").alias("orders"),
-                F.sum(F.col("pay_sum") * F.col("order_rows")).cast(MONEY).alias("value")))
+                F.sum("pay_sum").cast(MONEY).alias("value")))
     month_total = F.sum("value").over(Window.partitionBy("month"))
     return mix.select("month", "payment_type", "payments", "orders", "value",
                       percent(F.col("value"), month_total, money=True).alias("value_share_pct"))
@@ -121,15 +121,6 @@ def revenue_by_buyer_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- persons and cohorts ------------------------------------------------------
 
-def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Dated staged orders carrying the person (customer_unique_id) of their customer id.
-
-    Orders whose customer id is unknown are left out.
-    """
-    return _dated(orders).join(customers.select("customer_id", "customer_unique_id"),
-                               "customer_id")
-
-
 def person_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (person, order_month) pairs with the person's cohort month.
 
@@ -178,17 +169,14 @@ def build_customer_lifetime_value(orders: DataFrame, payments: DataFrame,
                                   customers: DataFrame) -> DataFrame:
     """Per person: distinct orders, first and last purchase, paid revenue (0.00 if none)."""
     per_order = payments.groupBy("order_id").agg(F.sum("payment_value").alias("pay_sum"))
-    staged = (_dated(orders).groupBy("order_id", "customer_id", "ordered_at")
-              .agg(F.count(F.lit(1)).alias("order_rows")))
-    with_person = staged.join(customers.select("customer_id", "customer_unique_id"),
-                              "customer_id")
+    with_person = (_dated(orders).select("order_id", "customer_id", "ordered_at")
+                   .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
     paid = with_person.join(per_order, "order_id", "left")
     return paid.groupBy("customer_unique_id").agg(
         F.countDistinct("order_id").cast("long").alias("orders"),
         F.min("ordered_at").alias("first_ordered_at"),
         F.max("ordered_at").alias("last_ordered_at"),
-        F.coalesce(F.sum(F.col("pay_sum") * F.col("order_rows")), F.lit(0))
-        .cast(MONEY).alias("revenue"))
+        F.coalesce(F.sum("pay_sum"), F.lit(0)).cast(MONEY).alias("revenue"))
 
 
 def person_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,12 +305,11 @@ def build_category_monthly_revenue(items: DataFrame, products: DataFrame,
     per_order_category = (per_order_product
                           .join(products.select("product_id", "category"), "product_id")
                           .groupBy("order_id", "category").agg(F.sum("revenue").alias("revenue")))
-    staged = (_dated(orders).groupBy("order_id", month_start("ordered_at").alias("month"))
-              .agg(F.count(F.lit(1)).alias("order_rows")))
+    staged = _dated(orders).select("order_id", month_start("ordered_at").alias("month"))
     return (per_order_category.join(staged, "order_id")
             .groupBy("month", "category")
             .agg(F.countDistinct("order_id").cast("long").alias("orders"),
-                 F.sum(F.col("revenue") * F.col("order_rows")).cast(MONEY).alias("revenue")))
+                 F.sum("revenue").cast(MONEY).alias("revenue")))
 
 
 def build_zip_centroids(zip_points: DataFrame, lat_range=(-35.0, 6.0),

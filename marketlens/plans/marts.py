@@ -22,23 +22,17 @@ TOP_CATEGORIES = 20
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Staged order rows paired with their staged payments, pre-aggregated.
+    """Staged order rows paired with their staged payments, payments pre-aggregated.
 
-    One row per (order_id, customer_id, ordered_at) with ``order_rows`` (how
-    often the order is staged), ``pairs`` (order rows x payment rows) and
-    ``paid`` (sum of payment_value over all pairs). Equal to aggregating the
-    row-level inner join, but payments are first reduced to one row per
-    order, so the join never multiplies rows.
+    One row per staged order row that has payments, with ``pairs`` (its
+    payment rows) and ``paid`` (their sum). Aggregating these equals
+    aggregating the row-level inner join of orders and payments, but payments
+    are first reduced to one row per order (combined map-side), so the join
+    never multiplies rows; a skewed order id is split by adaptive execution.
     """
     per_order = payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("pay_sum"), F.count(F.lit(1)).alias("pay_rows"))
-    staged = orders.groupBy("order_id", "customer_id", "ordered_at").agg(
-        F.count(F.lit(1)).alias("order_rows"))
-    return staged.join(per_order, "order_id").select(
-        "order_id", "customer_id", "ordered_at", "order_rows",
-        (F.col("order_rows") * F.col("pay_rows")).alias("pairs"),
-        (F.col("pay_sum") * F.col("order_rows")).cast("decimal(38,2)").alias("paid"),
-    )
+        F.sum("payment_value").alias("paid"), F.count(F.lit(1)).alias("pairs"))
+    return orders.select("order_id", "customer_id", "ordered_at").join(per_order, "order_id")
 
 
 def build_mart_revenue(orders: DataFrame, payments: DataFrame, *,
