@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from marketlens.functions import parse_event_time
 from marketlens.sources.schemas import HISTORY_TABLES, RAW_TABLES
-from marketlens.sources.tables import Warehouse
+from marketlens.sources.tables import RAW_NAMES, Warehouse
 
 # Tables whose text fields may hold line breaks; such files are read whole
 # per task (multi-line records cannot be split at arbitrary byte offsets).
@@ -38,11 +38,7 @@ NULL_MARK = "\u0000"
 NAN_TEXT_COLUMNS = frozenset({"product_category_name"})
 
 # Raw table of each history export.
-RAW_TABLE_OF = {
-    "order_history": "orders", "payment_history": "payments", "order_reviews": "order_reviews",
-    "buyers": "customers", "zip_points": "geolocations", "order_lines": "order_items",
-    "products": "products", "sellers": "sellers",
-}
+RAW_TABLE_OF = {name: RAW_NAMES[name] for name in HISTORY_TABLES}
 
 
 def _text_schema(schema: StructType) -> StructType:

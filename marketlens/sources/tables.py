@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from marketlens.sources.schemas import RAW_TABLES
 
@@ -118,6 +119,12 @@ class Warehouse:
             keys: list[str | Column] = [partition_by, *sort_within]
             (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                .write.mode("errorifexists").partitionBy(partition_by).parquet(path))
+            try:
+                self.spark.read.parquet(path)
+            except AnalysisException:
+                # No rows, so no partition folder: one empty file keeps the schema.
+                (self.spark.createDataFrame([], df.schema).coalesce(1)
+                 .write.mode("append").parquet(path))
         else:
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             out.write.mode("errorifexists").parquet(path)
@@ -135,3 +142,37 @@ class Warehouse:
         start = text.index("parquet.`") + len("parquet.`")
         return text[start:text.index("`", start)]
 
+
+
+# Raw-layer table of each source table: the eight history tables and the
+# three landing tables, under their warehouse names.
+RAW_NAMES = {
+    "order_history": "orders", "payment_history": "payments", "order_reviews": "order_reviews",
+    "buyers": "customers", "zip_points": "geolocations", "order_lines": "order_items",
+    "products": "products", "sellers": "sellers", "order_landing": "orders_stream",
+    "line_landing": "order_items_stream", "payment_landing": "payments_stream",
+}
+
+
+def bootstrap_layers(wh: Warehouse) -> list[str]:
+    """Create the raw tables that do not exist yet, typed and empty.
+
+    Models can then be built before the first load or the first event; an
+    existing table is left as it is. Returns the tables created.
+    """
+    created = []
+    for source, raw in RAW_NAMES.items():
+        if not wh.exists("raw", raw):
+            wh.replace("raw", raw, wh.spark.createDataFrame([], RAW_TABLES[source]))
+            created.append(raw)
+    return created
+
+
+class RawLayer:
+    """The warehouse's raw layer addressed by source table names, for building models."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.wh.table("raw", RAW_NAMES[name]).select(*RAW_TABLES[name].fieldNames())

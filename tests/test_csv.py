@@ -70,3 +70,26 @@ def test_a_failed_file_keeps_its_table_and_spares_the_others(spark, scratch):
     assert second["buyers"][0] == 0 and second["buyers"][1]
     assert wh.table("raw", "customers").count() == 1
     assert wh.table("raw", "sellers").count() == 2
+
+
+def test_bootstrap_then_refresh_from_the_raw_layer(spark, scratch):
+    from marketlens.plans.warehouse import refresh
+    from marketlens.sources.tables import RawLayer, bootstrap_layers
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), namespace="boot")
+    created = bootstrap_layers(wh)
+    assert len(created) == 11 and bootstrap_layers(wh) == []
+    empty = {(r.model, r.column_name, r.rule): r.failures
+             for r in refresh(wh, RawLayer(wh)).collect()}
+    assert len(empty) == 31 and set(empty.values()) == {0}
+    write(scratch, "order_history",
+          "order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+          "order_delivered_carrier_date,order_delivered_customer_date,"
+          "order_estimated_delivery_date\n"
+          "o1,c1,delivered,2021-01-05 10:00:00,,,2021-01-07 10:00:00,\n"
+          "o1,c1,delivered,2021-01-05 10:00:00,,,2021-01-07 10:00:00,\n")
+    load_history_files(wh, scratch, ["order_history"])
+    loaded = {(r.model, r.column_name, r.rule): r.failures
+              for r in refresh(wh, RawLayer(wh)).collect()}
+    assert loaded[("stg_orders", "order_id", "unique")] == 1
+    assert wh.table("marts", "mart_funnel").count() == 4
