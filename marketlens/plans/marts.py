@@ -19,6 +19,13 @@ from marketlens.sources.tables import SourceTables, Warehouse
 
 FUNNEL_STAGES = [(1, "created"), (2, "approved"), (3, "shipped"), (4, "delivered")]
 TOP_CATEGORIES = 20
+# log2 of the sketch's register count: relative error about 0.4%, exact for small sets.
+SKETCH_LG_K = 16
+
+
+def sketch_distinct(col: str, lg_k: int = SKETCH_LG_K):
+    """Approximate distinct count from a mergeable HLL sketch (exact while the set is small)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -36,11 +43,11 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def build_mart_revenue(orders: DataFrame, payments: DataFrame, *,
-                       approx_customers: bool = False, rsd: float = 0.01) -> DataFrame:
+                       approx_customers: bool = False) -> DataFrame:
     """Per purchase month: distinct orders, payment total, mean per payment row, per customer."""
     pairs = paid_orders(orders, payments).withColumn("month", month_start("ordered_at"))
-    customers = (F.approx_count_distinct("customer_id", rsd) if approx_customers
-                 else F.countDistinct("customer_id"))
+    customers = sketch_distinct("customer_id") if approx_customers \
+        else F.countDistinct("customer_id")
     monthly = pairs.groupBy("month").agg(
         F.countDistinct("order_id").alias("orders"),
         F.sum("paid").alias("revenue"),
@@ -56,11 +63,10 @@ def build_mart_revenue(orders: DataFrame, payments: DataFrame, *,
     )
 
 
-def build_mart_dau(orders: DataFrame, *, approx_customers: bool = False,
-                   rsd: float = 0.01) -> DataFrame:
+def build_mart_dau(orders: DataFrame, *, approx_customers: bool = False) -> DataFrame:
     """Per purchase day: distinct customers and distinct orders."""
-    customers = (F.approx_count_distinct("customer_id", rsd) if approx_customers
-                 else F.countDistinct("customer_id"))
+    customers = sketch_distinct("customer_id") if approx_customers \
+        else F.countDistinct("customer_id")
     return orders.groupBy(F.to_date("ordered_at").alias("day")).agg(
         customers.cast("long").alias("dau"),
         F.countDistinct("order_id").cast("long").alias("orders"),
@@ -81,11 +87,10 @@ def customer_months(orders: DataFrame, identity: str = "customer_id") -> DataFra
 
 
 def build_mart_cohorts(orders: DataFrame, identity: str = "customer_id", *,
-                       approx_users: bool = False, rsd: float = 0.01) -> DataFrame:
+                       approx_users: bool = False) -> DataFrame:
     """Distinct identities per (cohort month, order month) with the month offset."""
     months = customer_months(orders, identity)
-    users = (F.approx_count_distinct(identity, rsd) if approx_users
-             else F.count(F.lit(1)))
+    users = sketch_distinct(identity) if approx_users else F.count(F.lit(1))
     cells = months.groupBy("cohort_month", "order_month").agg(users.cast("long").alias("users"))
     return cells.select(
         "cohort_month", "order_month", "users",

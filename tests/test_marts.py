@@ -79,3 +79,34 @@ def test_top_categories_cut_ties_by_name_and_share_uses_all(spark):
     assert [r.category for r in top] == names[:20]
     assert {r.revenue_share_pct for r in top} == {Decimal("4.76")}
     assert [r.rank for r in top] == list(range(1, 21))
+
+
+def test_sketch_marts_stay_within_two_percent(spark, sf_dir):
+    import math
+
+    from marketlens.plans.marts import build_mart_dau
+    from marketlens.plans.staging import StagingModels
+    from marketlens.sources.tables import SourceTables
+
+    m = StagingModels(SourceTables(spark, sf_dir))
+    exact = {r.day: (r.dau, r.orders) for r in build_mart_dau(m.orders).collect()}
+    sketch = {r.day: (r.dau, r.orders) for r in
+              build_mart_dau(m.orders, approx_customers=True).collect()}
+    assert exact.keys() == sketch.keys()
+    for day, (dau, orders) in exact.items():
+        assert sketch[day][1] == orders
+        assert abs(sketch[day][0] - dau) <= math.ceil(0.02 * dau)
+    cells = {(r.cohort_month, r.order_month): r.users
+             for r in build_mart_cohorts(m.orders).collect()}
+    approx = {(r.cohort_month, r.order_month): r.users
+              for r in build_mart_cohorts(m.orders, approx_users=True).collect()}
+    assert cells.keys() == approx.keys()
+    assert all(abs(approx[k] - v) <= math.ceil(0.02 * v) and approx[k] >= 1
+               for k, v in cells.items())
+    months = {r.month: r for r in build_mart_revenue(m.orders, m.payments).collect()}
+    rough = {r.month: r for r in
+             build_mart_revenue(m.orders, m.payments, approx_customers=True).collect()}
+    for month, row in months.items():
+        assert (rough[month].orders, rough[month].revenue, rough[month].avg_check) == (
+            row.orders, row.revenue, row.avg_check)
+        assert abs(float(rough[month].arpu) / float(row.arpu) - 1) <= 0.021
