@@ -19,13 +19,10 @@ No watermark is set: late messages of any age still count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions import MONEY, parse_event_time, to_money
@@ -35,6 +32,7 @@ from marketlens.sources.schemas import ORDER_EVENT, ORDER_LANDING, ORDERS_TOPIC,
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import decoded, landed_rows
 from marketlens.streaming.landing import LandingStore, read_batches
+from marketlens.streaming.transitions import advance_revenue, advance_status
 
 ORDER_FIELDS = ORDER_EVENT.fieldNames()
 
@@ -137,30 +135,6 @@ STATUS_STATE = "ts long, part int, off long, status string"
 STATUS_DELTA = "order_status string, orders long"
 
 
-def _latest(pdf: pd.DataFrame):
-    return pdf.sort_values(["ts", "part", "off"]).iloc[-1]
-
-
-def advance_status(key, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move one order to the status of its newest message; emit -1/+1 per status."""
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = _latest(pdf)
-        cand = (int(top["ts"]), int(top["part"]), int(top["off"]),
-                None if pd.isna(top["status"]) else str(top["status"]))
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    if best is not None and (current is None or best[:3] > current[:3]):
-        state.update(best)
-        rows = [(current[3], -1)] if current is not None else []
-        rows.append((best[3], 1))
-        yield pd.DataFrame(rows, columns=["order_status", "orders"])
-
-
 def start_status_counts(messages: DataFrame, store: LandingStore,
                         trigger: dict | None = None) -> StreamingQuery:
     rows = landed_orders(messages).select(
@@ -194,48 +168,6 @@ REVENUE_STATE = ("o_ts long, o_part int, o_off long, o_ok boolean, o_day int, "
 REVENUE_DELTA = "day int, orders long, cents long"
 
 
-def _contribution(o: tuple, p: tuple):
-    if o[0] is None or p[0] is None or not o[3] or not p[3]:
-        return None
-    return (o[4], p[4])
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return None
-    return v
-
-
-def advance_revenue(key, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Track an order's newest order and payment messages; emit its changed contribution."""
-    cur = tuple(state.get) if state.exists else (None,) * 10
-    o, p = cur[:5], cur[5:]
-    new_o, new_p = o, p
-    for pdf in batches:
-        for kind, sub in pdf.groupby("kind"):
-            top = _latest(sub)
-            value = _clean(top["day"] if kind == "o" else top["cents"])
-            cand = (int(top["ts"]), int(top["part"]), int(top["off"]), bool(top["ok"]),
-                    None if value is None else int(value))
-            if kind == "o" and (new_o[0] is None or cand[:3] > new_o[:3]):
-                new_o = cand
-            if kind == "p" and (new_p[0] is None or cand[:3] > new_p[:3]):
-                new_p = cand
-    if (new_o, new_p) == (o, p):
-        return
-    state.update(new_o + new_p)
-    before, after = _contribution(o, p), _contribution(new_o, new_p)
-    rows = []
-    if before is not None:
-        rows.append((before[0], -1, -before[1]))
-    if after is not None:
-        rows.append((after[0], 1, after[1]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["day", "orders", "cents"]).astype(
-            {"day": "Int32", "orders": "int64", "cents": "int64"})
-
-
 def revenue_inputs(messages: DataFrame) -> DataFrame:
     """Order and payment messages in one shape, with the staging tests already applied."""
     orders = landed_orders(messages)
