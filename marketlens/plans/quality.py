@@ -30,7 +30,7 @@ def _count(df: DataFrame, name: str, alias: str = "failures"):
         F.lit(name).alias("check_name"), alias)
 
 
-def _checks(rows: list[DataFrame]) -> DataFrame:
+def _stacked(rows: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -91,7 +91,7 @@ def dq_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
         ("reviews_order", orphans(m.reviews, "order_id", known_orders, "order_id")),
         ("orders_customer", orphans(m.orders, "customer_id", src["buyers"], "customer_id")),
     ]
-    return _checks([df.select(F.lit(name).alias("check_name"), "failures")
+    return _stacked([df.select(F.lit(name).alias("check_name"), "failures")
                     for name, df in checks])
 
 
@@ -124,7 +124,7 @@ def repeated_rows(df: DataFrame, name: str) -> DataFrame:
 def dq_repeated_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeated rows in each raw and landing table."""
     src = SourceTables(spark, source_dir)
-    return _checks([repeated_rows(src[name], name) for name in HISTORY_TABLES + LANDING_TABLES])
+    return _stacked([repeated_rows(src[name], name) for name in HISTORY_TABLES + LANDING_TABLES])
 
 
 MILESTONE_CHECKS = [

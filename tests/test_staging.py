@@ -90,6 +90,7 @@ def test_streamed_payment_correction_replaces_the_first(spark):
 
 
 def test_products_customers_and_reviews(spark):
+    # Made-up product, buyer and review rows for the test.
     m = models(
         spark,
         products=[("p1", None, 1, 2, 3, 400, 5, 6, 7), ("p2", "toys ", None, None, None, None,
