@@ -52,8 +52,14 @@ def file_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
 
 
 def message_stream(spark: SparkSession, source_dir: str, topics: Sequence[str]) -> DataFrame:
-    """The raw message log of a source folder (``order_messages.parquet``) as a stream."""
-    return (file_message_stream(spark, source_dir, "order_messages.parquet")
+    """The raw message log of a source folder (``order_messages.parquet``) as a stream.
+
+    The log may be one Parquet file or a folder of them; the path is given as
+    a glob naming exactly that entry, which the file source accepts in both
+    cases.
+    """
+    log = f"{source_dir.rstrip('/')}/{{order_messages.parquet}}"
+    return (spark.readStream.schema(MESSAGES).parquet(log)
             .where(F.col("topic").isin(list(topics))))
 
 

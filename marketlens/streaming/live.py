@@ -21,14 +21,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
-from marketlens.functions import MONEY, parse_event_time, to_money
+from marketlens.functions import MONEY, decode_json, parse_event_time, to_money
 from marketlens.operators.compaction import latest_by_key
 from marketlens.operators.staging import EXCLUDED_STATUSES
-from marketlens.sources.schemas import ORDER_EVENT, ORDER_LANDING, ORDERS_TOPIC, PAYMENTS_TOPIC
+from marketlens.sources.schemas import (
+    ORDER_EVENT,
+    ORDER_LANDING,
+    ORDERS_TOPIC,
+    PAYMENT_EVENT,
+    PAYMENTS_TOPIC,
+)
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import decoded, landed_rows
 from marketlens.streaming.landing import LandingStore, read_batches
@@ -168,27 +175,38 @@ REVENUE_STATE = ("o_ts long, o_part int, o_off long, o_ok boolean, o_day int, "
 REVENUE_DELTA = "day int, orders long, cents long"
 
 
+# Fields of order and payment messages in one schema, so both topics decode in one pass.
+REVENUE_EVENT = StructType([ORDER_EVENT["order_id"], ORDER_EVENT["order_status"],
+                            ORDER_EVENT["order_purchase_timestamp"],
+                            PAYMENT_EVENT["payment_type"], PAYMENT_EVENT["payment_value"]])
+
+
 def revenue_inputs(messages: DataFrame) -> DataFrame:
-    """Order and payment messages in one shape, with the staging tests already applied."""
-    orders = landed_orders(messages)
-    purchase = F.col("order_purchase_timestamp")
+    """Order and payment messages in one shape, with the staging tests already applied.
+
+    Both topics are read in one scan and decoded with one merged schema; a
+    message lands when it decodes to an object with an order id, as in the
+    landing streams.
+    """
+    topic = F.col("topic")
+    e = decode_json("value", REVENUE_EVENT)
+    rows = (messages.where(topic.isin(ORDERS_TOPIC, PAYMENTS_TOPIC))
+            .select("topic", "msg_ts", "msg_partition", "msg_offset", e.alias("e"))
+            .where(F.col("e.order_id").isNotNull()))
+    is_order = topic == ORDERS_TOPIC
+    purchase = F.col("e.order_purchase_timestamp")
     order_ok = (purchase.isNotNull() & (purchase != "")
-                & ~F.col("order_status").isin(EXCLUDED_STATUSES))
-    o = orders.select(
-        "order_id", F.lit("o").alias("kind"), F.unix_micros("msg_ts").alias("ts"),
-        F.col("msg_partition").alias("part"), F.col("msg_offset").alias("off"),
-        F.coalesce(order_ok, F.lit(False)).alias("ok"),
-        F.unix_date(F.to_date(parse_event_time(purchase))).alias("day"),
-        F.lit(None).cast("long").alias("cents"))
-    value = to_money("payment_value")
-    pay_ok = (value > 0) & (F.col("payment_type") != "not_defined")
-    p = landed_payments(messages).select(
-        "order_id", F.lit("p").alias("kind"), F.unix_micros("msg_ts").alias("ts"),
-        F.col("msg_partition").alias("part"), F.col("msg_offset").alias("off"),
-        F.coalesce(pay_ok, F.lit(False)).alias("ok"),
-        F.lit(None).cast("int").alias("day"),
-        (value * 100).cast("long").alias("cents"))
-    return o.unionByName(p)
+                & ~F.col("e.order_status").isin(EXCLUDED_STATUSES))
+    value = to_money("e.payment_value")
+    pay_ok = (value > 0) & (F.col("e.payment_type") != "not_defined")
+    return rows.select(
+        F.col("e.order_id").alias("order_id"),
+        F.when(is_order, F.lit("o")).otherwise(F.lit("p")).alias("kind"),
+        F.unix_micros("msg_ts").alias("ts"), F.col("msg_partition").alias("part"),
+        F.col("msg_offset").alias("off"),
+        F.coalesce(F.when(is_order, order_ok).otherwise(pay_ok), F.lit(False)).alias("ok"),
+        F.when(is_order, F.unix_date(F.to_date(parse_event_time(purchase)))).alias("day"),
+        F.when(~is_order, (value * 100).cast("long")).alias("cents"))
 
 
 def start_revenue_by_day(messages: DataFrame, store: LandingStore,

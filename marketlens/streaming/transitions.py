@@ -15,8 +15,20 @@ from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 
-def _latest(pdf: pd.DataFrame):
-    return pdf.sort_values(["ts", "part", "off"]).iloc[-1]
+def _newest(pdf: pd.DataFrame, value: str) -> tuple | None:
+    """The newest row of a batch by (ts, part, off) as (ts, part, off, value)."""
+    best = None
+    for row in zip(pdf["ts"].to_numpy(), pdf["part"].to_numpy(), pdf["off"].to_numpy(),
+                   pdf[value].to_numpy()):
+        if best is None or row[:3] > best[:3]:
+            best = row
+    return best
+
+
+def _clean(v):
+    if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+        return None
+    return v
 
 
 def advance_status(key, batches: Iterator[pd.DataFrame],
@@ -25,11 +37,10 @@ def advance_status(key, batches: Iterator[pd.DataFrame],
     current = tuple(state.get) if state.exists else None
     best = current
     for pdf in batches:
-        if pdf.empty:
+        top = _newest(pdf, "status")
+        if top is None:
             continue
-        top = _latest(pdf)
-        cand = (int(top["ts"]), int(top["part"]), int(top["off"]),
-                None if pd.isna(top["status"]) else str(top["status"]))
+        cand = (int(top[0]), int(top[1]), int(top[2]), _clean(top[3]))
         if best is None or cand[:3] > best[:3]:
             best = cand
     if best is not None and (current is None or best[:3] > current[:3]):
@@ -40,17 +51,12 @@ def advance_status(key, batches: Iterator[pd.DataFrame],
 
 
 def _contribution(o: tuple, p: tuple):
+    """(day, cents) an order adds to the revenue view, or None."""
     if o[0] is None or p[0] is None or not o[3] or not p[3]:
         return None
     return (o[4], p[4])
 
 
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return None
-    return v
-
-
 def advance_revenue(key, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
     """Track an order's newest order and payment messages; emit its changed contribution."""
@@ -58,14 +64,16 @@ def advance_revenue(key, batches: Iterator[pd.DataFrame],
     o, p = cur[:5], cur[5:]
     new_o, new_p = o, p
     for pdf in batches:
-        for kind, sub in pdf.groupby("kind"):
-            top = _latest(sub)
-            value = _clean(top["day"] if kind == "o" else top["cents"])
-            cand = (int(top["ts"]), int(top["part"]), int(top["off"]), bool(top["ok"]),
-                    None if value is None else int(value))
-            if kind == "o" and (new_o[0] is None or cand[:3] > new_o[:3]):
-                new_o = cand
-            if kind == "p" and (new_p[0] is None or cand[:3] > new_p[:3]):
+        cols = zip(pdf["kind"].to_numpy(), pdf["ts"].to_numpy(), pdf["part"].to_numpy(),
+                   pdf["off"].to_numpy(), pdf["ok"].to_numpy(), pdf["day"].to_numpy(),
+                   pdf["cents"].to_numpy())
+        for kind, ts, part, off, ok, day, cents in cols:
+            value = _clean(day if kind == "o" else cents)
+            cand = (int(ts), int(part), int(off), bool(ok), None if value is None else int(value))
+            if kind == "o":
+                if new_o[0] is None or cand[:3] > new_o[:3]:
+                    new_o = cand
+            elif new_p[0] is None or cand[:3] > new_p[:3]:
                 new_p = cand
     if (new_o, new_p) == (o, p):
         return
@@ -77,8 +85,8 @@ def advance_revenue(key, batches: Iterator[pd.DataFrame],
     if after is not None:
         rows.append((after[0], 1, after[1]))
     if rows:
-        yield pd.DataFrame(rows, columns=["day", "orders", "cents"]).astype(
-            {"day": "Int32", "orders": "int64", "cents": "int64"})
+        yield pd.DataFrame({"day": [r[0] for r in rows], "orders": [r[1] for r in rows],
+                            "cents": [r[2] for r in rows]})
 
 
 # Ship these functions by value, so executors need no installed copy of the package.
