@@ -10,39 +10,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date and time: T or space between, optional fraction, optional Z or
-# +hh:mm / -hh:mm offset. Groups: date parts, time parts, offset sign/h/m.
-ISO_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?"
-    r"(?:Z|([+-])(\d{2}):(\d{2}))?$"
-)
+# +hh:mm / -hh:mm offset. Fields sit at fixed positions once the text matches.
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Parse streamed time text into a UTC ``timestamp_ntz`` cut to seconds.
 
     Text outside the ISO form (including empty text) and impossible dates
-    give NULL; an offset is converted to UTC.
+    give NULL; an offset is converted to UTC. One pattern test validates the
+    text; the fields are then read at their fixed positions, which is far
+    cheaper than extracting each with its own pattern.
     """
     s = F.col(text) if isinstance(text, str) else text
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_TIME_PATTERN, i)
-
-    local = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("int"),
-    )
-    offset_minutes = F.when(
-        part(7) != "",
-        F.when(part(7) == "-", -1).otherwise(1)
-        * (part(8).cast("int") * 60 + part(9).cast("int")),
-    ).otherwise(F.lit(0))
-    valid = s.rlike(ISO_TIME_PATTERN) & (part(6).cast("int") < 60)
-    return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
+    def number(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
+
+    local = F.try_make_timestamp_ntz(number(1, 4), number(6, 2), number(9, 2),
+                                     number(12, 2), number(15, 2), number(18, 2))
+    # An offset, when present, is the last six characters: sign, hh, ':', mm.
+    sign = F.substring(s, -6, 1)
+    minutes = number(-5, 2) * 60 + number(-2, 2)
+    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(F.lit(0))
+    return F.when(s.rlike(ISO_TIME_PATTERN), F.timestamp_add("MINUTE", -offset, local))
 
 
 def is_unparsable_time(text: Column | str) -> Column:
