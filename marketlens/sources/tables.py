@@ -117,8 +117,11 @@ class Warehouse:
         path = f"{self.root}/{layer}/{name}/{new_version()}"
         if partition_by:
             keys: list[str | Column] = [partition_by, *sort_within]
-            (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-               .write.mode("errorifexists").partitionBy(partition_by).parquet(path))
+            # Ranges over (partition value, first sort key) give balanced tasks
+            # that each write about one file with a narrow key range, so a big
+            # partition value is split and the file count stays near the task count.
+            (df.repartitionByRange(*keys[:2]).sortWithinPartitions(*keys)
+             .write.mode("errorifexists").partitionBy(partition_by).parquet(path))
             try:
                 self.spark.read.parquet(path)
             except AnalysisException:
