@@ -372,3 +372,82 @@ def funnel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount due per order over staged lines."""
     return build_order_totals(_models(spark, source_dir).items)
+
+
+# -- further analyses -----------------------------------------------------------
+
+def build_seller_monthly_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, orders, item revenue and late hand-overs.
+
+    Lines pair with every staged order row of their order (as in the revenue
+    mart); a line is late when both times are set and the carrier got it
+    after the shipping limit. Order rows are reduced to (order, month,
+    carrier time) with their multiplicity before the join.
+    """
+    staged = (_dated(orders).groupBy("order_id", month_start("ordered_at").alias("month"),
+                                     "shipped_at").agg(F.count(F.lit(1)).alias("order_rows")))
+    pairs = items.select("order_id", "seller_id", "shipping_limit_date", "price").join(
+        staged, "order_id")
+    late = (F.col("shipping_limit_date").isNotNull() & F.col("shipped_at").isNotNull()
+            & (F.col("shipped_at") > F.col("shipping_limit_date")))
+    per_seller = pairs.groupBy("seller_id", "month").agg(
+        F.sum("order_rows").cast("long").alias("lines"),
+        F.countDistinct("order_id").cast("long").alias("orders"),
+        F.sum(F.col("price") * F.col("order_rows")).cast(MONEY).alias("revenue"),
+        F.sum(F.when(late, F.col("order_rows")).otherwise(0)).cast("long").alias("late_lines"))
+    return per_seller.select("seller_id", "month", "lines", "orders", "revenue", "late_lines",
+                             percent(F.col("late_lines"), F.col("lines")).alias("late_pct"))
+
+
+def build_freight_share_by_state(items: DataFrame, orders: DataFrame,
+                                 customers: DataFrame) -> DataFrame:
+    """Per buyer state: orders, item value, freight, and freight's share of the total paid.
+
+    Lines pair with staged order rows of their order; the state is the buyer
+    state of the order's customer id (NULL when unknown).
+    """
+    per_order = items.groupBy("order_id").agg(F.sum("price").alias("price"),
+                                              F.sum("freight_value").alias("freight"))
+    staged = (orders.groupBy("order_id", "customer_id")
+              .agg(F.count(F.lit(1)).alias("order_rows")))
+    states = customers.select("customer_id", "customer_state")
+    rows = (staged.join(per_order, "order_id")
+            .join(states, "customer_id", "left"))
+    per_state = rows.groupBy("customer_state").agg(
+        F.countDistinct("order_id").cast("long").alias("orders"),
+        F.sum(F.col("price") * F.col("order_rows")).cast(MONEY).alias("items_value"),
+        F.sum(F.col("freight") * F.col("order_rows")).cast(MONEY).alias("freight"))
+    total = F.col("items_value") + F.col("freight")
+    return per_state.select("customer_state", "orders", "items_value", "freight",
+                            percent(F.col("freight"), total, money=True)
+                            .alias("freight_share_pct"))
+
+
+def build_review_response_by_month(reviews: DataFrame) -> DataFrame:
+    """Per month of review creation: reviews, mean hours to answer, answered within a day."""
+    seconds = F.timestamp_diff("SECOND", F.col("created_at"), F.col("answered_at"))
+    per_month = reviews.groupBy(month_start("created_at").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        F.sum(seconds).alias("seconds"),
+        F.count_if(seconds <= 86400).cast("long").alias("within_day"))
+    return per_month.select(
+        "month", "reviews",
+        ratio_half_up(F.col("seconds"), F.col("reviews") * 3600).alias("avg_hours_to_answer"),
+        "within_day", percent(F.col("within_day"), F.col("reviews")).alias("within_day_pct"))
+
+
+def seller_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: lines, orders, revenue and late hand-overs."""
+    m = _models(spark, source_dir)
+    return build_seller_monthly_scorecard(m.items, m.orders)
+
+
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer state: item value, freight and freight's share of what buyers pay."""
+    m = _models(spark, source_dir)
+    return build_freight_share_by_state(m.items, m.orders, m.customers)
+
+
+def review_response_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per review month: reviews, mean hours until answered, share answered within a day."""
+    return build_review_response_by_month(_models(spark, source_dir).reviews)

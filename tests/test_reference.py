@@ -41,6 +41,9 @@ JOBS = {
     "customer_lifetime_value": analytics.customer_lifetime_value,
     "repeat_purchase_rate": analytics.repeat_purchase_rate,
     "category_monthly_revenue": analytics.category_monthly_revenue,
+    "seller_monthly_scorecard": analytics.seller_monthly_scorecard,
+    "freight_share_by_state": analytics.freight_share_by_state,
+    "review_response_by_month": analytics.review_response_by_month,
     "funnel_report": reports.funnel_report,
     "retention_report": reports.retention_report,
     "category_report": reports.category_report,
