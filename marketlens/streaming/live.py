@@ -19,6 +19,8 @@ No watermark is set: late messages of any age still count.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,6 +60,27 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start stateful queries with ``n`` state partitions (default: one per core).
+
+    A streaming query fixes its number of state partitions when it first
+    starts (the count is kept in its checkpoint), taking it from
+    ``spark.sql.shuffle.partitions``; the setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        wanted = n or spark.sparkContext.defaultParallelism
+    except Exception:  # a remote session has no SparkContext
+        wanted = int(before)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # -- latest state per order ---------------------------------------------------
 
 class BatchLogSink:
@@ -95,8 +118,10 @@ def read_order_state(spark: SparkSession, store: LandingStore) -> DataFrame:
 def order_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert every order message into a per-order state; return the current states."""
     store = LandingStore.fresh(spark, "order-state")
-    _run(start_order_state(message_stream(spark, source_dir, [ORDERS_TOPIC]), store,
-                           {"availableNow": True}))
+    with state_partitions(spark):
+        query = start_order_state(message_stream(spark, source_dir, [ORDERS_TOPIC]), store,
+                                  {"availableNow": True})
+    _run(query)
     return read_order_state(spark, store)
 
 
@@ -163,8 +188,10 @@ def read_status_counts(spark: SparkSession, store: LandingStore) -> DataFrame:
 def live_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per current status, maintained from the orders topic."""
     store = LandingStore.fresh(spark, "status-counts")
-    _run(start_status_counts(message_stream(spark, source_dir, [ORDERS_TOPIC]), store,
-                             {"availableNow": True}))
+    with state_partitions(spark):
+        query = start_status_counts(message_stream(spark, source_dir, [ORDERS_TOPIC]), store,
+                                    {"availableNow": True})
+    _run(query)
     return read_status_counts(spark, store)
 
 
@@ -230,5 +257,7 @@ def live_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid revenue and orders per purchase day, maintained from order and payment messages."""
     store = LandingStore.fresh(spark, "revenue-by-day")
     stream = message_stream(spark, source_dir, [ORDERS_TOPIC, PAYMENTS_TOPIC])
-    _run(start_revenue_by_day(stream, store, {"availableNow": True}))
+    with state_partitions(spark):
+        query = start_revenue_by_day(stream, store, {"availableNow": True})
+    _run(query)
     return read_revenue_by_day(spark, store)
