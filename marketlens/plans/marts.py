@@ -182,11 +182,20 @@ MART_SORT = {
 }
 
 
+def _storage(name: str, mart: DataFrame) -> tuple[DataFrame, dict]:
+    small = name in ("mart_funnel", "mart_top_products")  # at most 4 and 20 rows
+    return (mart.coalesce(1) if small else mart), {"sort_within": MART_SORT[name]}
+
+
 def store_mart(wh: Warehouse, name: str, mart: DataFrame) -> DataFrame:
     """Replace a mart whole in the marts layer; return it read back."""
-    return wh.replace("marts", name, mart.coalesce(1) if name in ("mart_funnel",
-                                                                   "mart_top_products")
-                      else mart, sort_within=MART_SORT[name])
+    df, kwargs = _storage(name, mart)
+    return wh.replace("marts", name, df, **kwargs)
+
+
+def store_marts(wh: Warehouse, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several marts, written concurrently; return them read back."""
+    return wh.replace_all("marts", {name: _storage(name, df) for name, df in marts.items()})
 
 
 def _job(spark: SparkSession, source_dir: str) -> tuple[Warehouse, StagingModels]:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.functions import year_month_key
 from marketlens.operators import staging as rules
@@ -49,29 +48,30 @@ class StagingModels:
         return rules.stage_reviews(self.src["order_reviews"])
 
 
+def orders_for_storage(orders: DataFrame) -> tuple[DataFrame, dict]:
+    """stg_orders with its month key, and how it is stored: split by month, sorted."""
+    return (orders.withColumn("ym", year_month_key("ordered_at")),
+            {"partition_by": "ym", "sort_within": ("order_id", "ordered_at")})
+
+
 def store_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
     """Store stg_orders split by purchase month (yyyyMM), sorted by id and time."""
-    stored = wh.replace("staging", "stg_orders",
-                        orders.withColumn("ym", year_month_key("ordered_at")),
-                        partition_by="ym", sort_within=("order_id", "ordered_at"))
-    return stored.select(*rules.STG_ORDER_COLUMNS)
+    df, kwargs = orders_for_storage(orders)
+    return wh.replace("staging", "stg_orders", df, **kwargs).select(*rules.STG_ORDER_COLUMNS)
 
 
 def store_staging(wh: Warehouse, models: StagingModels) -> dict[str, DataFrame]:
-    """Store all six staging models; returns them as read back from storage."""
-    return {
-        "stg_orders": store_orders(wh, models.orders),
-        "stg_order_items": wh.replace("staging", "stg_order_items", models.items,
-                                      sort_within=("order_id", "product_id")),
-        "stg_payments": wh.replace("staging", "stg_payments", models.payments,
-                                   sort_within=("order_id",)),
-        "stg_customers": wh.replace("staging", "stg_customers", models.customers,
-                                    sort_within=("customer_id",)),
-        "stg_products": wh.replace("staging", "stg_products", models.products,
-                                   sort_within=("product_id",)),
-        "stg_order_reviews": wh.replace("staging", "stg_order_reviews", models.reviews,
-                                        sort_within=("order_id", "created_at")),
-    }
+    """Store all six staging models (written concurrently); return them as read back."""
+    stored = wh.replace_all("staging", {
+        "stg_orders": orders_for_storage(models.orders),
+        "stg_order_items": (models.items, {"sort_within": ("order_id", "product_id")}),
+        "stg_payments": (models.payments, {"sort_within": ("order_id",)}),
+        "stg_customers": (models.customers, {"sort_within": ("customer_id",)}),
+        "stg_products": (models.products, {"sort_within": ("product_id",)}),
+        "stg_order_reviews": (models.reviews, {"sort_within": ("order_id", "created_at")}),
+    })
+    stored["stg_orders"] = stored["stg_orders"].select(*rules.STG_ORDER_COLUMNS)
+    return stored
 
 
 def _models(spark: SparkSession, source_dir: str) -> tuple[Warehouse, StagingModels]:
@@ -150,7 +150,3 @@ def compact_payment_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the payment landing table as its latest payment per order id."""
     return _compact_job(spark, source_dir, "payment_landing")
 
-
-def count_by(df: DataFrame, *cols: str) -> DataFrame:
-    """Row count per group as bigint ``rows``."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.quality import DECLARED_RULES, rule_failures
-from marketlens.plans.marts import build_marts, store_mart
+from marketlens.plans.marts import build_marts, store_marts
 from marketlens.plans.staging import StagingModels, store_orders, store_staging
 from marketlens.sources.tables import SourceTables, Warehouse
 
@@ -75,8 +75,7 @@ def build_staging_layer_into(wh: Warehouse, src) -> dict[str, DataFrame]:
 
 def build_mart_layer_into(wh: Warehouse) -> dict[str, DataFrame]:
     """Build the five marts from the stored staging tables and store each."""
-    marts = build_marts(StoredStaging(wh))
-    return {name: store_mart(wh, name, df) for name, df in marts.items()}
+    return store_marts(wh, build_marts(StoredStaging(wh)))
 
 
 def refresh(wh: Warehouse, src) -> DataFrame:

@@ -11,6 +11,7 @@ previous contents in place.
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from collections.abc import Sequence
@@ -139,6 +140,21 @@ class Warehouse:
         )
         return self.table(layer, name)
 
+    def replace_all(self, layer: str, tables: dict[str, tuple[DataFrame, dict]],
+                    concurrency: int = 4) -> dict[str, DataFrame]:
+        """Replace several independent tables, submitting their writes as concurrent jobs.
+
+        ``tables`` maps a name to (DataFrame, keyword arguments of ``replace``).
+        Concurrent jobs keep the executors busy while one job waits on its
+        slowest task. Returns the tables as read back, in the given order.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
+                       f"LOCATION '{self.root}/{layer}'")
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            futures = {name: pool.submit(self.replace, layer, name, df, **kwargs)
+                       for name, (df, kwargs) in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def location(self, layer: str, name: str) -> str:
         """Folder of the current version of a table."""
         text = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(layer, name)}").first()[0]
