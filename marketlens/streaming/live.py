@@ -6,13 +6,15 @@
   keyed by batch id. Reading the state compacts the log to the latest row
   per order, so the view never depends on how messages were split into
   batches, and an earlier message arriving later never overwrites.
-* ``status_counts`` and ``revenue_by_day``: each order's current
-  contribution is tracked per key with ``applyInPandasWithState``; when a
-  newer message changes it, the operator emits a retraction of the old
-  contribution and the new one. The sink folds those deltas into a small
-  result table (one row per status or day) written as a new version per
-  batch id, built from the previous version, so replaying a batch after a
-  restart rewrites the same version instead of counting twice.
+* ``status_counts`` and ``revenue_by_day``: each order's newest messages are
+  kept in RocksDB map state by ``transformWithStateInPandas``, grouped by a
+  hash bucket of the order id so Python is entered once per bucket and
+  chunk; when a newer message changes an order's contribution, the processor
+  emits a retraction of the old contribution and the new one. The sink
+  folds those deltas into a small result table (one row per status or day)
+  written as a new version per batch id, built from the previous version, so
+  replaying a batch after a restart rewrites the same version instead of
+  counting twice.
 
 No watermark is set: late messages of any age still count.
 """
@@ -25,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions import MONEY, decode_json, parse_event_time, to_money
@@ -41,7 +42,7 @@ from marketlens.sources.schemas import (
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import decoded, landed_rows
 from marketlens.streaming.landing import LandingStore, read_batches
-from marketlens.streaming.transitions import advance_revenue, advance_status
+from marketlens.streaming.transitions import BUCKETS, RevenueTracker, StatusTracker
 
 ORDER_FIELDS = ORDER_EVENT.fieldNames()
 
@@ -60,25 +61,36 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start stateful queries with ``n`` state partitions (default: one per core).
+def query_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply settings while a streaming query starts; restore them afterwards.
 
-    A streaming query fixes its number of state partitions when it first
-    starts (the count is kept in its checkpoint), taking it from
-    ``spark.sql.shuffle.partitions``; the setting is restored afterwards.
+    A query copies the session settings when it starts, and keeps the ones
+    that shape its state (state partitions, state store) in its checkpoint.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    try:
-        wanted = n or spark.sparkContext.defaultParallelism
-    except Exception:  # a remote session has no SparkContext
-        wanted = int(before)
-    spark.conf.set(key, str(wanted))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start stateful queries with ``n`` state partitions (default: one per core)."""
+    try:
+        wanted = n or spark.sparkContext.defaultParallelism
+    except Exception:  # a remote session has no SparkContext
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return query_settings(spark, {"spark.sql.shuffle.partitions": str(wanted)})
 
 
 # -- latest state per order ---------------------------------------------------
@@ -163,21 +175,28 @@ def read_version(spark: SparkSession, path: str, schema: str,
 
 # -- current status counts ----------------------------------------------------
 
-STATUS_STATE = "ts long, part int, off long, status string"
 STATUS_DELTA = "order_status string, orders long"
 
 
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)))
+
+
 def start_status_counts(messages: DataFrame, store: LandingStore,
                         trigger: dict | None = None) -> StreamingQuery:
+    """Maintain orders per current status; per-order state lives in RocksDB map state."""
     rows = landed_orders(messages).select(
         "order_id", F.unix_micros("msg_ts").alias("ts"), F.col("msg_partition").alias("part"),
         F.col("msg_offset").alias("off"), F.col("order_status").alias("status"))
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        advance_status, STATUS_DELTA, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = _bucketed(rows).groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=StatusTracker(), outputStructType=STATUS_DELTA,
+        outputMode="Append", timeMode="None")
     sink = DeltaFoldSink(f"{store.root}/status_counts", "order_status", ["orders"], STATUS_DELTA)
-    return (deltas.writeStream.outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", store.checkpoint("status_counts"))
-            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+    with query_settings(deltas.sparkSession,
+                        {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
+        return (deltas.writeStream.outputMode("append").foreachBatch(sink)
+                .option("checkpointLocation", store.checkpoint("status_counts"))
+                .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def read_status_counts(spark: SparkSession, store: LandingStore) -> DataFrame:
@@ -197,8 +216,6 @@ def live_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- paid revenue per purchase day --------------------------------------------
 
-REVENUE_STATE = ("o_ts long, o_part int, o_off long, o_ok boolean, o_day int, "
-                 "p_ts long, p_part int, p_off long, p_ok boolean, p_cents long")
 REVENUE_DELTA = "day int, orders long, cents long"
 
 
@@ -233,18 +250,21 @@ def revenue_inputs(messages: DataFrame) -> DataFrame:
         F.col("msg_offset").alias("off"),
         F.coalesce(F.when(is_order, order_ok).otherwise(pay_ok), F.lit(False)).alias("ok"),
         F.when(is_order, F.unix_date(F.to_date(parse_event_time(purchase)))).alias("day"),
-        F.when(~is_order, (value * 100).cast("long")).alias("cents"))
+        F.coalesce(F.when(~is_order, (value * 100).cast("long")), F.lit(0)).alias("cents"))
 
 
 def start_revenue_by_day(messages: DataFrame, store: LandingStore,
                          trigger: dict | None = None) -> StreamingQuery:
-    deltas = revenue_inputs(messages).groupBy("order_id").applyInPandasWithState(
-        advance_revenue, REVENUE_DELTA, REVENUE_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = _bucketed(revenue_inputs(messages)).groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=RevenueTracker(), outputStructType=REVENUE_DELTA,
+        outputMode="Append", timeMode="None")
     sink = DeltaFoldSink(f"{store.root}/revenue_by_day", "day", ["orders", "cents"],
                          REVENUE_DELTA)
-    return (deltas.writeStream.outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", store.checkpoint("revenue_by_day"))
-            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+    with query_settings(deltas.sparkSession,
+                        {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
+        return (deltas.writeStream.outputMode("append").foreachBatch(sink)
+                .option("checkpointLocation", store.checkpoint("revenue_by_day"))
+                .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def read_revenue_by_day(spark: SparkSession, store: LandingStore) -> DataFrame:

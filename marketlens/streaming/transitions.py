@@ -1,7 +1,16 @@
 """Per-order state transitions of the live views, run on executors.
 
-These functions are called by ``applyInPandasWithState`` for one order id at
-a time. They import nothing but pandas, and the module is shipped to
+Orders are grouped into a fixed number of hash buckets; one call handles a
+bucket's rows of a micro-batch, chunk by chunk, and keeps each order's
+newest messages in a map state keyed by order id. Grouping by bucket rather
+than by order means Python is entered once per bucket and chunk instead of
+once per order, and no chunk is ever gathered into one frame, so an order
+with a very large share of the messages is still handled in bounded memory.
+
+Each processor emits retractions of an order's old contribution and the new
+one; the sink folds them into the small result tables.
+
+The module imports nothing but pandas and PySpark and is shipped to
 executors by value, so workers need no copy of this package.
 """
 
@@ -9,20 +18,35 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
-
-
-def _newest(pdf: pd.DataFrame, value: str) -> tuple | None:
-    """The newest row of a batch by (ts, part, off) as (ts, part, off, value)."""
-    best = None
-    for row in zip(pdf["ts"].to_numpy(), pdf["part"].to_numpy(), pdf["off"].to_numpy(),
-                   pdf[value].to_numpy()):
-        if best is None or row[:3] > best[:3]:
-            best = row
-    return best
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+# Hash buckets of order ids; part of the state key, so fixed for a checkpoint.
+BUCKETS = 1024
+
+ORDER_KEY = StructType([StructField("order_id", StringType(), False)])
+STATUS_VALUE = StructType([StructField("ts", LongType()), StructField("part", IntegerType()),
+                           StructField("off", LongType()), StructField("status", StringType())])
+REVENUE_VALUE = StructType([
+    StructField("o_ts", LongType()), StructField("o_part", IntegerType()),
+    StructField("o_off", LongType()), StructField("o_ok", BooleanType()),
+    StructField("o_day", IntegerType()),
+    StructField("p_ts", LongType()), StructField("p_part", IntegerType()),
+    StructField("p_off", LongType()), StructField("p_ok", BooleanType()),
+    StructField("p_cents", LongType()),
+])
 
 
 def _clean(v):
@@ -31,63 +55,102 @@ def _clean(v):
     return v
 
 
-def advance_status(key, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move one order to the status of its newest message; emit -1/+1 per status."""
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in batches:
-        top = _newest(pdf, "status")
-        if top is None:
-            continue
-        cand = (int(top[0]), int(top[1]), int(top[2]), _clean(top[3]))
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    if best is not None and (current is None or best[:3] > current[:3]):
-        state.update(best)
-        rows = [(current[3], -1)] if current is not None else []
-        rows.append((best[3], 1))
-        yield pd.DataFrame(rows, columns=["order_status", "orders"])
-
-
-def _contribution(o: tuple, p: tuple):
-    """(day, cents) an order adds to the revenue view, or None."""
-    if o[0] is None or p[0] is None or not o[3] or not p[3]:
+def _newest_per(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """The newest row by (ts, part, off) for each value of ``keys``."""
+    ordered = pdf.sort_values([*keys, "ts", "part", "off"])
+    return ordered.drop_duplicates(keys, keep="last")
+
+
+class StatusTracker(StatefulProcessor):
+    """Moves each order to the status of its newest message; emits -1/+1 per status."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getMapState("latest", ORDER_KEY, STATUS_VALUE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            newest = _newest_per(pdf, ["order_id"])
+            statuses, deltas = [], []
+            for oid, ts, part, off, status in zip(newest["order_id"], newest["ts"],
+                                                  newest["part"], newest["off"],
+                                                  newest["status"]):
+                k = (oid,)
+                new = (int(ts), int(part), int(off))
+                if self.latest.containsKey(k):
+                    old = self.latest.getValue(k)
+                    if tuple(old[:3]) >= new:
+                        continue
+                    statuses.append(old[3])
+                    deltas.append(-1)
+                status = _clean(status)
+                self.latest.updateValue(k, (*new, status))
+                statuses.append(status)
+                deltas.append(1)
+            if deltas:
+                yield pd.DataFrame({"order_status": statuses, "orders": deltas})
+
+    def close(self) -> None:
+        pass
+
+
+def _contribution(state: tuple):
+    """(day, cents) an order adds to revenue by day, or None."""
+    o_ts, _, _, o_ok, o_day, p_ts, _, _, p_ok, p_cents = state
+    if o_ts is None or p_ts is None or not o_ok or not p_ok:
         return None
-    return (o[4], p[4])
-
-
-def advance_revenue(key, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Track an order's newest order and payment messages; emit its changed contribution."""
-    cur = tuple(state.get) if state.exists else (None,) * 10
-    o, p = cur[:5], cur[5:]
-    new_o, new_p = o, p
-    for pdf in batches:
-        cols = zip(pdf["kind"].to_numpy(), pdf["ts"].to_numpy(), pdf["part"].to_numpy(),
-                   pdf["off"].to_numpy(), pdf["ok"].to_numpy(), pdf["day"].to_numpy(),
-                   pdf["cents"].to_numpy())
-        for kind, ts, part, off, ok, day, cents in cols:
-            value = _clean(day if kind == "o" else cents)
-            cand = (int(ts), int(part), int(off), bool(ok), None if value is None else int(value))
-            if kind == "o":
-                if new_o[0] is None or cand[:3] > new_o[:3]:
-                    new_o = cand
-            elif new_p[0] is None or cand[:3] > new_p[:3]:
-                new_p = cand
-    if (new_o, new_p) == (o, p):
-        return
-    state.update(new_o + new_p)
-    before, after = _contribution(o, p), _contribution(new_o, new_p)
-    rows = []
-    if before is not None:
-        rows.append((before[0], -1, -before[1]))
-    if after is not None:
-        rows.append((after[0], 1, after[1]))
-    if rows:
-        yield pd.DataFrame({"day": [r[0] for r in rows], "orders": [r[1] for r in rows],
-                            "cents": [r[2] for r in rows]})
-
-
-# Ship these functions by value, so executors need no installed copy of the package.
+    return (o_day, p_cents)
+
+
+class RevenueTracker(StatefulProcessor):
+    """Tracks each order's newest order and payment messages; emits its changed contribution."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getMapState("latest", ORDER_KEY, REVENUE_VALUE)
+
+    def _advance(self, oid: str, messages: list[tuple]) -> tuple | None:
+        k = (oid,)
+        old = tuple(self.latest.getValue(k)) if self.latest.containsKey(k) else (None,) * 10
+        o, p = old[:5], old[5:]
+        for kind, ts, part, off, ok, value in messages:
+            cand = (int(ts), int(part), int(off), bool(ok),
+                    None if _clean(value) is None else int(value))
+            if kind == "o" and (o[0] is None or cand[:3] > o[:3]):
+                o = cand
+            elif kind == "p" and (p[0] is None or cand[:3] > p[:3]):
+                p = cand
+        new = o + p
+        if new == old:
+            return None
+        self.latest.updateValue(k, new)
+        return _contribution(old), _contribution(new)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            newest = _newest_per(pdf, ["order_id", "kind"])
+            kinds = newest["kind"].tolist()
+            values = [d if k == "o" else c for k, d, c in
+                      zip(kinds, newest["day"].tolist(), newest["cents"].tolist())]
+            records = zip(newest["order_id"].tolist(), kinds, newest["ts"].tolist(),
+                          newest["part"].tolist(), newest["off"].tolist(),
+                          newest["ok"].tolist(), values)
+            out: dict[str, list] = {"day": [], "orders": [], "cents": []}
+            for oid, group in groupby(records, key=itemgetter(0)):
+                change = self._advance(oid, [r[1:] for r in group])
+                if change is None:
+                    continue
+                for sign, contribution in zip((-1, 1), change):
+                    if contribution is not None:
+                        out["day"].append(contribution[0])
+                        out["orders"].append(sign)
+                        out["cents"].append(sign * contribution[1])
+            if out["orders"]:
+                yield pd.DataFrame(out)
+
+    def close(self) -> None:
+        pass
+
+
+# Ship this module by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
