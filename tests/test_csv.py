@@ -93,3 +93,11 @@ def test_bootstrap_then_refresh_from_the_raw_layer(spark, scratch):
               for r in refresh(wh, RawLayer(wh)).collect()}
     assert loaded[("stg_orders", "order_id", "unique")] == 1
     assert wh.table("marts", "mart_funnel").count() == 4
+
+
+def test_command_line_refresh_prints_the_rule_report(spark, small_dir, capsys):
+    from marketlens.__main__ import main
+
+    main(["refresh", small_dir])
+    printed = capsys.readouterr().out
+    assert "stg_orders" in printed and "not_null_where" in printed
