@@ -17,8 +17,6 @@ EXCLUDED_STATUSES = ["canceled", "unavailable"]
 
 STG_ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "ordered_at", "approved_at",
                      "shipped_at", "delivered_at", "estimated_at", "delivery_days"]
-STG_ITEM_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id",
-                    "shipping_limit_date", "price", "freight_value", "total_price"]
 STG_PAYMENT_COLUMNS = ["order_id", "payment_type", "payment_value"]
 
 # Source time column -> staged name, in staged column order.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import MONEY, month_start, months_between_starts, percent, ratio_half_up
 from marketlens.functions import money_ratio, week_start
-from marketlens.plans.marts import customer_months, funnel_stages, paid_orders
+from marketlens.plans.marts import funnel_stages, paid_orders
 from marketlens.plans.staging import StagingModels
 from marketlens.sources.tables import SourceTables
 

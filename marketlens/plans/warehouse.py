@@ -17,11 +17,6 @@ from marketlens.plans.marts import build_marts, store_marts
 from marketlens.plans.staging import StagingModels, store_orders, store_staging
 from marketlens.sources.tables import SourceTables, Warehouse
 
-STAGING_NAMES = ["stg_orders", "stg_order_items", "stg_payments", "stg_customers",
-                 "stg_products", "stg_order_reviews"]
-MART_NAMES = ["mart_revenue", "mart_dau", "mart_cohorts", "mart_funnel", "mart_top_products"]
-
-
 class StoredStaging:
     """Staging models read back from the warehouse's staging layer."""
 

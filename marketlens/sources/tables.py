@@ -21,9 +21,6 @@ from pyspark.sql.utils import AnalysisException
 
 from marketlens.sources.schemas import RAW_TABLES
 
-LAYERS = ("raw", "staging", "marts")
-
-
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")

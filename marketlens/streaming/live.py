@@ -51,10 +51,6 @@ def landed_orders(messages: DataFrame) -> DataFrame:
     return landed_rows(decoded(messages, ORDERS_TOPIC), ORDERS_TOPIC)
 
 
-def landed_payments(messages: DataFrame) -> DataFrame:
-    return landed_rows(decoded(messages, PAYMENTS_TOPIC), PAYMENTS_TOPIC)
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

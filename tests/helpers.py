@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,15 +25,6 @@ def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, RAW_TABLES[name])
 
 
-def make_source(spark: SparkSession, **tables: list[tuple]) -> str:
-    """Write every source table (empty unless given) into a fresh folder; return it."""
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in RAW_TABLES:
-        table(spark, name, tables.get(name, [])).coalesce(1).write.parquet(
-            f"{folder}/{name}.parquet")
-    return folder
-
-
 def order(order_id, customer_id="c1", status="delivered", purchase="2021-01-05 10:00:00",
           approved=None, carrier=None, delivered=None, estimated=None) -> tuple:
     """One order_history row; times as text, None for unset."""

@@ -79,3 +79,22 @@ def test_calendar_helpers(spark):
     inst = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)],
                                  "t timestamp")
     assert inst.select(utc_date("t")).first()[0] == dt.date(2024, 3, 1)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    df = spark.createDataFrame(
+        [("2024-03-10T02:30:00", dt.datetime(2024, 3, 10, 2, 30, 0, 500000),
+          dt.datetime(2024, 3, 10, 2, 30, tzinfo=dt.timezone.utc))],
+        "s string, t timestamp_ntz, i timestamp")
+    cols = [parse_event_time("s"), whole_seconds("t"), utc_date("i"), month_start("t")]
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        results = []
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set(key, zone)
+            results.append(tuple(df.select(*cols).first()))
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1] == results[2]
+    assert results[0][:2] == (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30))
