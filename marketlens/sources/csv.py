@@ -11,6 +11,7 @@ prefixes stay text with their leading zeros. Free text is kept byte for byte.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,20 +82,28 @@ def read_history_csv(spark: SparkSession, path: str, table: str,
 
 
 def load_history_files(wh: Warehouse, csv_dir: str,
-                       tables: Iterable[str] = HISTORY_TABLES) -> DataFrame:
+                       tables: Iterable[str] = HISTORY_TABLES,
+                       concurrency: int = 4) -> DataFrame:
     """Load each ``<csv_dir>/<table>.csv`` into its raw table, replacing it whole.
 
-    A file that fails keeps its table's previous contents and is reported
-    with its error; the other files still load. Returns one row per dataset:
-    dataset, rows (as read back from the new table), error.
+    The files load as concurrent jobs. A file that fails keeps its table's
+    previous contents and is reported with its error; the other files still
+    load. Returns one row per dataset: dataset, rows (as read back from the
+    new table), error.
     """
     spark = wh.spark
-    report = []
-    for table in tables:
+    folder = csv_dir.rstrip("/")
+
+    def load(table: str) -> tuple[str, int, str | None]:
         try:
             loaded = wh.replace("raw", RAW_TABLE_OF[table],
-                                read_history_csv(spark, f"{csv_dir.rstrip('/')}/{table}.csv", table))
-            report.append((table, loaded.count(), None))
+                                read_history_csv(spark, f"{folder}/{table}.csv", table))
+            return table, loaded.count(), None
         except Exception as exc:  # reported as data; the old table stays in place
-            report.append((table, 0, f"{type(exc).__name__}: {str(exc).splitlines()[0]}"))
+            return table, 0, f"{type(exc).__name__}: {str(exc).splitlines()[0]}"
+
+    names = list(tables)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database('raw')}` LOCATION '{wh.root}/raw'")
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        report = list(pool.map(load, names))
     return spark.createDataFrame(report, "dataset string, rows long, error string")
