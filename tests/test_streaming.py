@@ -153,3 +153,27 @@ def test_status_counts_and_state_ignore_an_earlier_message_arriving_late(spark):
     assert counts == {"created": 1, "delivered": 1}
     state = {r.order_id: r.order_status for r in read_order_state(spark, store).collect()}
     assert state == {"o1": "delivered", "o2": "created"}
+
+
+def test_database_sink_skips_a_batch_already_written_before_a_restart(spark):
+    from marketlens.streaming.database import read_database_table, start_database_landing
+
+    arrivals = Arrivals(spark)
+    arrivals.add([payment_msg(f"p{i}", 10.0 + i, i, "2024-03-01 10:00:00") for i in range(4)])
+    url = f"jdbc:derby:{arrivals.root}/db;create=true"  # in-process database, no server
+    checkpoint = os.path.join(arrivals.root, "checkpoint")
+
+    def land():
+        query = start_database_landing(arrivals.stream(), url, "payments_stream", checkpoint,
+                                       trigger=NOW)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    land()
+    for path in glob.glob(os.path.join(checkpoint, "commits", "*0")) + glob.glob(
+            os.path.join(checkpoint, "commits", ".0.crc")):
+        os.remove(path)
+    arrivals.add([payment_msg("p9", 99.0, 9, "2024-03-02 10:00:00")])
+    land()
+    rows = read_database_table(spark, url, "payments_stream").collect()
+    assert sorted(r.order_id for r in rows) == ["p0", "p1", "p2", "p3", "p9"]
