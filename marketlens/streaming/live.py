@@ -136,16 +136,27 @@ def order_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- folding deltas into small versioned result tables ------------------------
 
 class DeltaFoldSink:
-    """Folds a batch of (key, measures) deltas into the previous version of a result table."""
+    """Folds a batch of (key, measures) deltas into the previous version of a result table.
+
+    Every batch writes version ``batch_id`` (a copy of the previous one when
+    nothing changed), so a batch reads exactly version ``batch_id - 1`` and
+    never lists older versions; a re-run of a batch rewrites its own version.
+    """
 
     def __init__(self, path: str, key: str, measures: list[str], schema: str):
         self.path, self.key, self.measures, self.schema = path, key, measures, schema
 
+    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        try:
+            return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id - 1}")
+        except AnalysisException:
+            # Versions written before a restart may not be consecutive.
+            return read_version(spark, self.path, self.schema, before=batch_id)
+
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        if deltas.isEmpty():
-            return
-        spark = deltas.sparkSession
-        previous = read_version(spark, self.path, self.schema, before=batch_id)
+        previous = self.previous(deltas.sparkSession, batch_id)
         # Keys whose count fell to zero stay in the stored version (readers skip
         # them), so a version is never empty and always shows its batch id.
         folded = (previous.unionByName(deltas.select(self.key, *self.measures))
