@@ -51,7 +51,8 @@ class StagingModels:
 def orders_for_storage(orders: DataFrame) -> tuple[DataFrame, dict]:
     """stg_orders with its month key, and how it is stored: split by month, sorted."""
     return (orders.withColumn("ym", year_month_key("ordered_at")),
-            {"partition_by": "ym", "sort_within": ("order_id", "ordered_at")})
+            {"partition_by": "ym", "sort_within": ("order_id", "ordered_at"),
+             "bucket_by": "order_id"})
 
 
 def store_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
@@ -64,8 +65,10 @@ def store_staging(wh: Warehouse, models: StagingModels) -> dict[str, DataFrame]:
     """Store all six staging models (written concurrently); return them as read back."""
     stored = wh.replace_all("staging", {
         "stg_orders": orders_for_storage(models.orders),
-        "stg_order_items": (models.items, {"sort_within": ("order_id", "product_id")}),
-        "stg_payments": (models.payments, {"sort_within": ("order_id",)}),
+        "stg_order_items": (models.items, {"sort_within": ("order_id", "product_id"),
+                                           "bucket_by": "order_id"}),
+        "stg_payments": (models.payments, {"sort_within": ("order_id",),
+                                           "bucket_by": "order_id"}),
         "stg_customers": (models.customers, {"sort_within": ("customer_id",)}),
         "stg_products": (models.products, {"sort_within": ("product_id",)}),
         "stg_order_reviews": (models.reviews, {"sort_within": ("order_id", "created_at")}),

@@ -68,22 +68,32 @@ def new_version() -> str:
     return f"v{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
 
 
+# Session setting: bucket count for tables stored with ``bucket_by`` (off when unset).
+BUCKETS_SETTING = "spark.marketlens.warehouse.buckets"
+
+
 class Warehouse:
     """Layered tables under one root folder, addressed as ``layer.name``.
 
     ``namespace`` prefixes the catalog databases so several warehouses can
-    share one session.
+    share one session. With ``buckets`` set, tables stored with a
+    ``bucket_by`` key are hash-bucketed on it, so joins and aggregations on
+    that key between such tables read co-located buckets and need no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "",
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self.buckets = buckets
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Warehouse:
         """The warehouse kept in the session's shared work folder."""
-        return cls(spark, f"{work_dir(spark)}/warehouse")
+        buckets = spark.conf.get(BUCKETS_SETTING, None)
+        return cls(spark, f"{work_dir(spark)}/warehouse",
+                   buckets=int(buckets) if buckets else None)
 
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}" if self.namespace else layer
@@ -105,14 +115,22 @@ class Warehouse:
         *,
         partition_by: str | None = None,
         sort_within: Sequence[str] = (),
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Store ``df`` as the new contents of ``layer.name`` and return it read back.
 
         With ``partition_by`` the table is split into one folder per value;
         rows are range-partitioned on the partition column and sort keys, so a
-        large partition value is spread over many tasks instead of one.
+        large partition value is spread over many tasks instead of one. With
+        ``bucket_by`` and a bucket count on the warehouse, rows are hash-bucketed
+        on that key instead (one file per bucket and partition value).
         """
-        path = f"{self.root}/{layer}/{name}/{new_version()}"
+        version = new_version()
+        path = f"{self.root}/{layer}/{name}/{version}"
+        if bucket_by and self.buckets:
+            self._write_bucketed(layer, name, version, path, df, bucket_by,
+                                 partition_by, sort_within)
+            return self.table(layer, name)
         if partition_by:
             keys: list[str | Column] = [partition_by, *sort_within]
             # Ranges over (partition value, first sort key) give balanced tasks
@@ -137,6 +155,22 @@ class Warehouse:
         )
         return self.table(layer, name)
 
+    def _write_bucketed(self, layer: str, name: str, version: str, path: str, df: DataFrame,
+                        bucket_by: str, partition_by: str | None,
+                        sort_within: Sequence[str]) -> None:
+        """Write a bucketed version as its own catalog table, then repoint the view to it."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
+                       f"LOCATION '{self.root}/{layer}'")
+        stored = f"`{self.database(layer)}`.`{name}__{version.replace('-', '_')}`"
+        sort = [bucket_by, *[c for c in sort_within if c != bucket_by]]
+        writer = (df.repartition(self.buckets, bucket_by).write.mode("errorifexists")
+                  .format("parquet").option("path", path))
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.bucketBy(self.buckets, bucket_by).sortBy(*sort).saveAsTable(stored)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
+                       f"SELECT * FROM {stored}")
+
     def replace_all(self, layer: str, tables: dict[str, tuple[DataFrame, dict]],
                     concurrency: int = 4) -> dict[str, DataFrame]:
         """Replace several independent tables, submitting their writes as concurrent jobs.
