@@ -68,8 +68,21 @@ def new_version() -> str:
     return f"v{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
 
 
-# Session setting: bucket count for tables stored with ``bucket_by`` (off when unset).
+# Session setting: bucket count for tables stored with ``bucket_by``; 0 turns
+# bucketing off. Unset, it is one bucket per core of the session, at most 1024.
 BUCKETS_SETTING = "spark.marketlens.warehouse.buckets"
+MAX_DEFAULT_BUCKETS = 1024
+
+
+def session_buckets(spark: SparkSession) -> int | None:
+    """Bucket count for the session's warehouse, or None when bucketing is off."""
+    setting = spark.conf.get(BUCKETS_SETTING, None)
+    if setting is not None:
+        return int(setting) or None
+    try:
+        return min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
+    except Exception:  # a remote session has no SparkContext
+        return None
 
 
 class Warehouse:
@@ -91,9 +104,7 @@ class Warehouse:
     @classmethod
     def for_session(cls, spark: SparkSession) -> Warehouse:
         """The warehouse kept in the session's shared work folder."""
-        buckets = spark.conf.get(BUCKETS_SETTING, None)
-        return cls(spark, f"{work_dir(spark)}/warehouse",
-                   buckets=int(buckets) if buckets else None)
+        return cls(spark, f"{work_dir(spark)}/warehouse", buckets=session_buckets(spark))
 
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}" if self.namespace else layer
@@ -189,8 +200,12 @@ class Warehouse:
     def location(self, layer: str, name: str) -> str:
         """Folder of the current version of a table."""
         text = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(layer, name)}").first()[0]
-        start = text.index("parquet.`") + len("parquet.`")
-        return text[start:text.index("`", start)]
+        if "parquet.`" in text:
+            start = text.index("parquet.`") + len("parquet.`")
+            return text[start:text.index("`", start)]
+        stored = text[text.rindex("FROM") + len("FROM"):].strip()
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {stored}").collect()
+        return next(r.data_type for r in details if r.col_name == "Location")
 
 
 
