@@ -110,3 +110,16 @@ def test_sketch_marts_stay_within_two_percent(spark, sf_dir):
         assert (rough[month].orders, rough[month].revenue, rough[month].avg_check) == (
             row.orders, row.revenue, row.avg_check)
         assert abs(float(rough[month].arpu) / float(row.arpu) - 1) <= 0.021
+
+
+def test_reports_keep_their_order(spark, sf_dir):
+    from marketlens.plans import reports
+
+    funnel = [r.stage for r in reports.funnel_report(spark, sf_dir).collect()]
+    assert funnel == ["created", "approved", "shipped", "delivered"]
+    cells = [(r.cohort_month, r.months_since_first)
+             for r in reports.retention_report(spark, sf_dir).collect()]
+    assert len(cells) == 20 and cells == sorted(cells)
+    top = reports.category_report(spark, sf_dir).collect()
+    assert len(top) == 10
+    assert [r.revenue for r in top] == sorted((r.revenue for r in top), reverse=True)
