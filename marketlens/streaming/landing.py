@@ -31,7 +31,6 @@ from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import ARRIVAL, decoded, landed_rows, rejected_rows
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
-BATCH_LOG_COLUMNS = ["topic", "batch_id", "landed", "rejected"]
 
 
 def _folder_name(topic: str) -> str:
@@ -95,8 +94,8 @@ class LandingSink:
                 (rejected_rows(dec).write.mode("overwrite")
                  .parquet(f"{self.store.rejects(self.topic)}/{part}"))
             report = batch.sparkSession.createDataFrame(
-                [(self.topic, int(batch_id), int(counts["landed"]), int(counts["rejected"]))],
-                "topic string, batch_id long, landed long, rejected long")
+                [(self.topic, int(counts["landed"]), int(counts["rejected"]))],
+                "topic string, landed long, rejected long")
             report.write.mode("overwrite").parquet(f"{self.store.batch_log(self.topic)}/{part}")
             dec.unpersist()
         finally:
@@ -154,7 +153,9 @@ def batch_log(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -
     parts = []
     for t in topics:
         try:
-            parts.append(spark.read.parquet(store.batch_log(t)).select(*BATCH_LOG_COLUMNS))
+            log = spark.read.parquet(store.batch_log(t))
+            parts.append(log.select("topic", F.col("batch_id").cast("long").alias("batch_id"),
+                                    "landed", "rejected"))
         except AnalysisException:
             parts.append(empty)
     return reduce(DataFrame.unionByName, parts)
