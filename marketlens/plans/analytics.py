@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import MONEY, month_start, months_between_starts, percent, ratio_half_up
 from marketlens.functions import money_ratio, week_start
+from marketlens.operators.ranking import global_rank
 from marketlens.plans.marts import funnel_stages, paid_orders
 from marketlens.plans.staging import StagingModels
 from marketlens.sources.tables import SourceTables
@@ -222,8 +223,8 @@ def build_seller_revenue_ranking(items: DataFrame, sellers: DataFrame) -> DataFr
     """Every seller with staged items, ranked by item revenue (ties by seller id).
 
     The aggregate is combined map-side, so a seller with a large share of
-    all lines costs no more than its partial sums; the global ranking then
-    runs over one row per seller.
+    all lines costs no more than its partial sums; the ranking over one row
+    per seller is distributed (``global_rank``), never gathered in one task.
     """
     per_seller = items.groupBy("seller_id").agg(
         F.countDistinct("order_id").cast("long").alias("orders"),
@@ -231,9 +232,8 @@ def build_seller_revenue_ranking(items: DataFrame, sellers: DataFrame) -> DataFr
         F.sum("price").cast(MONEY).alias("revenue"),
         F.sum("freight_value").cast(MONEY).alias("freight"))
     states = sellers.select("seller_id", "seller_state")
-    ranked = per_seller.join(states, "seller_id", "left").withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("seller_id")))
-        .cast("long"))
+    ranked = global_rank(per_seller.join(states, "seller_id", "left"),
+                         F.desc("revenue"), F.asc("seller_id"))
     return ranked.select("seller_id", "seller_state", "orders", "items", "revenue", "freight",
                          "rank")
 

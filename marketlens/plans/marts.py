@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import MONEY, money_ratio, month_start, months_between_starts, percent
+from marketlens.operators.ranking import global_rank
 from marketlens.plans.staging import StagingModels
 from marketlens.sources.tables import SourceTables, Warehouse
 
@@ -147,17 +148,18 @@ def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def build_mart_top_products(items: DataFrame, products: DataFrame,
                             n: int = TOP_CATEGORIES) -> DataFrame:
-    """The ``n`` categories with the highest item revenue, with share of all revenue."""
+    """The ``n`` categories with the highest item revenue, with share of all revenue.
+
+    The share's denominator is a scalar subquery over all categories (taken
+    before the cut); the ranking is distributed (``global_rank``).
+    """
     per_category = category_revenue(items, products)
-    everything = Window.partitionBy()
-    ranked = per_category.select(
-        F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("category")))
-        .cast("long").alias("rank"),
-        "category", "orders",
+    total = per_category.select(F.sum("revenue")).scalar()
+    ranked = global_rank(per_category, F.desc("revenue"), F.asc("category")).select(
+        "rank", "category", "orders",
         F.col("revenue").cast(MONEY).alias("revenue"),
         money_ratio(F.col("revenue"), F.col("items")).alias("avg_price"),
-        percent(F.col("revenue"), F.sum("revenue").over(everything), money=True)
-        .alias("revenue_share_pct"),
+        percent(F.col("revenue"), total, money=True).alias("revenue_share_pct"),
     )
     return ranked.where(F.col("rank") <= n)
 

@@ -82,3 +82,18 @@ def test_money_ratio_matches_decimal_half_up(spark, pairs):
     got = [r[0] for r in df.select(money_ratio(F.col("m"), F.col("n"))).collect()]
     want = [(m / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for m, n in rows]
     assert got == want
+
+
+def test_global_rank_equals_a_single_task_ranking(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.ranking import global_rank
+
+    # Many equal values, so the tie-break column decides most positions.
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") % 13).alias("score"), F.format_string("k%05d", "id").alias("key"))
+    ranked = global_rank(df, F.desc("score"), F.asc("key"))
+    expected = df.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("score"), F.asc("key"))).cast("long"))
+    assert ranked.exceptAll(expected).isEmpty() and expected.exceptAll(ranked).isEmpty()
+    assert ranked.agg(F.min("rank"), F.max("rank")).first() == (1, 5000)
