@@ -4,6 +4,9 @@
     python -m marketlens load-history CSV_DIR      load the eight CSV exports into raw tables
     python -m marketlens refresh-raw               rebuild models from the raw layer
     python -m marketlens ingest SOURCE_DIR         land the three topics of a message log
+    python -m marketlens ingest --bootstrap-servers HOST:PORT STORE_DIR
+                                                   land the three topics from a broker,
+                                                   every 30 seconds, until stopped
 
 Tables and checkpoints go below ``spark.checkpoint.dir``.
 """
@@ -17,7 +20,8 @@ from pyspark.sql import SparkSession
 from marketlens.plans.warehouse import refresh
 from marketlens.sources.csv import load_history_files
 from marketlens.sources.tables import RawLayer, SourceTables, Warehouse, bootstrap_layers
-from marketlens.streaming.landing import ALL_TOPICS, batch_log, ingest
+from marketlens.sources.topics import kafka_message_stream
+from marketlens.streaming.landing import ALL_TOPICS, LandingStore, batch_log, ingest, run_landings
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,7 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("refresh").add_argument("source_dir")
     sub.add_parser("load-history").add_argument("csv_dir")
     sub.add_parser("refresh-raw")
-    sub.add_parser("ingest").add_argument("source_dir")
+    ingest_cmd = sub.add_parser("ingest")
+    ingest_cmd.add_argument("source_dir", help="message log folder, or the store folder "
+                                               "when reading from a broker")
+    ingest_cmd.add_argument("--bootstrap-servers", default=None)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"marketlens {args.command}").getOrCreate()
@@ -39,6 +46,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh-raw":
         bootstrap_layers(wh)
         refresh(wh, RawLayer(wh)).show(31, truncate=False)
+    elif args.command == "ingest" and args.bootstrap_servers:
+        store = LandingStore(args.source_dir)
+        streams = {t: kafka_message_stream(spark, args.bootstrap_servers, [t]) for t in ALL_TOPICS}
+        run_landings(spark, streams, store)
     elif args.command == "ingest":
         store = ingest(spark, args.source_dir, ALL_TOPICS, "cli")
         batch_log(spark, store, ALL_TOPICS).orderBy("topic", "batch_id").show(truncate=False)
