@@ -136,14 +136,33 @@ def run_landings(spark: SparkSession, streams: dict[str, DataFrame], store: Land
             raise q.exception()
 
 
+def completed_batches(spark: SparkSession, path: str, schema, log: DataFrame) -> DataFrame:
+    """Rows of the batches under ``path`` whose batch log row exists.
+
+    The sink writes a batch's log row last, so a batch that failed part-way
+    (and will be re-run) is never read half-written.
+    """
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    done = log.select("batch_id").distinct()
+    return (rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+            .join(done, "batch_id", "left_semi")
+            .select(*schema.fieldNames()))
+
+
 def landed_table(spark: SparkSession, store: LandingStore, topic: str) -> DataFrame:
+    """The landing rows of a topic from every completed micro-batch."""
     schema = landing_schema(TOPICS[topic][0])
-    return read_batches(spark, store.landing(TOPICS[topic][1]), schema)
+    return completed_batches(spark, store.landing(TOPICS[topic][1]), schema,
+                             batch_log(spark, store, [topic]))
 
 
 def rejects_table(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
-    reject_schema = MESSAGES
-    parts = [read_batches(spark, store.rejects(t), reject_schema) for t in topics]
+    """Quarantined messages of the topics from every completed micro-batch."""
+    parts = [completed_batches(spark, store.rejects(t), MESSAGES, batch_log(spark, store, [t]))
+             for t in topics]
     return reduce(DataFrame.unionByName, parts).select("topic", *ARRIVAL, "value")
 
 
