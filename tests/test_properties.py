@@ -97,3 +97,19 @@ def test_global_rank_equals_a_single_task_ranking(spark):
         Window.orderBy(F.desc("score"), F.asc("key"))).cast("long"))
     assert ranked.exceptAll(expected).isEmpty() and expected.exceptAll(ranked).isEmpty()
     assert ranked.agg(F.min("rank"), F.max("rank")).first() == (1, 5000)
+
+
+def test_replaying_landed_messages_changes_no_mart(spark, sf_dir):
+    from marketlens.plans.replay import compare_marts
+
+    original = tables(spark, sf_dir)
+    replayed = dict(original)
+    for name in LANDING_TABLES:
+        df = original[name]
+        # A replay: every landed row again, later in the same partition, same broker time.
+        replayed[name] = df.unionByName(df.withColumn("msg_offset", F.col("msg_offset") + 10**12))
+    result = {r.model: (r.rows_original, r.rows_replayed, r.equal)
+              for r in compare_marts(spark, original, replayed).collect()}
+    assert set(result) == {"mart_revenue", "mart_dau", "mart_cohorts", "mart_funnel",
+                           "mart_top_products"}
+    assert all(equal and a == b for a, b, equal in result.values())
