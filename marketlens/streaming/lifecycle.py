@@ -1,0 +1,58 @@
+"""Order lifecycle from the stream: how long streamed orders take between statuses."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.functions import ratio_half_up
+from marketlens.sources.schemas import ORDERS_TOPIC
+from marketlens.sources.tables import SourceTables
+from marketlens.streaming.decode import land_batch
+
+# The forward steps of an order's life, in order.
+LIFECYCLE = ["created", "approved", "shipped", "delivered"]
+
+
+def first_seen_by_status(order_landing: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per order: when each lifecycle status first arrived, one column per status.
+
+    Landed rows and landable messages count, each (partition, offset) once.
+    Rows are first reduced to one per (order, status) with a map-side
+    combine, so the per-order pivot sees at most one row per status.
+    """
+    fresh, _ = land_batch(messages, ORDERS_TOPIC)
+    cols = ["order_id", "order_status", "msg_partition", "msg_offset", "msg_ts"]
+    rows = (order_landing.select(*cols).unionByName(fresh.select(*cols))
+            .where(F.col("order_id").isNotNull() & F.col("order_status").isin(LIFECYCLE))
+            .dropDuplicates(["msg_partition", "msg_offset"]))
+    firsts = rows.groupBy("order_id", "order_status").agg(F.min("msg_ts").alias("first_ts"))
+    return firsts.groupBy("order_id").pivot("order_status", LIFECYCLE).agg(F.first("first_ts"))
+
+
+def build_order_status_transitions(order_landing: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per lifecycle step: orders that made it, mean and longest hours between first arrivals."""
+    seen = first_seen_by_status(order_landing, messages)
+    steps = []
+    for i, (before, after) in enumerate(zip(LIFECYCLE, LIFECYCLE[1:]), start=1):
+        seconds = F.unix_seconds(F.col(after)) - F.unix_seconds(F.col(before))
+        steps.append(seen.where(F.col(before).isNotNull() & F.col(after).isNotNull())
+                     .agg(F.count(F.lit(1)).alias("orders"), F.sum(seconds).alias("total"),
+                          F.max(seconds).alias("longest"))
+                     .select(F.lit(i).alias("step_order"), F.lit(before).alias("from_status"),
+                             F.lit(after).alias("to_status"), "orders", "total", "longest"))
+    stacked = reduce(DataFrame.unionByName, steps)
+    hour = F.lit(3600)
+    return stacked.select(
+        F.col("step_order").cast("int"), "from_status", "to_status",
+        F.col("orders").cast("long"),
+        ratio_half_up(F.col("total"), F.col("orders") * hour).alias("avg_hours"),
+        ratio_half_up(F.col("longest"), hour).alias("max_hours"))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed orders per lifecycle step with mean and longest hours between statuses."""
+    src = SourceTables(spark, source_dir)
+    return build_order_status_transitions(src["order_landing"], src["order_messages"])

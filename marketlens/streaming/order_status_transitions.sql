@@ -1,0 +1,40 @@
+-- Per forward lifecycle step (created, approved, shipped, delivered): streamed orders whose
+-- first arrivals of both statuses are known, mean and longest hours between them (half away
+-- from zero to 2 decimals). Landed rows and landable messages count, each partition and
+-- offset once.
+WITH arrivals AS (
+    SELECT DISTINCT ON (msg_partition, msg_offset) order_id, order_status, msg_ts
+    FROM (
+        SELECT order_id, order_status, msg_partition, msg_offset, msg_ts FROM order_landing
+        UNION ALL
+        SELECT order_id, order_status, msg_partition, msg_offset, msg_ts FROM land_order_events
+    ) AS u
+    WHERE order_id IS NOT NULL
+      AND order_status IN ('created', 'approved', 'shipped', 'delivered')
+),
+firsts AS (
+    SELECT order_id, order_status, min(epoch(msg_ts)) AS t FROM arrivals GROUP BY 1, 2
+),
+steps AS (
+    SELECT * FROM (VALUES (1, 'created', 'approved'), (2, 'approved', 'shipped'),
+                          (3, 'shipped', 'delivered')) AS s(step_order, from_status, to_status)
+),
+pairs AS (
+    SELECT s.step_order, s.from_status, s.to_status,
+           CAST(b.t - a.t AS BIGINT) AS seconds
+    FROM steps AS s
+    JOIN firsts AS a ON a.order_status = s.from_status
+    JOIN firsts AS b ON b.order_status = s.to_status AND b.order_id = a.order_id
+)
+SELECT CAST(s.step_order AS INTEGER) AS step_order, s.from_status, s.to_status,
+       CAST(count(p.seconds) AS BIGINT) AS orders,
+       CASE WHEN count(p.seconds) = 0 THEN NULL ELSE
+       CAST(CAST(sign(sum(p.seconds)) * ((2 * abs(sum(p.seconds)) * 100 + count(p.seconds) * 3600)
+                 // (2 * count(p.seconds) * 3600)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END
+           AS avg_hours,
+       CASE WHEN count(p.seconds) = 0 THEN NULL ELSE
+       CAST(CAST(sign(max(p.seconds)) * ((2 * abs(max(p.seconds)) * 100 + 3600) // 7200)
+                 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END AS max_hours
+FROM steps AS s
+LEFT JOIN pairs AS p ON p.step_order = s.step_order
+GROUP BY 1, 2, 3
