@@ -451,3 +451,39 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_response_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per review month: reviews, mean hours until answered, share answered within a day."""
     return build_review_response_by_month(_models(spark, source_dir).reviews)
+
+
+# Forward steps of an order's life and the staged times that mark them.
+LIFECYCLE_STEPS = [(1, "created", "approved", "ordered_at", "approved_at"),
+                   (2, "approved", "shipped", "approved_at", "shipped_at"),
+                   (3, "shipped", "delivered", "shipped_at", "delivered_at")]
+
+
+def build_order_status_transitions(orders: DataFrame) -> DataFrame:
+    """Per lifecycle step: staged order rows with both times, mean and longest hours between.
+
+    One aggregate over the staged orders computes all steps; a step taken
+    backwards in time counts with negative hours (the milestone check
+    reports such rows).
+    """
+    aggs = []
+    for step, _, _, start, end in LIFECYCLE_STEPS:
+        seconds = F.timestamp_diff("SECOND", F.col(start), F.col(end))
+        aggs += [F.count(seconds).alias(f"n{step}"), F.sum(seconds).alias(f"s{step}"),
+                 F.max(seconds).alias(f"m{step}")]
+    totals = orders.agg(*aggs)
+    stack = ", ".join(f"{step}, '{a}', '{b}', n{step}, s{step}, m{step}"
+                      for step, a, b, _, _ in LIFECYCLE_STEPS)
+    rows = totals.selectExpr(f"stack({len(LIFECYCLE_STEPS)}, {stack}) "
+                             "AS (step_order, from_status, to_status, orders, total, longest)")
+    hour = F.lit(3600)
+    return rows.select(
+        F.col("step_order").cast("int"), "from_status", "to_status",
+        F.col("orders").cast("long"),
+        ratio_half_up(F.col("total"), F.col("orders") * hour).alias("avg_hours"),
+        ratio_half_up(F.col("longest"), hour).alias("max_hours"))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours staged orders take from purchase to approval, to carrier, to delivery."""
+    return build_order_status_transitions(_models(spark, source_dir).orders)

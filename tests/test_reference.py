@@ -7,7 +7,7 @@ from oracle import assert_same_rows
 
 from marketlens.plans import analytics, marts, quality, reports, staging, warehouse
 from marketlens.sources import topics
-from marketlens.streaming import landing, late, lifecycle, live
+from marketlens.streaming import landing, late, live
 
 JOBS = {
     "compact_order_landing": staging.compact_order_landing,
@@ -73,7 +73,7 @@ JOBS = {
     "live_revenue_by_day": live.live_revenue_by_day,
     "late_arrival_report": late.late_arrival_report,
     "late_event_refresh": late.late_event_refresh,
-    "order_status_transitions": lifecycle.order_status_transitions,
+    "order_status_transitions": analytics.order_status_transitions,
 }
 
 
