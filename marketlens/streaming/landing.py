@@ -126,7 +126,10 @@ def run_landings(spark: SparkSession, streams: dict[str, DataFrame], store: Land
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            # Watch this job's own queries (the session may hold others, or
+            # queries that ended earlier); return as soon as one stops.
+            while all(q.isActive for q in queries):
+                queries[0].awaitTermination(5)
     finally:
         for q in queries:
             if q.isActive:

@@ -177,3 +177,30 @@ def test_database_sink_skips_a_batch_already_written_before_a_restart(spark):
     land()
     rows = read_database_table(spark, url, "payments_stream").collect()
     assert sorted(r.order_id for r in rows) == ["p0", "p1", "p2", "p3", "p9"]
+
+
+def test_the_job_ends_when_any_topic_query_stops(spark):
+    import threading
+    import time
+
+    arrivals = Arrivals(spark)
+    arrivals.add([order_msg("o1", "created", 1, "2024-03-01 10:00:00"),
+                  payment_msg("o1", 12.5, 2, "2024-03-01 10:00:01")])
+    store = LandingStore(os.path.join(arrivals.root, "store"))
+    streams = {"shop.orders": arrivals.stream(), "shop.payments": arrivals.stream()}
+
+    def stop_one_when_both_landed():
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            if batch_log(spark, store, ["shop.orders", "shop.payments"]).count() >= 2:
+                break
+            time.sleep(1)
+        spark.streams.active[0].stop()
+
+    stopper = threading.Thread(target=stop_one_when_both_landed)
+    stopper.start()
+    run_landings(spark, streams, store, {"processingTime": "1 second"})
+    stopper.join()
+    assert not spark.streams.active
+    assert landed_table(spark, store, "shop.orders").count() == 1
+    assert landed_table(spark, store, "shop.payments").count() == 1
