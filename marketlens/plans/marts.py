@@ -150,12 +150,14 @@ def build_mart_top_products(items: DataFrame, products: DataFrame,
                             n: int = TOP_CATEGORIES) -> DataFrame:
     """The ``n`` categories with the highest item revenue, with share of all revenue.
 
-    The share's denominator is a scalar subquery over all categories (taken
-    before the cut); the ranking is distributed (``global_rank``).
+    The ranking is distributed (``global_rank``) and its result is
+    checkpointed, so the share's denominator, a scalar subquery over all
+    ranked categories (taken before the cut), reads that small result
+    instead of recomputing the aggregation.
     """
-    per_category = category_revenue(items, products)
-    total = per_category.select(F.sum("revenue")).scalar()
-    ranked = global_rank(per_category, F.desc("revenue"), F.asc("category")).select(
+    ranked = global_rank(category_revenue(items, products), F.desc("revenue"), F.asc("category"))
+    total = ranked.select(F.sum("revenue")).scalar()
+    ranked = ranked.select(
         "rank", "category", "orders",
         F.col("revenue").cast(MONEY).alias("revenue"),
         money_ratio(F.col("revenue"), F.col("items")).alias("avg_price"),
