@@ -189,13 +189,18 @@ def test_the_job_ends_when_any_topic_query_stops(spark):
     store = LandingStore(os.path.join(arrivals.root, "store"))
     streams = {"shop.orders": arrivals.stream(), "shop.payments": arrivals.stream()}
 
+    def ours():
+        return [q for q in spark.streams.active
+                if q.lastProgress and arrivals.folder in str(q.lastProgress["sources"])]
+
     def stop_one_when_both_landed():
         deadline = time.time() + 120
         while time.time() < deadline:
-            if batch_log(spark, store, ["shop.orders", "shop.payments"]).count() >= 2:
+            if len(ours()) == 2 and batch_log(
+                    spark, store, ["shop.orders", "shop.payments"]).count() >= 2:
                 break
             time.sleep(1)
-        spark.streams.active[0].stop()
+        (ours() or spark.streams.active)[0].stop()
 
     stopper = threading.Thread(target=stop_one_when_both_landed)
     stopper.start()
