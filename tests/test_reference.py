@@ -7,7 +7,7 @@ from oracle import assert_same_rows
 
 from marketlens.plans import analytics, marts, quality, reports, staging, warehouse
 from marketlens.sources import topics
-from marketlens.streaming import landing, late, live
+from marketlens.streaming import health, landing, late, live
 
 JOBS = {
     "compact_order_landing": staging.compact_order_landing,
@@ -74,6 +74,7 @@ JOBS = {
     "late_arrival_report": late.late_arrival_report,
     "late_event_refresh": late.late_event_refresh,
     "order_status_transitions": analytics.order_status_transitions,
+    "topic_health_by_day": health.topic_health_by_day,
 }
 
 
