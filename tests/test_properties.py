@@ -113,3 +113,58 @@ def test_replaying_landed_messages_changes_no_mart(spark, sf_dir):
     assert set(result) == {"mart_revenue", "mart_dau", "mart_cohorts", "mart_funnel",
                            "mart_top_products"}
     assert all(equal and a == b for a, b, equal in result.values())
+
+
+def _python_parse(text):
+    """Plain-Python statement of the event-time rule, for comparison."""
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)(\.\d+)?"
+                     r"(Z|([+-])(\d{2}):(\d{2}))?", text or "")
+    if not m:
+        return None
+    try:
+        local = dt.datetime(*(int(m.group(i)) for i in range(1, 7)))
+    except ValueError:
+        return None
+    if m.group(9):
+        sign = 1 if m.group(9) == "+" else -1
+        local -= sign * dt.timedelta(hours=int(m.group(10)), minutes=int(m.group(11)))
+    return local
+
+
+TIME_TEXT = st.one_of(
+    st.builds(lambda d, sep, frac, off: d.strftime(f"%Y-%m-%d{sep}%H:%M:%S") + frac + off,
+              st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2030, 12, 31)),
+              st.sampled_from(["T", " "]),
+              st.sampled_from(["", ".5", ".987654", ".123456789"]),
+              st.sampled_from(["", "Z", "+03:00", "-02:30", "+14:00", "-00:45"])),
+    st.sampled_from(["", "soon", "31/02/2024 10:00", "2024-02-30 10:00:00", "2024-13-01T00:00:00",
+                     "2024-03-01T24:00:00", "2024-03-01T10:60:00", "2024-03-01", "2024-03-01T10:11",
+                     " 2024-03-01T10:11:12", "2024-03-01T10:11:12+0300", "2024-03-01t10:11:12"]),
+    st.text(alphabet="0123456789-:T .+Z", max_size=30),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(TIME_TEXT, min_size=1, max_size=20))
+def test_event_time_parse_matches_a_plain_statement_of_the_rule(spark, texts):
+    from marketlens.functions import parse_event_time
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_event_time("t")).collect()]
+    assert got == [_python_parse(t) for t in texts]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False), min_size=1,
+                max_size=20))
+def test_money_conversion_matches_shortest_repr_half_up(spark, values):
+    from decimal import Decimal
+
+    from marketlens.functions import to_money
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(to_money("x")).collect()]
+    want = [Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for v in values]
+    assert got == want
