@@ -136,12 +136,24 @@ class Warehouse:
         ``bucket_by`` and a bucket count on the warehouse, rows are hash-bucketed
         on that key instead (one file per bucket and partition value).
         """
+        source = self._write_version(layer, name, df, partition_by=partition_by,
+                                     sort_within=sort_within, bucket_by=bucket_by)
+        self._publish(layer, name, source)
+        return self.table(layer, name)
+
+    def _ensure_layer(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
+                       f"LOCATION '{self.root}/{layer}'")
+
+    def _write_version(self, layer: str, name: str, df: DataFrame, *,
+                       partition_by: str | None = None, sort_within: Sequence[str] = (),
+                       bucket_by: str | None = None) -> str:
+        """Write a complete new version; return what the table's view should select from."""
         version = new_version()
         path = f"{self.root}/{layer}/{name}/{version}"
         if bucket_by and self.buckets:
-            self._write_bucketed(layer, name, version, path, df, bucket_by,
-                                 partition_by, sort_within)
-            return self.table(layer, name)
+            return self._write_bucketed(layer, name, version, path, df, bucket_by,
+                                        partition_by, sort_within)
         if partition_by:
             keys: list[str | Column] = [partition_by, *sort_within]
             # Ranges over (partition value, first sort key) give balanced tasks
@@ -158,20 +170,19 @@ class Warehouse:
         else:
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             out.write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                       f"LOCATION '{self.root}/{layer}'")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-            f"SELECT * FROM parquet.`{path}`"
-        )
-        return self.table(layer, name)
+        return f"parquet.`{path}`"
+
+    def _publish(self, layer: str, name: str, source: str) -> None:
+        """Point ``layer.name`` at a written version (one catalog change)."""
+        self._ensure_layer(layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
+                       f"SELECT * FROM {source}")
 
     def _write_bucketed(self, layer: str, name: str, version: str, path: str, df: DataFrame,
                         bucket_by: str, partition_by: str | None,
-                        sort_within: Sequence[str]) -> None:
-        """Write a bucketed version as its own catalog table, then repoint the view to it."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                       f"LOCATION '{self.root}/{layer}'")
+                        sort_within: Sequence[str]) -> str:
+        """Write a bucketed version as a catalog table of its own; return its name."""
+        self._ensure_layer(layer)
         stored = f"`{self.database(layer)}`.`{name}__{version.replace('-', '_')}`"
         sort = [bucket_by, *[c for c in sort_within if c != bucket_by]]
         writer = (df.repartition(self.buckets, bucket_by).write.mode("errorifexists")
@@ -179,23 +190,27 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.bucketBy(self.buckets, bucket_by).sortBy(*sort).saveAsTable(stored)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-                       f"SELECT * FROM {stored}")
+        return stored
 
     def replace_all(self, layer: str, tables: dict[str, tuple[DataFrame, dict]],
                     concurrency: int = 4) -> dict[str, DataFrame]:
-        """Replace several independent tables, submitting their writes as concurrent jobs.
+        """Replace several tables together: all new versions first, then all switches.
 
         ``tables`` maps a name to (DataFrame, keyword arguments of ``replace``).
-        Concurrent jobs keep the executors busy while one job waits on its
-        slowest task. Returns the tables as read back, in the given order.
+        The writes are submitted as concurrent jobs, which keeps the executors
+        busy while one job waits on its slowest task. Tables are repointed only
+        after every write has succeeded, so a failed write leaves the whole
+        set on its previous versions rather than a mix. Returns the tables as
+        read back, in the given order.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                       f"LOCATION '{self.root}/{layer}'")
+        self._ensure_layer(layer)
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            futures = {name: pool.submit(self.replace, layer, name, df, **kwargs)
+            futures = {name: pool.submit(self._write_version, layer, name, df, **kwargs)
                        for name, (df, kwargs) in tables.items()}
-            return {name: future.result() for name, future in futures.items()}
+            sources = {name: future.result() for name, future in futures.items()}
+        for name, source in sources.items():
+            self._publish(layer, name, source)
+        return {name: self.table(layer, name) for name in tables}
 
     def location(self, layer: str, name: str) -> str:
         """Folder of the current version of a table."""

@@ -68,3 +68,20 @@ def _plan(df) -> str:
     with redirect_stdout(buffer):
         df.explain("formatted")
     return buffer.getvalue()
+
+
+def test_a_failed_write_in_a_set_switches_none_of_the_set(spark):
+    from pyspark.sql import functions as F
+
+    wh = fresh(spark, "together")
+    wh.replace_all("staging", {"a": (spark.range(2).toDF("x"), {}),
+                               "b": (spark.range(3).toDF("x"), {})})
+    # Made-up failing input: raising an error while writing "b".
+    bad = spark.range(4).select(F.when(F.col("id") >= 0, F.raise_error(F.lit("made-up failure")))
+                                .cast("long").alias("x"))
+    try:
+        wh.replace_all("staging", {"a": (spark.range(7).toDF("x"), {}), "b": (bad, {})})
+    except Exception:
+        pass
+    assert wh.table("staging", "a").count() == 2
+    assert wh.table("staging", "b").count() == 3
