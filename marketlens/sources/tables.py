@@ -69,7 +69,8 @@ def new_version() -> str:
 
 
 # Session setting: bucket count for tables stored with ``bucket_by``; 0 turns
-# bucketing off. Unset, it is one bucket per core of the session, at most 1024.
+# bucketing off. Unset, it is one bucket per core of the session, at most 1024
+# (or, under dynamic allocation, the configured shuffle partitions, at most 1024).
 BUCKETS_SETTING = "spark.marketlens.warehouse.buckets"
 MAX_DEFAULT_BUCKETS = 1024
 
@@ -79,6 +80,10 @@ def session_buckets(spark: SparkSession) -> int | None:
     setting = spark.conf.get(BUCKETS_SETTING, None)
     if setting is not None:
         return int(setting) or None
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        # Few executors may be up at start, so the core count says little.
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(shuffle, MAX_DEFAULT_BUCKETS)
     try:
         return min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
     except Exception:  # a remote session has no SparkContext

@@ -85,3 +85,16 @@ def test_a_failed_write_in_a_set_switches_none_of_the_set(spark):
         pass
     assert wh.table("staging", "a").count() == 2
     assert wh.table("staging", "b").count() == 3
+
+
+def test_bucket_count_follows_the_session(spark):
+    from marketlens.sources.tables import BUCKETS_SETTING, session_buckets
+
+    assert session_buckets(spark) == min(spark.sparkContext.defaultParallelism, 1024)
+    spark.conf.set(BUCKETS_SETTING, "0")
+    try:
+        assert session_buckets(spark) is None
+        spark.conf.set(BUCKETS_SETTING, "64")
+        assert session_buckets(spark) == 64
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
