@@ -25,6 +25,7 @@ from marketlens.streaming.landing import ALL_TOPICS, LandingStore, batch_log, in
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one command (see the module docstring)."""
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("refresh").add_argument("source_dir")

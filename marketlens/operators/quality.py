@@ -20,6 +20,8 @@ ACCEPTED_STATUSES = ["delivered", "shipped", "processing", "invoiced", "approved
 
 @dataclass(frozen=True)
 class Rule:
+    """One declared rule: a model, a column and a kind (with values or a condition)."""
+
     model: str
     column: str
     kind: str  # unique | not_null | accepted_values | not_null_where

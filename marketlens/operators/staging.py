@@ -98,6 +98,7 @@ def _finish_items(df: DataFrame) -> DataFrame:
 
 
 def clean_history_items(order_lines: DataFrame) -> DataFrame:
+    """History lines with a positive price, times cut to seconds, money widened."""
     return _finish_items(order_lines.select(
         "order_id", "order_item_id", "product_id", "seller_id",
         whole_seconds("shipping_limit_date").alias("shipping_limit_date"),
@@ -128,11 +129,13 @@ def _finish_payments(df: DataFrame) -> DataFrame:
 
 
 def clean_history_payments(payment_history: DataFrame) -> DataFrame:
+    """History payments that are positive and of a defined type."""
     return _finish_payments(payment_history.select(
         "order_id", "payment_type", F.col("payment_value").cast(MONEY).alias("payment_value")))
 
 
 def clean_streamed_payments(compacted_payments: DataFrame) -> DataFrame:
+    """Latest streamed payments, converted to cents first, then the same tests."""
     return _finish_payments(compacted_payments.select(
         "order_id", "payment_type", to_money("payment_value").alias("payment_value")))
 

@@ -138,6 +138,7 @@ def person_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def build_person_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct persons per (first-order month, order month) with the month offset."""
     cells = person_months(orders, customers).groupBy("cohort_month", "order_month").agg(
         F.count(F.lit(1)).cast("long").alias("users"))
     return cells.select("cohort_month", "order_month", "users",

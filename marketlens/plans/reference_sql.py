@@ -26,6 +26,7 @@ BUILDING_BLOCKS = [
 
 
 def sql_text(name: str) -> str:
+    """The text of a query's own .sql file."""
     for folder in SQL_DIRS:
         path = folder / f"{name}.sql"
         if path.exists():
@@ -34,6 +35,7 @@ def sql_text(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all queries with a .sql file."""
     return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
 
 

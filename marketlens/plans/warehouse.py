@@ -65,6 +65,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_staging_layer_into(wh: Warehouse, src) -> dict[str, DataFrame]:
+    """Build and store the six staging models from source tables; return them read back."""
     return store_staging(wh, StagingModels(src))
 
 
@@ -122,6 +123,7 @@ LANDING_NAMES = {"orders_stream": "order_landing", "order_items_stream": "line_l
 
 
 def landing_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per landing table: table_name, rows."""
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -170,6 +170,7 @@ def rejects_table(spark: SparkSession, store: LandingStore, topics: Sequence[str
 
 
 def batch_log(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
+    """Rows landed and rejected by every completed micro-batch of the topics."""
     schema = "topic string, batch_id long, landed long, rejected long"
     empty = spark.createDataFrame([], schema)
     parts = []

@@ -48,6 +48,7 @@ ORDER_FIELDS = ORDER_EVENT.fieldNames()
 
 
 def landed_orders(messages: DataFrame) -> DataFrame:
+    """Order messages that land, decoded into landing rows."""
     return landed_rows(decoded(messages, ORDERS_TOPIC), ORDERS_TOPIC)
 
 
@@ -207,6 +208,7 @@ def start_status_counts(messages: DataFrame, store: LandingStore,
 
 
 def read_status_counts(spark: SparkSession, store: LandingStore) -> DataFrame:
+    """Orders per current status, from the latest folded version."""
     counts = read_version(spark, f"{store.root}/status_counts", STATUS_DELTA)
     return counts.where(F.col("orders") != 0)
 
@@ -262,6 +264,7 @@ def revenue_inputs(messages: DataFrame) -> DataFrame:
 
 def start_revenue_by_day(messages: DataFrame, store: LandingStore,
                          trigger: dict | None = None) -> StreamingQuery:
+    """Maintain paid revenue per purchase day; per-order state lives in RocksDB map state."""
     deltas = _bucketed(revenue_inputs(messages)).groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=RevenueTracker(), outputStructType=REVENUE_DELTA,
         outputMode="Append", timeMode="None")
@@ -275,6 +278,7 @@ def start_revenue_by_day(messages: DataFrame, store: LandingStore,
 
 
 def read_revenue_by_day(spark: SparkSession, store: LandingStore) -> DataFrame:
+    """Paid revenue and orders per purchase day, from the latest folded version."""
     folded = read_version(spark, f"{store.root}/revenue_by_day", REVENUE_DELTA)
     return folded.where(F.col("orders") != 0).select(F.date_from_unix_date("day").alias("day"), "orders",
                          (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("revenue"))
