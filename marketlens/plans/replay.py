@@ -23,7 +23,14 @@ def compare_marts(spark: SparkSession, original: Mapping[str, DataFrame],
     """
     before = build_marts(StagingModels(original))
     after = build_marts(StagingModels(replayed))
-    rows = [(name, before[name].count(), after[name].count(), same_rows(before[name], after[name]))
-            for name in before]
+    rows = []
+    for name in before:
+        # Each mart is small and read by four actions: compute it once.
+        a, b = before[name].persist(), after[name].persist()
+        try:
+            rows.append((name, a.count(), b.count(), same_rows(a, b)))
+        finally:
+            a.unpersist()
+            b.unpersist()
     return spark.createDataFrame(
         rows, "model string, rows_original long, rows_replayed long, equal boolean")
