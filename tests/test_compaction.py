@@ -37,3 +37,14 @@ def test_compaction_is_idempotent_and_order_free(spark):
                              .repartition(5), ["order_id"])
     assert rows(once) == rows(twice) == rows(shuffled)
     assert once.columns == landing.columns
+
+
+def test_a_key_with_a_third_of_the_rows_still_compacts_to_its_latest(spark):
+    hot = [landed_order("hot", "created", partition=i % 4, offset=i,
+                        at=f"2024-03-01 10:{i // 60:02d}:{i % 60:02d}") for i in range(300)]
+    hot.append(landed_order("hot", "delivered", partition=0, offset=999,
+                            at="2024-03-02 00:00:00"))
+    rest = [landed_order(f"o{i}", "approved", offset=1000 + i) for i in range(600)]
+    landing = table(spark, "order_landing", hot + rest).repartition(6)
+    out = {r.order_id: r.order_status for r in latest_by_key(landing, ["order_id"]).collect()}
+    assert len(out) == 601 and out["hot"] == "delivered"
