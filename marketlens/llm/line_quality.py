@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.repeats import word_bounds, word_hashes
 from marketlens.llm.tables import read_table
+from marketlens.llm.word_arrays import word_bounds, word_hashes
 
 # The model is fitted on at most this many labelled documents, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 8000
@@ -58,8 +58,8 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     symbol = np.isin(np.arange(256), list(SYMBOLS))[letters]
     gap = np.r_[True, (letters == 32) | (letters == 10), True]
     lone = symbol & gap[:-2] & gap[2:]
-    first, _ = word_bounds(data)
-    hashes, _ = word_hashes([data.decode()])
+    first, end = word_bounds(data)
+    hashes = word_hashes(data, first, end)
     line = np.searchsorted(ends, first)
     again = np.r_[False, (hashes[1:] == hashes[:-1]) & (line[1:] == line[:-1])][:len(line)]
     words = np.bincount(line, minlength=len(ends)).astype(np.float32)

@@ -16,7 +16,6 @@ passage found in very many documents doesn't pile up in one group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -25,55 +24,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WHITESPACE, read_table, stored, words
+from marketlens.llm.tables import WHITESPACE, read_table, rows_of, words
+from marketlens.llm.word_arrays import MULTIPLIER, joined_words, mixed, word_bounds, word_hashes
 
 WINDOW_WORDS = 13
 # Suffixes in one group, about 60 bytes each while it is worked on.
-SUFFIXES_PER_GROUP = 3_000_000
+SUFFIXES_PER_GROUP = 2_000_000
 # Bytes of text that a task works on at a time.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 3_000_000
 # Prefix lengths, in words, that groups are told apart by.
 PREFIX_WORDS = (1, 2, 4, 8)
 NO_ID = 2**63 - 1
 
-MULTIPLIER = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2^64
 
-
-@lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, and a random number for each byte."""
-    def series(base: int) -> np.ndarray:
-        return np.cumprod(np.r_[np.uint64(1), np.full(count - 1, base, np.uint64)])
-
-    return (series(MULTIPLIER), series(pow(MULTIPLIER, -1, 2**64)),
-            np.random.default_rng(7).integers(1, 2**64, 256, np.uint64))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """First and end byte of each word of UTF-8 ``data``."""
-    letters = np.frombuffer(data, np.uint8)
-    gap = np.ones(len(letters) + 2, bool)
-    gap[1:-1] = (letters == 32) | ((letters >= 9) & (letters <= 13))
-    edges = np.flatnonzero(gap[1:] != gap[:-1])
-    return edges[::2], edges[1::2]
-
-
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of all texts in turn, and each text's number of words."""
-    parts = [text.encode() for text in texts]
-    data = b" ".join([*parts, b""])
-    starts, ends = word_bounds(data)
-    size = 1 << (len(data) + 1).bit_length()
-    power, inverse, number = _powers(size)
-    sums = np.cumsum(np.r_[np.uint64(0), number[np.frombuffer(data, np.uint8)] * power[:len(data)]])
-    counts = np.diff(np.searchsorted(starts, np.r_[0, np.cumsum([len(x) + 1 for x in parts])]))
-    return _mixed((sums[ends] - sums[starts]) * inverse[starts]), counts
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all texts in turn, and each text's number of words."""
+    data, starts, ends, counts = joined_words(texts)
+    return word_hashes(data, starts, ends), counts
 
 
 def prefix_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -82,7 +49,7 @@ def prefix_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     padded = np.r_[hashes, np.zeros(length - 1, np.uint64)]
     for k in range(length):
         out = out * np.uint64(MULTIPLIER) + padded[k:k + len(hashes)]
-    return _mixed(out)
+    return mixed(out)
 
 
 def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -111,7 +78,7 @@ def prefix_groups(texts: DataFrame, window: int, per_group: int) -> list[np.ndar
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((len(PREFIX_WORDS), 1 << bits), np.int64)
         for _, part in _chunks(frames):
-            hashes, _ = word_hashes(part)
+            hashes, _ = hashed_words(part)
             for row, length in zip(counts, PREFIX_WORDS, strict=True):
                 cells = prefix_hashes(hashes, length) >> np.uint64(64 - bits)
                 row += np.bincount(cells.astype(np.int64), minlength=1 << bits)
@@ -156,7 +123,7 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, texts in _chunks(frames):
-            hashes, counts = word_hashes(texts)
+            hashes, counts = hashed_words(texts)
             starts = np.cumsum(counts) - counts
             place = np.arange(len(hashes)) - np.repeat(starts, counts)
             whole = np.flatnonzero(place <= np.repeat(counts, counts) - window)
@@ -169,7 +136,13 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             smallest = np.empty_like(doc)
             smallest[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
             here = doc > smallest
-            yield runs(doc[here], place[whole[here]])
+            if here.any():
+                # Settled already; the rows only pass through a group.
+                first, windows = runs(place[whole[here]], doc[here])
+                yield pd.DataFrame({
+                    "group": [int(key[0] % np.uint64(1 + groups[-1][-1]))], "settled": True,
+                    "keys": [_packed(windows)], "docs": [_packed(doc[here][first])],
+                    "places": [_packed(place[whole[here]][first])]})
             # The smallest document's windows may still repeat one of another task.
             whole, key, doc = whole[~here], key[~here], doc[~here]
             group = np.full(len(whole), -1)
@@ -181,35 +154,36 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             for a in range(0, len(bounds) - 1, 500):
                 parts = [order[x:y] for x, y in zip(bounds[a:a + 500], bounds[a + 1:a + 501])]
                 yield pd.DataFrame({
-                    "group": [group[p[0]] for p in parts], "doc": None, "first": None,
-                    "windows": None, "keys": [key[p].tobytes() for p in parts],
+                    "group": [group[p[0]] for p in parts], "settled": False,
+                    "keys": [key[p].tobytes() for p in parts],
                     "docs": [_packed(doc[p]) for p in parts],
                     "places": [_packed(place[whole[p]]) for p in parts]})
 
-    def runs(doc: np.ndarray, place: np.ndarray) -> pd.DataFrame:
-        """Neighbouring windows of one document as one row."""
-        new = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(place) != 1)][:len(doc)])
-        return pd.DataFrame({
-            "group": None, "doc": doc[new], "first": place[new],
-            "windows": np.diff(np.r_[new, len(doc)]), "keys": None, "docs": None, "places": None})
+    def runs(place: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of neighbouring windows of one document begin, and their lengths."""
+        new = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(place) != 1)])
+        return new, np.diff(np.r_[new, len(doc)])
 
     def tree(rows: pd.DataFrame) -> pd.DataFrame:
         """The repeats of one group: nodes at full depth with leaves of several documents."""
-        key = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-        doc = np.concatenate([_unpacked(x) for x in rows.docs])
-        place = np.concatenate([_unpacked(x) for x in rows.places])
-        order = np.argsort(key, kind="stable")
-        new = np.r_[True, key[order][1:] != key[order][:-1]]
-        first = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-        found = order[doc[order] > first]
-        found = found[np.lexsort((place[found], doc[found]))]
-        return runs(doc[found], place[found])[["doc", "first", "windows"]]
-
-    sent = stored(docs.mapInPandas(suffixes, "group long, doc long, first int, windows int, "
-                                             "keys binary, docs binary, places binary"))
-    local = sent.filter("group is null").select("doc", "first", "windows")
-    return local.union(sent.filter("group is not null").select("group", "keys", "docs", "places")
-                       .groupBy("group").applyInPandas(tree, "doc long, first int, windows int"))
+        found = [pd.DataFrame({"doc": _unpacked(row.docs), "first": _unpacked(row.places),
+                               "windows": _unpacked(row.keys)})
+                 for row in rows[rows.settled].itertuples()]
+        rows = rows[~rows.settled]
+        if len(rows):
+            key = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+            doc = np.concatenate([_unpacked(x) for x in rows.docs])
+            place = np.concatenate([_unpacked(x) for x in rows.places])
+            order = np.argsort(key, kind="stable")
+            new = np.r_[True, key[order][1:] != key[order][:-1]]
+            smallest = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+            later = order[doc[order] > smallest]
+            found.append(pd.DataFrame({"doc": doc[later], "first": place[later], "windows": 1}))
+        return pd.concat(found)
+
+    return (docs.mapInPandas(suffixes, "group long, settled boolean, keys binary, docs binary, "
+                                       "places binary")
+            .groupBy("group").applyInPandas(tree, "doc long, first int, windows int"))
 
 
 def without_words(text: str, first: np.ndarray, windows: np.ndarray, window: int) -> tuple[str, int]:
@@ -250,8 +224,8 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
     @F.arrow_udf("struct<text: string, n: long>")
     def removed(text: pa.Array, first: pa.Array, windows: pa.Array) -> pa.Array:
         out = [(None, 0) if x is None else without_words(
-            x, np.array(a, np.int64), np.array(b, np.int64), window)
-            for x, a, b in zip(text.to_pylist(), first.to_pylist(), windows.to_pylist(), strict=True)]
+            x, a.astype(np.int64), b.astype(np.int64), window)
+            for x, a, b in zip(text.to_pylist(), rows_of(first), rows_of(windows), strict=True)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.string()),
                                            pa.array([x[1] for x in out], pa.int64())], ["text", "n"])
 

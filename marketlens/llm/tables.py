@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,9 @@ def words(text: Column) -> Column:
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITESPACE))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, WORD_GAP))
+
+
+def rows_of(lists: pa.ListArray) -> list[np.ndarray]:
+    """An Arrow column of number arrays as one NumPy array for each row; empty for NULL."""
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    return [values[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
