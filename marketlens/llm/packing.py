@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.tables import read_table, stored
+from marketlens.llm.word_arrays import joined_words, word_hashes
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Rows that one task packs: about 100 MB as a pandas frame, without token ids.
 PIECES_PER_TASK = 200_000
-# Distinct words a worker remembers the ids of, about 100 MB.
-REMEMBERED_WORDS = 500_000
+# Distinct words a worker remembers the ids of, about 200 MB.
+REMEMBERED_WORDS = 1_000_000
+# Characters tokenised at a time.
+CHUNK_CHARACTERS = 3_000_000
 
 PIECE_FIELDS = [
     T.StructField("doc_id", T.LongType()),
@@ -41,32 +44,68 @@ PIECE_FIELDS = [
 ]
 
 
-@lru_cache(maxsize=2)
-def _word_encoder(path: str):
-    """A function from texts to their token ids as little-endian 32-bit integers.
+# Byte-level vocabularies write each byte as one character: visible ones of Latin-1 as they
+# are, the others as those from U+0100 on.
+HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_CHARACTERS = {byte: 0x100 + k for k, byte in enumerate(HIDDEN_BYTES)}
 
-    The tokenizer drops white space and never joins words across it, so each
-    word's ids can be remembered and a text's ids are those of its words in turn.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
+class WordIds(dict):
+    """Token ids of single words as little-endian 32-bit integers, worked out when first asked for.
 
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list({word for words in split for word in words})
-        found = tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-        known.update((word, np.array(x.ids, "<u4").tobytes())
-                     for word, x in zip(new, found, strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    The tokenizer must drop white space and join no words across it. Where it also lower-cases
+    and separates letters from marks, plain words go straight to its merges.
+    """
 
-    return encode
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str("ab,;")
+        self.simple = (self.tokenizer.normalizer is not None and [x for x, _ in split] == ["ab", ",;"]
+                       and self.tokenizer.normalizer.normalize_str("Ab") == "ab")
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(".,;:!?") if self.simple else ""
+        lower = letters.lower()
+        if lower.isalpha() and (lower.isascii() or max(lower) < "\u0180"):  # Latin letters
+            if letters == text:
+                if not lower.isascii():
+                    lower = lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                tokens = self.tokenizer.model.tokenize(lower)
+                ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+            else:
+                ids = self[letters.encode()] + self[text[len(letters):].encode()]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
+_word_ids = lru_cache(maxsize=2)(WordIds)
+
+
+def encode_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
+    """The token ids of each text. Each distinct word of all texts is looked up once."""
+    known = _word_ids(tokenizer_file)
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    data, starts, ends, counts = joined_words(texts)
+    if known.simple:
+        data = data.lower()
+    _, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    found = [known[data[a:b]] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    ids, size = np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+    # Copy each word's ids to where the word stands.
+    sizes = size[which]
+    upto = np.cumsum(sizes)
+    source = np.repeat((np.cumsum(size) - size)[which] - (upto - sizes), sizes)
+    source += np.arange(len(source))
+    return np.split(ids[source], np.r_[0, upto][np.cumsum(counts)[:-1]])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = SEQUENCE_TOKENS,
@@ -78,22 +117,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = SEQUEN
     ``with_ids`` adds the token ids of each piece.
     """
     fields = PIECE_FIELDS + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+
+    def pieces(docs: list, texts: list[str]) -> pd.DataFrame:
+        rows = []
+        for doc_id, ids in zip(docs, encode_texts(texts, tokenizer_file), strict=True):
+            ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
+            for k, at in enumerate(range(0, len(ids), capacity)):
+                piece = ids[at:at + capacity]
+                row = (doc_id, k, at, len(piece), zlib.crc32(piece))
+                rows.append((*row, piece.view("<i4")) if with_ids else row)
+        out = pd.DataFrame(rows, columns=[f.name for f in fields])
+        return out.astype({"doc_id": "Int64"})
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _word_encoder(tokenizer_file)
         for frame in frames:
-            for first in range(0, len(frame), 500):
-                part = frame.iloc[first:first + 500]
-                rows = []
-                for doc_id, ids in zip(part.doc_id, encode(part.text.tolist()), strict=True):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[at:at + 4 * capacity]
-                        row = (doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece))
-                        rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
-                out = pd.DataFrame(rows, columns=[f.name for f in fields])
-                yield out.astype({"doc_id": "Int64"})
+            docs, texts, held = [], [], 0
+            for doc_id, text in zip(frame.doc_id, frame.text, strict=True):
+                docs.append(doc_id)
+                texts.append(text)
+                held += len(text)
+                if held > CHUNK_CHARACTERS:
+                    yield pieces(docs, texts)
+                    docs, texts, held = [], [], 0
+            if docs:
+                yield pieces(docs, texts)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
