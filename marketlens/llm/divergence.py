@@ -31,34 +31,36 @@ COMPARED_WORDS = 100
 FARTHEST = 0.5
 
 LISTED_WORDS = sorted({word for listed in COMMON_WORDS.values() for word in listed})
-# Character classes, each a set of characters; all others are the last class.
-CHARACTER_CLASSES = [WHITESPACE, SYMBOLS, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"]
+# Character classes, as written between brackets in a pattern; all others are the last class.
+CHARACTER_CLASSES = [r"\x20\x09-\x0D", SYMBOLS, "A-Z", "0-9"]
 
 
 def occurrences(text: Column, characters: str) -> Column:
-    """How many characters of ``text`` are among ``characters``."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    """How many characters of ``text`` belong to a class."""
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def with_repeated_words(texts: DataFrame) -> DataFrame:
     """Add ``n_repeat_words`` to rows with an array ``words``.
 
-    These are the words in three-word windows that occur twice or more. Hashed windows are
-    sorted with their places, so that repeats become neighbours. Each repeat covers three
-    words, or fewer if the next one starts within them. Columns are built one after another,
-    since Spark would work out a nested array anew for each element that looks into it.
+    These are the words in three-word windows that occur twice or more. Each window is a number
+    whose quotient by the text's length is a hash and whose remainder is its place, so that
+    sorting brings repeats together. Each repeat covers three words, or fewer if the next one
+    starts within them. Columns are built one after another, since Spark would work out a
+    nested array anew for each element that looks into it.
     """
     return (texts
             .withColumn("windows", F.expr("""sort_array(transform(
-                slice(words, 1, greatest(size(words) - 2, 0)),
-                (w, i) -> struct(xxhash64(w, words[i + 1], words[i + 2]) AS h, i AS i)))"""))
-            .withColumn("pairs", F.expr("""filter(arrays_zip(windows.h, slice(windows.h, 2, size(windows)),
-                windows.i, slice(windows.i, 2, size(windows))), x -> x.h = x['1'])"""))
-            .withColumn("places", F.expr("""sort_array(array_distinct(flatten(array(
-                transform(pairs, x -> x.i), transform(pairs, x -> x['3'])))))"""))
-            .withColumn("n_repeat_words", F.expr("""aggregate(places, struct(0L AS n, -3 AS last),
-                (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n)"""))
-            .drop("windows", "pairs", "places"))
+                slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
+                shiftrightunsigned(xxhash64(w, words[i + 1], words[i + 2]), 2)
+                    div size(words) * size(words) + i))"""))
+            .withColumn("places", F.expr("""sort_array(transform(filter(windows, (x, i) ->
+                x div size(words) = get(windows, i + 1) div size(words)
+                OR x div size(words) = get(windows, i - 1) div size(words)),
+                x -> x % size(words)))"""))
+            .withColumn("n_repeat_words", F.expr("""aggregate(places, struct(0L AS n, -3L AS last),
+                (a, i) -> struct(a.n + least(3L, i - a.last) AS n, i AS last), a -> a.n)"""))
+            .drop("windows", "places"))
 
 
 def shares(counts: list[Column], total: Column) -> Column:
@@ -72,17 +74,19 @@ def measured(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITESPACE)) != "")
     return (with_repeated_words(docs.withColumns({"words": words(F.col("text")), "lines": lines}))
-            .withColumn("common", F.filter("words", lambda x: x.isin(LISTED_WORDS)))
+            .withColumns({
+                "common": F.filter("words", lambda x: x.isin(LISTED_WORDS)),
+                "classes": F.array(*[occurrences(text, x) for x in CHARACTER_CLASSES])})
             .withColumns({
                 "n_words": F.size("words").cast("long"),
-                "word_chars": (F.length(text) - occurrences(text, WHITESPACE)).cast("long"),
-                "n_symbols": occurrences(text, SYMBOLS).cast("long"),
+                "word_chars": (F.length(text) - F.col("classes")[0]).cast("long"),
+                "n_symbols": F.col("classes")[1].cast("long"),
                 "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-                "characters": shares([occurrences(text, x) for x in CHARACTER_CLASSES],
+                "characters": shares([F.col("classes")[k] for k in range(len(CHARACTER_CLASSES))],
                                      F.greatest(F.length(text), F.lit(1))),
                 "vocabulary": shares([F.size("common") - F.size(F.array_remove("common", x))
                                       for x in LISTED_WORDS], F.greatest(F.size("words"), F.lit(1)))})
-            .drop("text", "words", "lines", "common"))
+            .drop("text", "words", "lines", "common", "classes"))
 
 
 def jensen_shannon(histogram: str, reference: list[float]) -> Column:
