@@ -14,14 +14,16 @@ import base64
 import os
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import read_table, rows_of
 
 # The vocabulary's split rule, for pieces given to the merging library.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -30,7 +32,7 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # Characters cut at a time, and distinct pieces remembered (about 100 MB).
 SCANNED_CHARACTERS = 1_000_000
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 400_000
 
 # Classes. The first four come from the code point; the others also look ahead:
 # apostrophes before s, t, m, d or before re, ve, ll; a space that joins the next piece;
@@ -140,7 +142,7 @@ def _vocabulary(path: str) -> tuple[dict[bytes, int], list[bytes], np.ndarray]:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return ranks, tokens, np.array([len(t) for t in tokens])
+    return ranks, tokens, np.array([len(t) for t in tokens], np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -171,32 +173,35 @@ def _encoder(path: str):
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``ids`` and ``offsets``: each text's token ids and the byte at which each token starts.
+    """Replace ``text`` with ``ids`` and ``offsets``, each token's id and first byte in the text.
 
-    NULL and empty texts have no tokens. Strings of special tokens are ordinary text.
-    ``text`` must be there; earlier columns named ``ids`` or ``offsets`` are replaced.
+    NULL and empty texts have no tokens. Strings of special tokens are ordinary text. All other
+    columns stay, but earlier ones named ``ids`` or ``offsets`` are replaced.
     """
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-    def encoded(text: pa.Array) -> pa.Array:
+    docs = docs.drop("ids", "offsets")
+    numbers = T.ArrayType(T.IntegerType())
+    fields = [f for f in docs.schema.fields if f.name != "text"]
+    schema = T.StructType([*fields, T.StructField("ids", numbers), T.StructField("offsets", numbers)])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, lengths = _encoder(rank_file), _vocabulary(rank_file)[2]
-        texts, found, group, held = text.to_pylist(), [], [], 0
-        for i, one in enumerate(texts):
-            group.append(one or "")
-            held += len(group[-1])
-            if held > SCANNED_CHARACTERS or i == len(texts) - 1:
-                found += encode(group)
-                group, held = [], 0
-        ids = np.frombuffer(b"".join(found), np.int32)
-        ends = np.r_[0, np.cumsum([len(x) // 4 for x in found], dtype=np.int64)].astype(np.int32)
-        before = np.r_[0, np.cumsum(lengths[ids])]
-        offsets = before[:-1] - np.repeat(before[ends[:-1]], np.diff(ends))
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(ends, ids),
-             pa.ListArray.from_arrays(ends, offsets.astype(np.int32))], ["ids", "offsets"])
-
-    return (docs.withColumn("encoded_text", encoded("text"))
-            .withColumns({"ids": F.col("encoded_text.ids"),
-                          "offsets": F.col("encoded_text.offsets")}).drop("encoded_text"))
+        for batch in batches:
+            group, held, first = [], 0, 0
+            for i, text in enumerate(batch.column("text")):
+                group.append(text.as_py() or "")
+                held += len(group[-1])
+                if held > SCANNED_CHARACTERS or i == len(batch) - 1:  # small batches go back
+                    ids = [np.frombuffer(x, np.int32) for x in encode(group)]
+                    sizes = [lengths[x] for x in ids]
+                    offsets = [np.cumsum(x, dtype=np.int32) - x for x in sizes]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    others = batch.select([f.name for f in fields]).slice(first, len(group))
+                    yield pa.RecordBatch.from_arrays(
+                        [*others.columns, *[pa.ListArray.from_arrays(ends, np.concatenate(x))
+                                            for x in (ids, offsets)]], schema.names)
+                    group, held, first = [], 0, i + 1
+
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode_ids(ids, rank_file: str):
@@ -204,8 +209,8 @@ def decode_ids(ids, rank_file: str):
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
         tokens = _vocabulary(rank_file)[1]
-        return pa.array([None if x is None else b"".join(map(tokens.__getitem__, x))
-                         for x in ids.to_pylist()], pa.binary())
+        return pa.array([b"".join(map(tokens.__getitem__, x.tolist())) for x in rows_of(ids)],
+                        pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decoded(ids)
 
