@@ -11,12 +11,16 @@ def decode_json(value: Column | str, schema: StructType) -> Column:
     """Decode message text into a struct with a declared schema.
 
     Unknown fields are ignored and missing or null fields give NULL. Text
-    that is not a JSON object (cut off, an array, a scalar, empty) yields a
-    struct whose fields are all NULL, so a NULL key marks an undecodable
-    message. A field of the wrong type is NULL while the others are kept.
+    that is not one JSON object (cut off, an array, a scalar, empty, in single
+    quotes, or with anything after the object) yields NULL or a struct whose
+    fields are all NULL, so a NULL key marks an undecodable message. A field
+    of the wrong type is NULL while the others are kept.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, schema, {"mode": "PERMISSIVE"})
+    # The parser stops at the end of the first object; as an array, the text must have one element.
+    single = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
+    decoded = F.from_json(v, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(single, decoded)
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # ISO date and time: T or space between, optional fraction, optional Z or
 # +hh:mm / -hh:mm offset. Fields sit at fixed positions once the text matches.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

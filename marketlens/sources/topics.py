@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import encode_json
@@ -38,6 +38,10 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str,
         F.col("timestamp").alias("msg_ts"), F.col("value").cast("string").alias("value"))
 
 
+# Bytes of message files that one micro-batch takes; a larger backlog is worked off in several.
+BATCH_BYTES = 8 * 1024**3
+
+
 def file_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages from Parquet files arriving in a folder, read as a stream.
@@ -48,6 +52,8 @@ def file_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
@@ -59,7 +65,7 @@ def message_stream(spark: SparkSession, source_dir: str, topics: Sequence[str])
     cases.
     """
     log = f"{source_dir.rstrip('/')}/{{order_messages.parquet}}"
-    return (spark.readStream.schema(MESSAGES).parquet(log)
+    return (spark.readStream.schema(MESSAGES).option("maxBytesPerTrigger", BATCH_BYTES).parquet(log)
             .where(F.col("topic").isin(list(topics))))
 
 
@@ -70,16 +76,22 @@ ORDER_TIME_COLUMNS = ["order_purchase_timestamp", "order_approved_at",
                       "order_estimated_delivery_date"]
 
 
+def time_text(ts: str, separator: str) -> Column:
+    """A ``timestamp_ntz`` as yyyy-MM-dd HH:mm:ss with the given separator, in any session time zone."""
+    text = F.col(ts).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit(separator), F.substring(text, 12, 8))
+
+
 def order_events(order_history: DataFrame) -> DataFrame:
     """History orders as ``shop.orders`` messages; times as yyyy-MM-ddTHH:mm:ss text."""
-    cols = [F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss").alias(c) if c in ORDER_TIME_COLUMNS
+    cols = [time_text(c, "T").alias(c) if c in ORDER_TIME_COLUMNS
             else F.col(c) for c in order_history.columns]
     return publish(order_history.select(*cols), ORDERS_TOPIC, "order")
 
 
 def item_events(order_lines: DataFrame) -> DataFrame:
     """History lines as ``shop.order_items`` messages; limit time as yyyy-MM-dd HH:mm:ss."""
-    cols = [F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c == "shipping_limit_date"
+    cols = [time_text(c, " ").alias(c) if c == "shipping_limit_date"
             else F.col(c) for c in order_lines.columns]
     return publish(order_lines.select(*cols), ITEMS_TOPIC, "order_item")
 

@@ -4,12 +4,15 @@ Each query decodes its topic's messages with the declared schema and hands
 every micro-batch to ``LandingSink``, which
 
 * skips an empty micro-batch without writing anything,
-* lands each message once, keyed by (partition, offset), in the landing
-  table, and quarantines undecodable messages with their raw text,
+* lands each message in the landing table, and quarantines undecodable
+  messages with their raw text,
 * writes a batch's output under its batch id, replacing any earlier attempt
   of the same batch, so a batch re-run after a crash is not applied twice,
 * records the rows landed and rejected by the batch in a batch log.
 
+A message that arrives again, in the same micro-batch or a later one, is
+dropped when landed rows are read, by its (partition, offset).
+
 The checkpoint stores consumed offsets (or files), so a restarted query
 resumes where it stopped.
 """
@@ -80,9 +83,9 @@ class LandingSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        messages = batch.dropDuplicates(["topic", "msg_partition", "msg_offset"]).persist()
+        dec = decoded(batch.dropDuplicates(["topic", "msg_partition", "msg_offset"]),
+                      self.topic).persist()
         try:
-            dec = decoded(messages, self.topic).persist()
             counts = dec.agg(
                 F.count_if(F.col("event.order_id").isNotNull()).alias("landed"),
                 F.count_if(F.col("event.order_id").isNull()).alias("rejected")).first()
@@ -97,9 +100,8 @@ class LandingSink:
                 [(self.topic, int(counts["landed"]), int(counts["rejected"]))],
                 "topic string, landed long, rejected long")
             report.write.mode("overwrite").parquet(f"{self.store.batch_log(self.topic)}/{part}")
-            dec.unpersist()
         finally:
-            messages.unpersist()
+            dec.unpersist()
 
 
 def start_landing(messages: DataFrame, topic: str, store: LandingStore,
@@ -156,17 +158,19 @@ def completed_batches(spark: SparkSession, path: str, schema, log: DataFrame) ->
 
 
 def landed_table(spark: SparkSession, store: LandingStore, topic: str) -> DataFrame:
-    """The landing rows of a topic from every completed micro-batch."""
+    """The landing rows of a topic from every completed micro-batch, each message once."""
     schema = landing_schema(TOPICS[topic][0])
     return completed_batches(spark, store.landing(TOPICS[topic][1]), schema,
-                             batch_log(spark, store, [topic]))
+                             batch_log(spark, store, [topic])).dropDuplicates(
+                                 ["msg_partition", "msg_offset"])
 
 
 def rejects_table(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
     """Quarantined messages of the topics from every completed micro-batch."""
     parts = [completed_batches(spark, store.rejects(t), MESSAGES, batch_log(spark, store, [t]))
              for t in topics]
-    return reduce(DataFrame.unionByName, parts).select("topic", *ARRIVAL, "value")
+    return (reduce(DataFrame.unionByName, parts).select("topic", *ARRIVAL, "value")
+            .dropDuplicates(["topic", "msg_partition", "msg_offset"]))
 
 
 def batch_log(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
@@ -217,11 +221,19 @@ def land_payment_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_ingest_all_topics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the three landings in one job; report messages landed and rejected per topic."""
     store = ingest(spark, source_dir, ALL_TOPICS, "all-topics")
-    log = batch_log(spark, store, ALL_TOPICS).groupBy("topic").agg(
-        F.sum("landed").cast("long").alias("landed"),
-        F.sum("rejected").cast("long").alias("rejected"))
+    return landing_report(spark, store)
+
+
+def landing_report(spark: SparkSession, store: LandingStore) -> DataFrame:
+    """Distinct messages landed and rejected so far, for each topic."""
+    rejected = rejects_table(spark, store, ALL_TOPICS)
+    parts = [landed_table(spark, store, t).select(F.lit(t).alias("topic"), F.lit(1).alias("landed"),
+                                                  F.lit(0).alias("rejected")) for t in ALL_TOPICS]
+    parts.append(rejected.select("topic", F.lit(0).alias("landed"), F.lit(1).alias("rejected")))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("topic").agg(
+        F.sum("landed").alias("landed"), F.sum("rejected").alias("rejected"))
     topics = spark.createDataFrame([(t,) for t in ALL_TOPICS], "topic string")
-    return topics.join(log, "topic", "left").select(
+    return topics.join(counts, "topic", "left").select(
         "topic", F.coalesce("landed", F.lit(0)).cast("long").alias("landed"),
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))
 

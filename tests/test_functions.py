@@ -98,3 +98,36 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set(key, before)
     assert results[0] == results[1] == results[2]
     assert results[0][:2] == (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30))
+
+
+def test_only_one_whole_json_object_decodes(spark):
+    from pyspark.sql.types import StringType, StructType
+
+    from marketlens.functions import decode_json
+    schema = StructType().add("order_id", StringType())
+    # Made-up messages; only the first two are valid.
+    texts = ['{"order_id":"a"}', ' {"order_id":"b", "x":[1,{}]} ', '{"order_id":"c"} xyz',
+             '{"order_id":"d"}{"order_id":"e"}', '{"order_id":"f"},{"order_id":"g"}',
+             "{'order_id':'h'}", '{"order_id":"i"', "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    found = [r.id for r in rows.select(decode_json("v", schema).order_id.alias("id")).collect()]
+    assert found == ["a", "b", *[None] * 7]
+
+
+def test_time_text_with_a_line_break_does_not_parse(spark):
+    from marketlens.functions import parse_event_time
+    rows = spark.createDataFrame([("2024-03-01T10:11:12\n",), ("2024-03-01T10:11:12",)], "v string")
+    found = [r[0] for r in rows.select(parse_event_time("v")).collect()]
+    assert found[0] is None and found[1] is not None
+
+
+def test_published_times_do_not_depend_on_the_session_time_zone(spark):
+    from marketlens.sources.topics import time_text
+    rows = spark.sql("SELECT timestamp_ntz'2017-10-15 00:30:00.5' AS t, CAST(NULL AS timestamp_ntz) AS n")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert tuple(rows.select(time_text("t", "T"), time_text("n", " ")).first()) == (
+            "2017-10-15T00:30:00", None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -209,3 +209,20 @@ def test_the_job_ends_when_any_topic_query_stops(spark):
     assert not spark.streams.active
     assert landed_table(spark, store, "shop.orders").count() == 1
     assert landed_table(spark, store, "shop.payments").count() == 1
+
+
+def test_a_message_repeated_in_a_later_batch_lands_once(spark):
+    arrivals = Arrivals(spark)
+    # Made-up messages: two good ones and a broken one, stored twice.
+    rows = [order_msg("o1", "created", 1, "2024-03-01 10:00:00"),
+            order_msg("o2", "created", 2, "2024-03-01 10:00:00"), message("shop.orders", "{bad", 0, 3)]
+    arrivals.add(rows)
+    arrivals.add(rows)
+    found = []
+    for files in (1, None):
+        store = LandingStore(os.path.join(arrivals.root, f"store-{files}"))
+        stream = file_message_stream(spark, arrivals.folder, max_files_per_trigger=files)
+        run_landings(spark, {"shop.orders": stream}, store, NOW)
+        found.append((sorted(r.order_id for r in landed_table(spark, store, "shop.orders").collect()),
+                      rejects_table(spark, store, ["shop.orders"]).count()))
+    assert found == [(["o1", "o2"], 1)] * 2
