@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions import year_month_key
 from marketlens.operators import staging as rules
-from marketlens.sources.tables import SourceTables, Warehouse
+from marketlens.sources.tables import RAW_NAMES, SourceTables, Warehouse
 
 
 class StagingModels:
@@ -126,16 +126,17 @@ def compact_landing_table(wh: Warehouse, src: SourceTables, name: str) -> DataFr
     compact = {"order_landing": rules.compact_orders,
                "line_landing": rules.compact_items,
                "payment_landing": rules.compact_payments}[name]
-    if not wh.exists("raw", name):
-        wh.replace("raw", name, src[name])
-    landed = wh.table("raw", name).select(*src[name].columns)
-    return wh.replace("raw", name, compact(landed), sort_within=("order_id",))
+    raw = RAW_NAMES[name]
+    if not wh.exists("raw", raw):
+        wh.replace("raw", raw, src[name])
+    landed = wh.table("raw", raw).select(*src[name].columns)
+    return wh.replace("raw", raw, compact(landed), sort_within=("order_id",))
 
 
 def _compact_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     wh = Warehouse.for_session(spark)
     src = SourceTables(spark, source_dir)
-    wh.replace("raw", name, src[name])
+    wh.replace("raw", RAW_NAMES[name], src[name])
     return compact_landing_table(wh, src, name)
 
 

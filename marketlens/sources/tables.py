@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.sources.schemas import RAW_TABLES
@@ -68,26 +69,17 @@ def new_version() -> str:
     return f"v{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
 
 
-# Session setting: bucket count for tables stored with ``bucket_by``; 0 turns
-# bucketing off. Unset, it is one bucket per core of the session, at most 1024
-# (or, under dynamic allocation, the configured shuffle partitions, at most 1024).
+# Session setting: bucket count for tables stored with ``bucket_by``. Unset or 0, tables aren't
+# bucketed, and Spark sizes their files by the data.
 BUCKETS_SETTING = "spark.marketlens.warehouse.buckets"
-MAX_DEFAULT_BUCKETS = 1024
+# Session setting: folder of a warehouse that outlives the application.
+ROOT_SETTING = "spark.marketlens.warehouse.dir"
+VERSIONS = "layer string, name string, path string, version string"
 
 
 def session_buckets(spark: SparkSession) -> int | None:
-    """Bucket count for the session's warehouse, or None when bucketing is off."""
-    setting = spark.conf.get(BUCKETS_SETTING, None)
-    if setting is not None:
-        return int(setting) or None
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
-        # Few executors may be up at start, so the core count says little.
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(shuffle, MAX_DEFAULT_BUCKETS)
-    try:
-        return min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
-    except Exception:  # a remote session has no SparkContext
-        return None
+    """Bucket count set for the session's warehouse, or None when bucketing is off."""
+    return int(spark.conf.get(BUCKETS_SETTING, "0")) or None
 
 
 class Warehouse:
@@ -97,20 +89,42 @@ class Warehouse:
     share one session. With ``buckets`` set, tables stored with a
     ``bucket_by`` key are hash-bucketed on it, so joins and aggregations on
     that key between such tables read co-located buckets and need no shuffle.
+
+    A ``durable`` warehouse also records each table's current version in its root
+    folder, and a later application finds the tables there.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "",
-                 buckets: int | None = None):
+                 buckets: int | None = None, durable: bool = False):
         self.spark = spark
+        self.durable = durable
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.buckets = buckets
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Warehouse:
-        """The warehouse kept in the session's shared work folder."""
+        """The warehouse in the folder set for it, or else in the session's shared work folder."""
+        root = spark.conf.get(ROOT_SETTING, None)
+        if root:
+            return cls.stored(spark, root)
         return cls(spark, f"{work_dir(spark)}/warehouse", buckets=session_buckets(spark))
 
+    @classmethod
+    def stored(cls, spark: SparkSession, root: str) -> Warehouse:
+        """A durable warehouse, with the tables that earlier applications left in ``root``."""
+        wh = cls(spark, root, buckets=session_buckets(spark), durable=True)
+        try:
+            log = spark.read.schema(VERSIONS).parquet(f"{wh.root}/versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return wh
+        for row in log.groupBy("layer", "name").agg(F.max_by("path", "version").alias("path")).collect():
+            if not wh.exists(row.layer, row.name):
+                wh._show(row.layer, row.name, f"parquet.`{row.path}`")
+        return wh
+
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}" if self.namespace else layer
 
@@ -143,7 +157,7 @@ class Warehouse:
         """
         source = self._write_version(layer, name, df, partition_by=partition_by,
                                      sort_within=sort_within, bucket_by=bucket_by)
-        self._publish(layer, name, source)
+        self._publish(layer, {name: source})
         return self.table(layer, name)
 
     def _ensure_layer(self, layer: str) -> None:
@@ -152,19 +166,18 @@ class Warehouse:
 
     def _write_version(self, layer: str, name: str, df: DataFrame, *,
                        partition_by: str | None = None, sort_within: Sequence[str] = (),
-                       bucket_by: str | None = None) -> str:
-        """Write a complete new version; return what the table's view should select from."""
+                       bucket_by: str | None = None) -> tuple[str, str]:
+        """Write a complete new version; return what its view should select from, and its folder."""
         version = new_version()
         path = f"{self.root}/{layer}/{name}/{version}"
         if bucket_by and self.buckets:
             return self._write_bucketed(layer, name, version, path, df, bucket_by,
-                                        partition_by, sort_within)
+                                        partition_by, sort_within), path
         if partition_by:
             keys: list[str | Column] = [partition_by, *sort_within]
-            # Ranges over (partition value, first sort key) give balanced tasks
-            # that each write about one file with a narrow key range, so a big
-            # partition value is split and the file count stays near the task count.
-            (df.repartitionByRange(*keys[:2]).sortWithinPartitions(*keys)
+            # Rebalancing keeps a partition value in one task where it fits the advisory
+            # size and splits it where it doesn't, so more data gives more tasks.
+            (df.hint("rebalance", F.col(partition_by)).sortWithinPartitions(*keys)
              .write.mode("errorifexists").partitionBy(partition_by).parquet(path))
             try:
                 self.spark.read.parquet(path)
@@ -175,9 +188,18 @@ class Warehouse:
         else:
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             out.write.mode("errorifexists").parquet(path)
-        return f"parquet.`{path}`"
-
-    def _publish(self, layer: str, name: str, source: str) -> None:
+        return f"parquet.`{path}`", path
+
+    def _publish(self, layer: str, written: dict[str, tuple[str, str]]) -> None:
+        """Make written versions the current ones of their tables, on disk in one step."""
+        if self.durable:
+            rows = [(layer, name, path, path.rsplit("/", 1)[1]) for name, (_, path) in written.items()]
+            (self.spark.createDataFrame(rows, VERSIONS).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/versions"))
+        for name, (source, _) in written.items():
+            self._show(layer, name, source)
+
+    def _show(self, layer: str, name: str, source: str) -> None:
         """Point ``layer.name`` at a written version (one catalog change)."""
         self._ensure_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
@@ -212,9 +234,8 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             futures = {name: pool.submit(self._write_version, layer, name, df, **kwargs)
                        for name, (df, kwargs) in tables.items()}
-            sources = {name: future.result() for name, future in futures.items()}
-        for name, source in sources.items():
-            self._publish(layer, name, source)
+            written = {name: future.result() for name, future in futures.items()}
+        self._publish(layer, written)
         return {name: self.table(layer, name) for name in tables}
 
     def location(self, layer: str, name: str) -> str:

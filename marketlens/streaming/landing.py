@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.sources.schemas import MESSAGES, TOPICS, landing_schema
-from marketlens.sources.tables import new_version, work_dir
+from marketlens.sources.tables import RawLayer, Warehouse, new_version, work_dir
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import ARRIVAL, decoded, landed_rows, rejected_rows
 
@@ -165,6 +165,22 @@ def landed_table(spark: SparkSession, store: LandingStore, topic: str) -> DataFr
                                  ["msg_partition", "msg_offset"])
 
 
+class StreamedRawLayer(RawLayer):
+    """The raw layer whose landing tables also hold what an ingestion store has landed."""
+
+    def __init__(self, wh: Warehouse, store: LandingStore):
+        super().__init__(wh)
+        self.store = store
+
+    def __getitem__(self, name: str) -> DataFrame:
+        stored = super().__getitem__(name)
+        for topic, (_, table) in TOPICS.items():
+            if table == name:
+                landed = landed_table(self.wh.spark, self.store, topic).select(stored.columns)
+                return stored.unionByName(landed).dropDuplicates(["msg_partition", "msg_offset"])
+        return stored
+
+
 def rejects_table(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
     """Quarantined messages of the topics from every completed micro-batch."""
     parts = [completed_batches(spark, store.rejects(t), MESSAGES, batch_log(spark, store, [t]))
@@ -189,9 +205,12 @@ def batch_log(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -
 
 
 def ingest(spark: SparkSession, source_dir: str, topics: Sequence[str], label: str,
-           trigger: dict | None = None) -> LandingStore:
-    """Land the given topics of a source folder's message log until it is consumed."""
-    store = LandingStore.fresh(spark, label)
+           trigger: dict | None = None, store: LandingStore | None = None) -> LandingStore:
+    """Land the given topics of a source folder's message log until it is consumed.
+
+    With a ``store`` used before, only messages that it hasn't consumed are read.
+    """
+    store = store or LandingStore.fresh(spark, label)
     streams = {t: message_stream(spark, source_dir, [t]) for t in topics}
     run_landings(spark, streams, store, trigger or {"availableNow": True})
     return store

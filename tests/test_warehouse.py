@@ -5,11 +5,14 @@ from __future__ import annotations
 import io
 import tempfile
 from contextlib import redirect_stdout
+from pathlib import Path
 
 from marketlens.plans.marts import paid_orders
 from marketlens.plans.warehouse import StoredStaging, refresh
 from marketlens.sources.tables import SourceTables, Warehouse
 
+ROOT = Path(__file__).resolve().parents[1]
+
 
 def fresh(spark, namespace: str, buckets: int | None = None) -> Warehouse:
     return Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), namespace=namespace,
@@ -87,14 +90,73 @@ def test_a_failed_write_in_a_set_switches_none_of_the_set(spark):
     assert wh.table("staging", "b").count() == 3
 
 
-def test_bucket_count_follows_the_session(spark):
+def test_bucketing_is_off_unless_set(spark):
     from marketlens.sources.tables import BUCKETS_SETTING, session_buckets
 
-    assert session_buckets(spark) == min(spark.sparkContext.defaultParallelism, 1024)
-    spark.conf.set(BUCKETS_SETTING, "0")
+    assert session_buckets(spark) is None
+    spark.conf.set(BUCKETS_SETTING, "4096")
     try:
-        assert session_buckets(spark) is None
-        spark.conf.set(BUCKETS_SETTING, "64")
-        assert session_buckets(spark) == 64
+        assert session_buckets(spark) == 4096
     finally:
         spark.conf.unset(BUCKETS_SETTING)
+
+
+def test_more_data_is_written_by_more_tasks(spark):
+    wh = fresh(spark, "layout")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        files = []
+        for rows in (500, 400_000):
+            df = spark.range(0, rows, 1, 16).selectExpr("uuid() AS order_id", "1 AS ym")
+            files.append(len(wh.replace("staging", "sized", df, partition_by="ym",
+                                        sort_within=("order_id",)).inputFiles()))
+    finally:
+        spark.conf.set(setting, before)
+    assert files[0] == 1 and files[1] > spark.sparkContext.defaultParallelism
+
+
+COMMAND = """
+import sys
+from pyspark.sql import SparkSession
+(SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+ .config("spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC")
+ .config("spark.marketlens.warehouse.dir", sys.argv[1]).getOrCreate())
+from marketlens.__main__ import main
+main(sys.argv[2:])
+"""
+
+
+def test_separate_commands_share_one_warehouse(spark, small_dir, scratch):
+    import subprocess
+    import sys
+
+    from pyspark.sql import functions as F
+
+    from marketlens.sources.schemas import RAW_TABLES
+    from marketlens.sources.tables import SourceTables
+
+    def run(*args):
+        subprocess.run([sys.executable, "-c", COMMAND, f"{scratch}/warehouse", *args], check=True,
+                       cwd=str(ROOT), capture_output=True, timeout=300)
+
+    wh = Warehouse(spark, f"{scratch}/warehouse", namespace="loader", durable=True)
+    source = SourceTables(spark, small_dir)
+    wh.replace("raw", "orders", source["order_history"].select(*RAW_TABLES["order_history"].fieldNames()))
+    run("ingest", small_dir)
+    run("refresh-raw")
+
+    def paths():
+        return {(r.layer, r.name): r.path for r in spark.read.parquet(f"{scratch}/warehouse/versions")
+                .groupBy("layer", "name").agg(F.max_by("path", "version").alias("path")).collect()}
+
+    orders = spark.read.parquet(paths()["staging", "stg_orders"])
+    history = {r[0] for r in source["order_history"].select("order_id").collect()}
+    staged = {r[0] for r in orders.select("order_id").collect()}
+    assert staged & history and staged - history  # both loaded and streamed orders
+    assert spark.read.parquet(paths()["marts", "mart_revenue"]).count() > 0
+    log = f"{scratch}/warehouse/streams/batch_log/shop_orders"
+    batches = spark.read.parquet(log).count()
+    run("ingest", small_dir)
+    assert spark.read.parquet(log).count() == batches  # nothing landed again
