@@ -30,8 +30,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Rows that one task packs: about 100 MB as a pandas frame, without token ids.
 PIECES_PER_TASK = 200_000
-# Distinct words a worker remembers the ids of, about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words a worker remembers the ids of, about 120 MB.
+REMEMBERED_WORDS = 600_000
 # Characters tokenised at a time.
 CHUNK_CHARACTERS = 3_000_000
 
