@@ -22,7 +22,7 @@ from marketlens.llm.word_arrays import word_bounds, word_hashes
 TRAINING_DOCUMENTS = 8000
 GOOD_FROM = 0.3
 # Characters measured at a time.
-CHUNK_CHARACTERS = 2_000_000
+CHUNK_CHARACTERS = 500_000
 # Measures of one line; each line also has those of its two neighbours.
 MEASURES = 9
 # Shares of characters or words count this much, as they are small next to other measures.
@@ -200,8 +200,8 @@ def _measured(text: pa.Array) -> pa.Array:
          pa.array([len(x[0]) for x in found], pa.int32())], ["features", "lines"])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, from 0 (bad) to 1 (good), by the text alone; NULL texts are empty ones."""
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """Add a column ``name``, from 0 (bad) to 1 (good), by the text alone; NULL texts are empty ones."""
     @F.arrow_udf("double")
     def scored(text: pa.Array) -> pa.Array:
         out, group, held = [np.empty(0)], [], 0
@@ -215,14 +215,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             out.append(scores(model, group))
         return pa.array(np.concatenate(out), pa.float64())
 
-    return docs.withColumn("score", scored("text"))
+    return docs.withColumn(name, scored("text"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier takes for bad; no other column changes."""
-    scored = score_quality(docs.withColumn("row", F.struct(*docs.columns)),
-                           fit_quality_model(docs, labels))
-    return scored.filter(F.col("score") >= GOOD_FROM).select("row.*")
+    name = max(docs.columns, key=len) + "_score"  # longer than any other, so it's new
+    scored = score_quality(docs, fit_quality_model(docs, labels), name)
+    return scored.filter(F.col(name) >= GOOD_FROM).drop(name)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
