@@ -31,7 +31,7 @@ WINDOW_WORDS = 13
 # Suffixes in one group, about 60 bytes each while it is worked on.
 SUFFIXES_PER_GROUP = 2_000_000
 # Bytes of text that a task works on at a time.
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 1_800_000
 # Prefix lengths, in words, that groups are told apart by.
 PREFIX_WORDS = (1, 2, 4, 8)
 NO_ID = 2**63 - 1
