@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read_table
 from marketlens.llm.word_arrays import word_bounds, word_hashes
+from marketlens.llm.worker_memory import lean
 
 # The model is fitted on at most this many labelled documents, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 8000
@@ -205,14 +206,15 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
     @F.arrow_udf("double")
     def scored(text: pa.Array) -> pa.Array:
         out, group, held = [np.empty(0)], [], 0
-        for one in text.to_pylist():
-            group.append(one or "")
-            held += len(group[-1])
-            if held > CHUNK_CHARACTERS:
+        with lean():
+            for one in text:
+                group.append(one.as_py() or "")
+                held += len(group[-1])
+                if held > CHUNK_CHARACTERS:
+                    out.append(scores(model, group))
+                    group, held = [], 0
+            if group:
                 out.append(scores(model, group))
-                group, held = [], 0
-        if group:
-            out.append(scores(model, group))
         return pa.array(np.concatenate(out), pa.float64())
 
     return docs.withColumn(name, scored("text"))

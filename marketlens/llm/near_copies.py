@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read_table, stored
+from marketlens.llm.worker_memory import lean
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -183,7 +184,8 @@ def group_near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
     """
     @F.arrow_udf("long")
     def hashed(text: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(x, shingle_words) for x in text.to_pylist()], pa.int64())
+        with lean():
+            return pa.array([fingerprint(x.as_py(), shingle_words) for x in text], pa.int64())
 
     prints = stored(docs.select("doc_id", hashed(F.col("text")).alias("fingerprint")))
     nodes = stored(prints.groupBy("fingerprint").agg(

@@ -14,7 +14,6 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm.tables import read_table, stored
 from marketlens.llm.word_arrays import joined_words, word_hashes
+from marketlens.llm.worker_memory import remembered
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -86,7 +86,7 @@ class WordIds(dict):
         return ids
 
 
-_word_ids = lru_cache(maxsize=2)(WordIds)
+_word_ids = remembered(2)(WordIds)
 
 
 def encode_texts(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tables import WHITESPACE, read_table, rows_of, words
 from marketlens.llm.word_arrays import MULTIPLIER, joined_words, mixed, word_bounds, word_hashes
+from marketlens.llm.worker_memory import lean
 
 WINDOW_WORDS = 13
 # Suffixes in one group, about 60 bytes each while it is worked on.
@@ -52,19 +53,20 @@ def prefix_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
-def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Ids and texts of about ``CHUNK_BYTES`` at a time."""
     ids, texts, held = [], [], 0
-    for frame in frames:
-        for doc, text in zip(frame.doc.tolist(), frame.text.tolist(), strict=True):
-            ids.append(doc)
-            texts.append(text)
-            held += len(text)
-            if held > CHUNK_BYTES:
-                yield np.array(ids, np.int64), texts
-                ids, texts, held = [], [], 0
-    if ids:
-        yield np.array(ids, np.int64), texts
+    with lean():
+        for batch in batches:
+            for doc, text in zip(batch["doc"], batch["text"], strict=True):
+                ids.append(doc.as_py())
+                texts.append(text.as_py())
+                held += len(texts[-1])
+                if held > CHUNK_BYTES:
+                    yield np.array(ids, np.int64), texts
+                    ids, texts, held = [], [], 0
+        if ids:
+            yield np.array(ids, np.int64), texts
 
 
 def prefix_groups(texts: DataFrame, window: int, per_group: int) -> list[np.ndarray]:
@@ -75,18 +77,19 @@ def prefix_groups(texts: DataFrame, window: int, per_group: int) -> list[np.ndar
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = max(8, ceil(characters / per_group).bit_length() + 3)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(PREFIX_WORDS), 1 << bits), np.int64)
-        for _, part in _chunks(frames):
+        for _, part in _chunks(batches):
             hashes, _ = hashed_words(part)
             for row, length in zip(counts, PREFIX_WORDS, strict=True):
                 cells = prefix_hashes(hashes, length) >> np.uint64(64 - bits)
                 row += np.bincount(cells.astype(np.int64), minlength=1 << bits)
         depth, cell = np.nonzero(counts)
-        yield pd.DataFrame({"depth": depth, "cell": cell, "n": counts[depth, cell]})
+        yield pa.RecordBatch.from_pydict({
+            "depth": depth.astype(np.int32), "cell": cell.astype(np.int32), "n": counts[depth, cell]})
 
     counts = np.zeros((len(PREFIX_WORDS), 1 << bits), np.int64)
-    for row in (texts.mapInPandas(count, "depth int, cell int, n long")
+    for row in (texts.mapInArrow(count, "depth int, cell int, n long")
                 .groupBy("depth", "cell").agg(F.sum("n").alias("n")).toLocalIterator()):
         counts[row.depth, row.cell] = row.n
     groups, first = [], 0
@@ -121,8 +124,8 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
     groups = prefix_groups(docs, window, per_group)
     bits = np.uint64(64 - (len(groups[0]) - 1).bit_length())
 
-    def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, texts in _chunks(frames):
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _chunks(batches):
             hashes, counts = hashed_words(texts)
             starts = np.cumsum(counts) - counts
             place = np.arange(len(hashes)) - np.repeat(starts, counts)
@@ -139,8 +142,8 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             if here.any():
                 # Settled already; the rows only pass through a group.
                 first, windows = runs(place[whole[here]], doc[here])
-                yield pd.DataFrame({
-                    "group": [int(key[0] % np.uint64(1 + groups[-1][-1]))], "settled": True,
+                yield pa.RecordBatch.from_pydict({
+                    "group": [int(key[0] % np.uint64(1 + groups[-1][-1]))], "settled": [True],
                     "keys": [_packed(windows)], "docs": [_packed(doc[here][first])],
                     "places": [_packed(place[whole[here]][first])]})
             # The smallest document's windows may still repeat one of another task.
@@ -153,8 +156,8 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             bounds = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0, True])
             for a in range(0, len(bounds) - 1, 500):
                 parts = [order[x:y] for x, y in zip(bounds[a:a + 500], bounds[a + 1:a + 501])]
-                yield pd.DataFrame({
-                    "group": [group[p[0]] for p in parts], "settled": False,
+                yield pa.RecordBatch.from_pydict({
+                    "group": [int(group[p[0]]) for p in parts], "settled": [False] * len(parts),
                     "keys": [key[p].tobytes() for p in parts],
                     "docs": [_packed(doc[p]) for p in parts],
                     "places": [_packed(place[whole[p]]) for p in parts]})
@@ -181,7 +184,7 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             found.append(pd.DataFrame({"doc": doc[later], "first": place[later], "windows": 1}))
         return pd.concat(found)
 
-    return (docs.mapInPandas(suffixes, "group long, settled boolean, keys binary, docs binary, "
+    return (docs.mapInArrow(suffixes, "group long, settled boolean, keys binary, docs binary, "
                                        "places binary")
             .groupBy("group").applyInPandas(tree, "doc long, first int, windows int"))
 
@@ -223,9 +226,10 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
 
     @F.arrow_udf("struct<text: string, n: long>")
     def removed(text: pa.Array, first: pa.Array, windows: pa.Array) -> pa.Array:
-        out = [(None, 0) if x is None else without_words(
-            x, a.astype(np.int64), b.astype(np.int64), window)
-            for x, a, b in zip(text.to_pylist(), rows_of(first), rows_of(windows), strict=True)]
+        with lean():
+            out = [without_words(x.as_py(), a.astype(np.int64), b.astype(np.int64), window)
+                   if x.is_valid else (None, 0)
+                   for x, a, b in zip(text, rows_of(first), rows_of(windows), strict=True)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.string()),
                                            pa.array([x[1] for x in out], pa.int64())], ["text", "n"])
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
+from marketlens.llm.worker_memory import remembered
+
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2^64
 
 
-@lru_cache(maxsize=1)
+@remembered(1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse, and a random number for each byte."""
     def series(base: int) -> np.ndarray:
