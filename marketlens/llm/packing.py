@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from marketlens.llm.tables import read_table, stored
 from marketlens.llm.word_arrays import joined_words, word_hashes
-from marketlens.llm.worker_memory import remembered
+from marketlens.llm.worker_memory import remembered, return_freed
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -33,7 +34,7 @@ PIECES_PER_TASK = 200_000
 # Distinct words a worker remembers the ids of, about 120 MB.
 REMEMBERED_WORDS = 600_000
 # Characters tokenised at a time.
-CHUNK_CHARACTERS = 3_000_000
+CHUNK_CHARACTERS = 1_000_000
 
 PIECE_FIELDS = [
     T.StructField("doc_id", T.LongType()),
@@ -117,8 +118,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = SEQUEN
     ``with_ids`` adds the token ids of each piece.
     """
     fields = PIECE_FIELDS + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    schema = pa.schema([(field.name, kind) for field, kind in zip(fields, kinds)])
 
-    def pieces(docs: list, texts: list[str]) -> pd.DataFrame:
+    def pieces(docs: list, texts: list[str]) -> pa.RecordBatch:
         rows = []
         for doc_id, ids in zip(docs, encode_texts(texts, tokenizer_file), strict=True):
             ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
@@ -126,25 +129,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = SEQUEN
                 piece = ids[at:at + capacity]
                 row = (doc_id, k, at, len(piece), zlib.crc32(piece))
                 rows.append((*row, piece.view("<i4")) if with_ids else row)
-        out = pd.DataFrame(rows, columns=[f.name for f in fields])
-        return out.astype({"doc_id": "Int64"})
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types, strict=True)],
+            schema=schema)
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             docs, texts, held = [], [], 0
-            for doc_id, text in zip(frame.doc_id, frame.text, strict=True):
-                docs.append(doc_id)
-                texts.append(text)
-                held += len(text)
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                docs.append(doc_id.as_py())
+                texts.append(text.as_py())
+                held += len(texts[-1])
                 if held > CHUNK_CHARACTERS:
                     yield pieces(docs, texts)
                     docs, texts, held = [], [], 0
             if docs:
                 yield pieces(docs, texts)
+        return_freed()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, T.StructType(fields))
+    return texts.mapInArrow(cut, T.StructType(fields))
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:

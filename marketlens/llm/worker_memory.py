@@ -22,19 +22,21 @@ def remembered(maxsize: int) -> Callable:
     return decorate
 
 
-def give_back() -> None:
-    """Forget what is remembered, and return freed memory to the system.
-
-    Arrow and the C library otherwise keep most of it for the worker's next task.
-    """
-    for cached in _caches:
-        cached.cache_clear()
+def return_freed() -> None:
+    """Return freed memory to the system; Arrow and the C library would keep most of it."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim is not None:
         trim(0)
 
 
+def give_back() -> None:
+    """Forget what is remembered, and return all freed memory."""
+    for cached in _caches:
+        cached.cache_clear()
+    return_freed()
+
+
 @contextmanager
 def lean() -> Iterator[None]:
     """Start without the memory of earlier tasks, and leave none to later ones."""
