@@ -155,6 +155,15 @@ def test_status_counts_and_state_ignore_an_earlier_message_arriving_late(spark):
     assert state == {"o1": "delivered", "o2": "created"}
 
 
+def test_database_sink_does_not_take_a_failed_connection_for_a_missing_table(spark, tmp_path):
+    import pytest
+
+    from marketlens.streaming.database import JdbcAppendSink
+
+    with pytest.raises(Exception, match="(?i)database .* not found"):
+        JdbcAppendSink(f"jdbc:derby:{tmp_path}/none", "payments_stream").already_written(spark, 0)
+
+
 def test_database_sink_skips_a_batch_already_written_before_a_restart(spark):
     from marketlens.streaming.database import read_database_table, start_database_landing
 
