@@ -27,6 +27,7 @@ from marketlens.streaming.landing import (
     ALL_TOPICS,
     LandingStore,
     StreamedRawLayer,
+    StreamedTables,
     batch_log,
     ingest,
     run_landings,
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     wh = Warehouse.stored(spark, spark.conf.get(ROOT_SETTING, default))
     store = LandingStore(f"{wh.root}/streams")
     if args.command == "refresh":
-        refresh(wh, SourceTables(spark, args.source_dir)).show(31, truncate=False)
+        refresh(wh, StreamedTables(SourceTables(spark, args.source_dir), store)).show(31, truncate=False)
     elif args.command == "load-history":
         bootstrap_layers(wh)
         load_history_files(wh, args.csv_dir).show(truncate=False)

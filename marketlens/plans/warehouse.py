@@ -16,6 +16,7 @@ from marketlens.operators.quality import DECLARED_RULES, rule_failures
 from marketlens.plans.marts import build_marts, store_marts
 from marketlens.plans.staging import StagingModels, store_orders, store_staging
 from marketlens.sources.tables import SourceTables, Warehouse
+from marketlens.streaming.landing import LandingStore, StreamedTables
 
 class StoredStaging:
     """Staging models read back from the warehouse's staging layer."""
@@ -104,8 +105,12 @@ def build_mart_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scheduled refresh: rebuild eleven models, report failures of the 31 rules."""
-    return refresh(Warehouse.for_session(spark), SourceTables(spark, source_dir))
+    """Scheduled refresh: rebuild eleven models, report failures of the 31 rules.
+
+    With a durable warehouse the landing tables include what its own store has landed.
+    """
+    wh, src = Warehouse.for_session(spark), SourceTables(spark, source_dir)
+    return refresh(wh, StreamedTables(src, LandingStore(f"{wh.root}/streams")) if wh.durable else src)
 
 
 def partitioned_order_store(spark: SparkSession, source_dir: str) -> DataFrame:

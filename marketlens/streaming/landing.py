@@ -165,22 +165,30 @@ def landed_table(spark: SparkSession, store: LandingStore, topic: str) -> DataFr
                                  ["msg_partition", "msg_offset"])
 
 
-class StreamedRawLayer(RawLayer):
-    """The raw layer whose landing tables also hold what an ingestion store has landed."""
+class StreamedTables:
+    """Tables by source name, whose landing tables also hold what an ingestion store has landed."""
 
-    def __init__(self, wh: Warehouse, store: LandingStore):
-        super().__init__(wh)
+    def __init__(self, tables, store: LandingStore):
+        self.tables = tables
         self.store = store
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored = super().__getitem__(name)
+        stored = self.tables[name]
         for topic, (_, table) in TOPICS.items():
             if table == name:
-                landed = landed_table(self.wh.spark, self.store, topic).select(stored.columns)
-                return stored.unionByName(landed).dropDuplicates(["msg_partition", "msg_offset"])
+                message = ["msg_partition", "msg_offset"]
+                landed = landed_table(stored.sparkSession, self.store, topic).select(stored.columns)
+                return stored.unionByName(landed.join(stored.select(message), message, "left_anti"))
         return stored
 
 
+class StreamedRawLayer(StreamedTables):
+    """The raw layer whose landing tables also hold what an ingestion store has landed."""
+
+    def __init__(self, wh: Warehouse, store: LandingStore):
+        super().__init__(RawLayer(wh), store)
+
+
 def rejects_table(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
     """Quarantined messages of the topics from every completed micro-batch."""
     parts = [completed_batches(spark, store.rejects(t), MESSAGES, batch_log(spark, store, [t]))

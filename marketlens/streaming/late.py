@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from marketlens.functions import parse_event_time, utc_date
 from marketlens.operators.staging import stage_orders, stage_payments
 from marketlens.plans.marts import build_mart_revenue, store_mart
+from marketlens.plans.staging import StagingModels
 from marketlens.sources.schemas import ORDERS_TOPIC, PAYMENTS_TOPIC
 from marketlens.sources.tables import SourceTables, Warehouse
 from marketlens.streaming.decode import land_batch
-from marketlens.streaming.landing import ingest, landed_table
+from marketlens.streaming.landing import LandingStore, StreamedTables, ingest
 
 
 def revenue_after_arrivals(order_history: DataFrame, order_landing: DataFrame,
@@ -34,14 +35,15 @@ def revenue_after_arrivals(order_history: DataFrame, order_landing: DataFrame,
 
 
 def late_event_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land newly arrived order and payment messages, then rebuild monthly revenue."""
-    src = SourceTables(spark, source_dir)
-    store = ingest(spark, source_dir, [ORDERS_TOPIC, PAYMENTS_TOPIC], "late-refresh")
-    mart = revenue_after_arrivals(
-        src["order_history"], src["order_landing"], src["payment_history"],
-        src["payment_landing"], landed_table(spark, store, ORDERS_TOPIC),
-        landed_table(spark, store, PAYMENTS_TOPIC))
-    return store_mart(Warehouse.for_session(spark), "mart_revenue", mart)
+    """Land newly arrived order and payment messages, then rebuild monthly revenue.
+
+    With a durable warehouse the messages land in its own store, where later refreshes find them.
+    """
+    wh = Warehouse.for_session(spark)
+    store = ingest(spark, source_dir, [ORDERS_TOPIC, PAYMENTS_TOPIC], "late-refresh",
+                   store=LandingStore(f"{wh.root}/streams") if wh.durable else None)
+    models = StagingModels(StreamedTables(SourceTables(spark, source_dir), store))
+    return store_mart(wh, "mart_revenue", build_mart_revenue(models.orders, models.payments))
 
 
 def build_late_arrival_report(order_landing: DataFrame, messages: DataFrame) -> DataFrame:

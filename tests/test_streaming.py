@@ -235,3 +235,22 @@ def test_a_message_repeated_in_a_later_batch_lands_once(spark):
         found.append((sorted(r.order_id for r in landed_table(spark, store, "shop.orders").collect()),
                       rejects_table(spark, store, ["shop.orders"]).count()))
     assert found == [(["o1", "o2"], 1)] * 2
+
+
+def test_later_refreshes_keep_late_orders_in_monthly_revenue(spark, small_dir, scratch):
+    from marketlens.plans.warehouse import refresh_warehouse
+    from marketlens.sources.tables import ROOT_SETTING, Warehouse, read_source
+    from marketlens.streaming.landing import LandingStore, StreamedRawLayer
+    from marketlens.streaming.late import late_event_refresh
+
+    spark.conf.set(ROOT_SETTING, f"{scratch}/warehouse")
+    try:
+        late = {tuple(r) for r in late_event_refresh(spark, small_dir).collect()}
+        refresh_warehouse(spark, small_dir)
+        wh = Warehouse.for_session(spark)
+        assert {tuple(r) for r in wh.table("marts", "mart_revenue").collect()} == late
+        wh.replace("raw", "orders_stream", read_source(spark, small_dir, "order_landing"))
+        landed = StreamedRawLayer(wh, LandingStore(f"{wh.root}/streams"))["order_landing"]
+        assert landed.count() > wh.table("raw", "orders_stream").count()
+    finally:
+        spark.conf.unset(ROOT_SETTING)
