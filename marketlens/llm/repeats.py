@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WHITESPACE, read_table, rows_of, words
+from marketlens.llm.tables import WHITESPACE, read_table, rows_of, stored, words
 from marketlens.llm.word_arrays import MULTIPLIER, joined_words, mixed, word_bounds, word_hashes
 from marketlens.llm.worker_memory import lean
 
@@ -54,19 +54,19 @@ def prefix_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Ids and texts of about ``CHUNK_BYTES`` at a time."""
+    """Ids (``doc`` and ``twin``, in two rows) and texts of about ``CHUNK_BYTES`` at a time."""
     ids, texts, held = [], [], 0
     with lean():
         for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"], strict=True):
-                ids.append(doc.as_py())
+            for doc, twin, text in zip(batch["doc"], batch["twin"], batch["text"], strict=True):
+                ids.append((doc.as_py(), twin.as_py()))
                 texts.append(text.as_py())
                 held += len(texts[-1])
                 if held > CHUNK_BYTES:
-                    yield np.array(ids, np.int64), texts
+                    yield np.array(ids, np.int64).T, texts
                     ids, texts, held = [], [], 0
         if ids:
-            yield np.array(ids, np.int64), texts
+            yield np.array(ids, np.int64).T, texts
 
 
 def prefix_groups(texts: DataFrame, window: int, per_group: int) -> list[np.ndarray]:
@@ -118,14 +118,15 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
                    per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
     """Runs of windows that also start in a document with a smaller id.
 
-    ``docs`` has ``doc`` (long) and ``text``, neither NULL. Returns ``doc``, ``first`` (a word's
-    position) and ``windows``, the number of repeated windows that start from there on.
+    ``docs`` has ``doc``, ``twin`` (both long) and ``text``, none NULL; ``twin`` tells texts with
+    the same ``doc`` apart. Returns both, ``first`` (a word's position) and ``windows``, the number
+    of repeated windows that start from there on.
     """
     groups = prefix_groups(docs, window, per_group)
     bits = np.uint64(64 - (len(groups[0]) - 1).bit_length())
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _chunks(batches):
+        for (ids, twins), texts in _chunks(batches):
             hashes, counts = hashed_words(texts)
             starts = np.cumsum(counts) - counts
             place = np.arange(len(hashes)) - np.repeat(starts, counts)
@@ -133,7 +134,7 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             if not len(whole):
                 continue
             key = prefix_hashes(hashes, window)[whole]
-            doc = np.repeat(ids, counts)[whole]
+            doc, twin = np.repeat(ids, counts)[whole], np.repeat(twins, counts)[whole]
             order = np.lexsort((doc, key))
             new = np.r_[True, key[order][1:] != key[order][:-1]]
             smallest = np.empty_like(doc)
@@ -141,13 +142,14 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             here = doc > smallest
             if here.any():
                 # Settled already; the rows only pass through a group.
-                first, windows = runs(place[whole[here]], doc[here])
+                first, windows = runs(place[whole[here]], doc[here], twin[here])
                 yield pa.RecordBatch.from_pydict({
                     "group": [int(key[0] % np.uint64(1 + groups[-1][-1]))], "settled": [True],
                     "keys": [_packed(windows)], "docs": [_packed(doc[here][first])],
+                    "twins": [_packed(twin[here][first])],
                     "places": [_packed(place[whole[here]][first])]})
             # The smallest document's windows may still repeat one of another task.
-            whole, key, doc = whole[~here], key[~here], doc[~here]
+            whole, key, doc, twin = whole[~here], key[~here], doc[~here], twin[~here]
             group = np.full(len(whole), -1)
             for length, table in zip(PREFIX_WORDS, groups, strict=True):
                 cells = (prefix_hashes(hashes, length)[whole] >> bits).astype(np.int64)
@@ -160,16 +162,18 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
                     "group": [int(group[p[0]]) for p in parts], "settled": [False] * len(parts),
                     "keys": [key[p].tobytes() for p in parts],
                     "docs": [_packed(doc[p]) for p in parts],
+                    "twins": [_packed(twin[p]) for p in parts],
                     "places": [_packed(place[whole[p]]) for p in parts]})
 
-    def runs(place: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where runs of neighbouring windows of one document begin, and their lengths."""
-        new = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(place) != 1)])
+    def runs(place: np.ndarray, doc: np.ndarray, twin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of neighbouring windows of one text begin, and their lengths."""
+        new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])
+                                   | (np.diff(place) != 1)])
         return new, np.diff(np.r_[new, len(doc)])
 
     def tree(rows: pd.DataFrame) -> pd.DataFrame:
         """The repeats of one group: nodes at full depth with leaves of several documents."""
-        found = [pd.DataFrame({"doc": _unpacked(row.docs), "first": _unpacked(row.places),
+        found = [pd.DataFrame({"doc": _unpacked(row.docs), "twin": _unpacked(row.twins), "first": _unpacked(row.places),
                                "windows": _unpacked(row.keys)})
                  for row in rows[rows.settled].itertuples()]
         rows = rows[~rows.settled]
@@ -181,12 +185,14 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             new = np.r_[True, key[order][1:] != key[order][:-1]]
             smallest = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
             later = order[doc[order] > smallest]
-            found.append(pd.DataFrame({"doc": doc[later], "first": place[later], "windows": 1}))
+            twin = np.concatenate([_unpacked(x) for x in rows.twins])[later]
+            found.append(pd.DataFrame({"doc": doc[later], "twin": twin, "first": place[later],
+                                       "windows": 1}))
         return pd.concat(found)
 
     return (docs.mapInArrow(suffixes, "group long, settled boolean, keys binary, docs binary, "
-                                       "places binary")
-            .groupBy("group").applyInPandas(tree, "doc long, first int, windows int"))
+                                       "twins binary, places binary")
+            .groupBy("group").applyInPandas(tree, "doc long, twin long, first int, windows int"))
 
 
 def without_words(text: str, first: np.ndarray, windows: np.ndarray, window: int) -> tuple[str, int]:
@@ -216,13 +222,20 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
     A word goes if a window of ``window`` words covers it that also starts in a document with
     a smaller ``doc_id``; windows are judged on the texts as given. Adds ``n_removed``. Texts
     without repeats stay as they are, NULL included. A row without ``doc_id`` comes after
-    all others. ``doc_id`` should name one text: rows that share it also share their removals.
+    all others. Texts that share a ``doc_id``, or have none, are neither earlier nor later than
+    one another, and each loses only its own repeats.
     """
-    keyed = docs.withColumn("doc", F.coalesce("doc_id", F.lit(NO_ID)))
-    found = repeated_words(keyed.filter("text is not null").select("doc", "text"),
+    # Stored, so that the usual few or none are broadcast and the texts stay where they are.
+    shared = stored(docs.filter("doc_id is not null").groupBy("doc_id").count()
+                    .filter("count > 1").select("doc_id", F.lit(True).alias("shared")))
+    keyed = docs.join(shared, "doc_id", "left").select(
+        *docs.columns, F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
+        F.when(F.col("doc_id").isNull() | F.col("shared"), F.xxhash64("text"))
+        .otherwise(F.lit(0).cast("long")).alias("twin"))
+    found = repeated_words(keyed.filter("text is not null").select("doc", "twin", "text"),
                            window=window, per_group=per_group)
-    found = found.groupBy("doc").agg(F.collect_list("first").alias("repeat_first"),
-                                     F.collect_list("windows").alias("repeat_windows"))
+    found = found.groupBy("doc", "twin").agg(F.collect_list("first").alias("repeat_first"),
+                                             F.collect_list("windows").alias("repeat_windows"))
 
     @F.arrow_udf("struct<text: string, n: long>")
     def removed(text: pa.Array, first: pa.Array, windows: pa.Array) -> pa.Array:
@@ -234,10 +247,10 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
                                            pa.array([x[1] for x in out], pa.int64())], ["text", "n"])
 
     affected = F.when(F.col("repeat_first").isNotNull(), F.col("text"))
-    return (keyed.join(found, "doc", "left")
+    return (keyed.join(found, ["doc", "twin"], "left")
             .withColumn("rest", removed(affected, F.col("repeat_first"), F.col("repeat_windows")))
             .withColumns({"text": F.coalesce("rest.text", "text"), "n_removed": F.col("rest.n")})
-            .drop("doc", "repeat_first", "repeat_windows", "rest"))
+            .drop("doc", "twin", "repeat_first", "repeat_windows", "rest"))
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
