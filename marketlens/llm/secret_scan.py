@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import read_table
 from marketlens.sources.tables import work_dir
 
+# A private key from its BEGIN line through the END line that belongs to it. Where that is missing,
+# the key ends with its base64 lines, of which only the last may be short. Line breaks may be
+# written as \n. Possessive groups keep the matcher from recursing on long texts.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END \1PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])++(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+"
+    r"(?:(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{16,}+)++"
+    r"(?:(?:\r?\n|(?:\\r)?\\n)[ \t]*+[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\\\"']|\z)))?+)?+)")
 # Kind, version and pattern, in the order in which findings at one place are listed. Raising a
 # version makes a scan apply the rule to known contents again. A run of fewer characters than
 # needed can't contain a longer one, so lengths are part of the patterns but for ``assign``.
@@ -23,7 +32,7 @@ RULES = [
     ("assign", 1, r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"),
     ("access", 1, r"AKIA[A-Z0-9]{16,}"),
     ("hex", 1, r"[0-9a-f]{24,}"),
-    ("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    ("private_key", 2, PRIVATE_KEY),
     ("github", 1, r"gh[opsur]_[A-Za-z0-9]{36,}"),
 ]
 # Characters that the value of an assignment needs.
