@@ -174,36 +174,56 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = now
 
 
+def _fingerprints(docs: DataFrame, shingle_words: int, *columns: str) -> DataFrame:
+    """``fingerprint`` of each text, beside ``columns``."""
+    @F.arrow_udf("long")
+    def hashed(text: pa.Array) -> pa.Array:
+        with lean():
+            return pa.array([fingerprint(x.as_py(), shingle_words) for x in text], pa.int64())
+
+    return stored(docs.select(*columns, hashed(F.col("text")).alias("fingerprint")))
+
+
+def _groups(prints: DataFrame, radius: int) -> DataFrame:
+    """The group of each distinct ``fingerprint``: its ``root`` and its smallest ``doc_id``.
+
+    A fingerprint is its own node, so rows that share an id, or have none, link nothing.
+    """
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    roots = connected(close_fingerprints(
+        nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
+    linked = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return linked.drop("doc_id").join(smallest, "root")
+
+
 def group_near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
                       radius: int = RADIUS) -> DataFrame:
     """Each document's ``fingerprint`` (16 hex digits) and ``component_id``.
 
     The latter is the smallest ``doc_id`` reachable over fingerprints at most ``radius`` bits
-    apart. Texts without words have fingerprint zero and are linked like others. Rows without
-    a ``doc_id`` count as the largest id, and their own groups have a NULL ``component_id``.
+    apart. Texts without words have fingerprint zero and are linked like others. Groups in
+    which no row has a ``doc_id`` have a NULL ``component_id``.
     """
-    @F.arrow_udf("long")
-    def hashed(text: pa.Array) -> pa.Array:
-        with lean():
-            return pa.array([fingerprint(x.as_py(), shingle_words) for x in text], pa.int64())
+    prints = _fingerprints(docs, shingle_words, "doc_id")
+    return prints.join(_groups(prints, radius), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
 
-    prints = stored(docs.select("doc_id", hashed(F.col("text")).alias("fingerprint")))
-    nodes = stored(prints.groupBy("fingerprint").agg(
-        F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("node")))
-    roots = connected(close_fingerprints(nodes, radius))
-    groups = nodes.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("root"))
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("root") != NO_ID, F.col("root")).alias("component_id"))
-
-
-def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    chosen = (group_near_copies(docs, **options)
-              .select(F.coalesce("component_id", F.lit(NO_ID)).alias("chosen")).distinct())
-    return (docs.withColumn("chosen", F.coalesce("doc_id", F.lit(NO_ID)))
-            .join(chosen, "chosen", "left_semi").dropDuplicates(["chosen"]).drop("chosen"))
+def keep_one_of_each_group(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
+                           radius: int = RADIUS) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Rows without a ``doc_id`` come last. Rows are told apart by id and text together.
+    """
+    keyed = docs.withColumns({"row_id": F.coalesce("doc_id", F.lit(NO_ID)),
+                              "row_text": F.sha2(F.coalesce("text", F.lit("")), 256)})
+    prints = _fingerprints(keyed, shingle_words, "doc_id", "row_id", "row_text")
+    chosen = (prints.join(_groups(prints, radius), "fingerprint").groupBy("root")
+              .agg(F.min(F.struct("row_id", "row_text")).alias("first")).select("first.*"))
+    row = ["row_id", "row_text"]
+    return keyed.join(chosen, row, "left_semi").dropDuplicates(row).drop(*row)
 
 
 def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
