@@ -33,7 +33,7 @@ WINDOW_WORDS = 13
 SUFFIXES_PER_GROUP = 2_000_000
 # Bytes of text that a task works on at a time.
 CHUNK_BYTES = 1_800_000
-# Prefix lengths, in words, that groups are told apart by.
+# Prefix lengths, in words, that groups are told apart by, as far as a window reaches.
 PREFIX_WORDS = (1, 2, 4, 8)
 NO_ID = 2**63 - 1
 
@@ -74,27 +74,28 @@ def prefix_groups(texts: DataFrame, window: int, per_group: int) -> list[np.ndar
 
     The counts cover all suffixes. Their number follows from the cells, not from the texts.
     """
+    lengths = [length for length in PREFIX_WORDS if length <= window]
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = max(8, ceil(characters / per_group).bit_length() + 3)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(PREFIX_WORDS), 1 << bits), np.int64)
+        counts = np.zeros((len(lengths), 1 << bits), np.int64)
         for _, part in _chunks(batches):
             hashes, _ = hashed_words(part)
-            for row, length in zip(counts, PREFIX_WORDS, strict=True):
+            for row, length in zip(counts, lengths, strict=True):
                 cells = prefix_hashes(hashes, length) >> np.uint64(64 - bits)
                 row += np.bincount(cells.astype(np.int64), minlength=1 << bits)
         depth, cell = np.nonzero(counts)
         yield pa.RecordBatch.from_pydict({
             "depth": depth.astype(np.int32), "cell": cell.astype(np.int32), "n": counts[depth, cell]})
 
-    counts = np.zeros((len(PREFIX_WORDS), 1 << bits), np.int64)
+    counts = np.zeros((len(lengths), 1 << bits), np.int64)
     for row in (texts.mapInArrow(count, "depth int, cell int, n long")
                 .groupBy("depth", "cell").agg(F.sum("n").alias("n")).toLocalIterator()):
         counts[row.depth, row.cell] = row.n
     groups, first = [], 0
     for depth, row in enumerate(counts):
-        too_many = (row > per_group) & (depth < len(PREFIX_WORDS) - 1)
+        too_many = (row > per_group) & (depth < len(lengths) - 1)
         group = first + np.cumsum(np.where(too_many, 0, row)) // per_group
         groups.append(np.where(too_many, -1, group))
         first = int(group[-1]) + 1
@@ -151,7 +152,7 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
             # The smallest document's windows may still repeat one of another task.
             whole, key, doc, twin = whole[~here], key[~here], doc[~here], twin[~here]
             group = np.full(len(whole), -1)
-            for length, table in zip(PREFIX_WORDS, groups, strict=True):
+            for length, table in zip(PREFIX_WORDS, groups):
                 cells = (prefix_hashes(hashes, length)[whole] >> bits).astype(np.int64)
                 group = np.where(group < 0, table[cells], group)
             order = np.argsort(group, kind="stable")
