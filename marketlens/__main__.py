@@ -21,12 +21,11 @@ from pyspark.sql import SparkSession
 
 from marketlens.plans.warehouse import refresh
 from marketlens.sources.csv import load_history_files
-from marketlens.sources.tables import ROOT_SETTING, SourceTables, Warehouse, bootstrap_layers
+from marketlens.sources.tables import ROOT_SETTING, RawLayer, SourceTables, Warehouse, bootstrap_layers
 from marketlens.sources.topics import kafka_message_stream
 from marketlens.streaming.landing import (
     ALL_TOPICS,
     LandingStore,
-    StreamedRawLayer,
     StreamedTables,
     batch_log,
     ingest,
@@ -51,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"marketlens {args.command}").getOrCreate()
     default = f"{spark.conf.get('spark.sql.warehouse.dir')}/marketlens"
     wh = Warehouse.stored(spark, spark.conf.get(ROOT_SETTING, default))
-    store = LandingStore(f"{wh.root}/streams")
+    store = LandingStore.of(wh)
     if args.command == "refresh":
         refresh(wh, StreamedTables(SourceTables(spark, args.source_dir), store)).show(31, truncate=False)
     elif args.command == "load-history":
@@ -59,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
         load_history_files(wh, args.csv_dir).show(truncate=False)
     elif args.command == "refresh-raw":
         bootstrap_layers(wh)
-        refresh(wh, StreamedRawLayer(wh, store)).show(31, truncate=False)
+        refresh(wh, RawLayer(wh)).show(31, truncate=False)
     elif args.command == "ingest" and args.bootstrap_servers:
         streams = {t: kafka_message_stream(spark, args.bootstrap_servers, [t]) for t in ALL_TOPICS}
         run_landings(spark, streams, store)

@@ -17,8 +17,10 @@ def decode_json(value: Column | str, schema: StructType) -> Column:
     of the wrong type is NULL while the others are kept.
     """
     v = F.col(value) if isinstance(value, str) else value
-    # The parser stops at the end of the first object; as an array, the text must have one element.
-    single = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
+    # The parser stops at the end of the first object, so the text must also be the one element of an
+    # array; a text with a closing bracket of its own passes that test, but not the one with a second element.
+    single = ((F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1)
+              & (F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2))
     decoded = F.from_json(v, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return F.when(single, decoded)
 

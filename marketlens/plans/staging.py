@@ -118,26 +118,16 @@ def stg_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
                       sort_within=("order_id", "created_at"))
 
 
-def compact_landing_table(wh: Warehouse, src: SourceTables, name: str) -> DataFrame:
-    """Load a landing table into the raw layer, then rewrite it as its compacted rows.
-
-    Both steps replace the table atomically through a new version.
-    """
+def compact_landing_table(wh: Warehouse, name: str, landed: DataFrame) -> DataFrame:
+    """Replace a raw stream table, in one step, with the latest row per key of ``landed``."""
     compact = {"order_landing": rules.compact_orders,
                "line_landing": rules.compact_items,
                "payment_landing": rules.compact_payments}[name]
-    raw = RAW_NAMES[name]
-    if not wh.exists("raw", raw):
-        wh.replace("raw", raw, src[name])
-    landed = wh.table("raw", raw).select(*src[name].columns)
-    return wh.replace("raw", raw, compact(landed), sort_within=("order_id",))
+    return wh.replace("raw", RAW_NAMES[name], compact(landed), sort_within=("order_id",))
 
 
 def _compact_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wh = Warehouse.for_session(spark)
-    src = SourceTables(spark, source_dir)
-    wh.replace("raw", RAW_NAMES[name], src[name])
-    return compact_landing_table(wh, src, name)
+    return compact_landing_table(Warehouse.for_session(spark), name, SourceTables(spark, source_dir)[name])
 
 
 def compact_order_landing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     With a durable warehouse the landing tables include what its own store has landed.
     """
     wh, src = Warehouse.for_session(spark), SourceTables(spark, source_dir)
-    return refresh(wh, StreamedTables(src, LandingStore(f"{wh.root}/streams")) if wh.durable else src)
+    return refresh(wh, StreamedTables(src, LandingStore.of(wh)) if wh.durable else src)
 
 
 def partitioned_order_store(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ previous contents in place.
 from __future__ import annotations
 
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,16 @@ from pyspark.sql.utils import AnalysisException
 
 from marketlens.sources.schemas import RAW_TABLES
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files under ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -74,7 +86,9 @@ def new_version() -> str:
 BUCKETS_SETTING = "spark.marketlens.warehouse.buckets"
 # Session setting: folder of a warehouse that outlives the application.
 ROOT_SETTING = "spark.marketlens.warehouse.dir"
-VERSIONS = "layer string, name string, path string, version string"
+# One row for each written part of a table. ``replaces`` lists the parts that it stands for from then on;
+# NULL means all older ones, and an empty list none, which is how streams append.
+VERSIONS = "layer string, name string, path string, version string, replaces array<string>"
 
 
 def session_buckets(spark: SparkSession) -> int | None:
@@ -82,25 +96,56 @@ def session_buckets(spark: SparkSession) -> int | None:
     return int(spark.conf.get(BUCKETS_SETTING, "0")) or None
 
 
+@dataclass(frozen=True)
+class Part:
+    """One written folder of a table, and the bucketed catalog table over it, if there is one."""
+
+    path: str
+    version: str
+    bucketed: str | None = None
+
+
+class _Contents:
+    """What one warehouse folder holds now, shared by all ``Warehouse`` objects of an application on it."""
+
+    def __init__(self) -> None:
+        self.lock = RLock()
+        self.parts: dict[tuple[str, str], list[Part]] = {}
+        self.written: dict[tuple[str, str], list[str]] = {}  # folders made by this application
+
+    def commit(self, layer: str, name: str, part: Part, replaces: list[str] | None) -> None:
+        old = [] if replaces is None else [p for p in self.parts.get((layer, name), []) if p.path not in replaces]
+        self.parts[layer, name] = [*old, part]
+        self.written.setdefault((layer, name), []).append(part.path)
+
+
+_contents: dict[tuple[str, str], _Contents] = {}
+
+
 class Warehouse:
     """Layered tables under one root folder, addressed as ``layer.name``.
 
-    ``namespace`` prefixes the catalog databases so several warehouses can
-    share one session. With ``buckets`` set, tables stored with a
+    A table is a list of parts, each a folder that never changes once it is written. Replacing a
+    table, appending to it and merging its parts each write a new part and then change the list.
+
+    Tables are also shown in the session catalog, in databases whose names begin with ``namespace``.
+    Two warehouses with one namespace keep their own tables, but the catalog shows the one stored
+    or opened last; with None, none are shown. With ``buckets`` set, tables stored with a
     ``bucket_by`` key are hash-bucketed on it, so joins and aggregations on
     that key between such tables read co-located buckets and need no shuffle.
 
-    A ``durable`` warehouse also records each table's current version in its root
-    folder, and a later application finds the tables there.
+    A ``durable`` warehouse also records its parts in its root folder, and a later application finds
+    the tables there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "",
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = "",
                  buckets: int | None = None, durable: bool = False):
         self.spark = spark
         self.durable = durable
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.buckets = buckets
+        self.contents = _contents.setdefault((spark.sparkContext.applicationId, self.root), _Contents())
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Warehouse:
@@ -111,18 +156,23 @@ class Warehouse:
         return cls(spark, f"{work_dir(spark)}/warehouse", buckets=session_buckets(spark))
 
     @classmethod
-    def stored(cls, spark: SparkSession, root: str) -> Warehouse:
+    def stored(cls, spark: SparkSession, root: str, namespace: str | None = "") -> Warehouse:
         """A durable warehouse, with the tables that earlier applications left in ``root``."""
-        wh = cls(spark, root, buckets=session_buckets(spark), durable=True)
-        try:
-            log = spark.read.schema(VERSIONS).parquet(f"{wh.root}/versions")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return wh
-        for row in log.groupBy("layer", "name").agg(F.max_by("path", "version").alias("path")).collect():
-            if not wh.exists(row.layer, row.name):
-                wh._show(row.layer, row.name, f"parquet.`{row.path}`")
+        wh = cls(spark, root, namespace, buckets=session_buckets(spark), durable=True)
+        with wh.contents.lock:
+            log = read_if_present(spark, f"{wh.root}/versions", VERSIONS)
+            whole = log.filter("replaces IS NULL").groupBy("layer", "name").agg(F.max("version").alias("since"))
+            gone = log.select(F.explode("replaces").alias("path"))
+            # As many rows as there are parts in use, however many were replaced.
+            live = (log.join(whole, ["layer", "name"], "left").filter("since IS NULL OR version >= since")
+                    .join(gone, "path", "left_anti").orderBy("version").collect())
+            bucketed = {p.path: p for parts in wh.contents.parts.values() for p in parts}
+            wh.contents.parts = {}
+            for row in live:
+                wh.contents.parts.setdefault((row.layer, row.name), []).append(
+                    bucketed.get(row.path, Part(row.path, row.version)))
+            for layer, name in wh.contents.parts:
+                wh._show(layer, name)
         return wh
 
     def database(self, layer: str) -> str:
@@ -132,10 +182,25 @@ class Warehouse:
         return f"`{self.database(layer)}`.`{name}`"
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
+        return (layer, name) in self.contents.parts
+
+    def names(self, layer: str) -> list[str]:
+        """The tables of a layer."""
+        return sorted(name for at, name in self.contents.parts if at == layer)
+
+    def parts(self, layer: str, name: str) -> list[Part]:
+        """The parts that make up a table now."""
+        return list(self.contents.parts[layer, name])
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, name))
+        """A table as it is now; what is stored later doesn't change the result."""
+        return self.read(self.parts(layer, name))
+
+    def read(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts of one table."""
+        if len(parts) == 1 and parts[0].bucketed:
+            return self.spark.table(parts[0].bucketed)
+        return self.spark.read.parquet(*[p.path for p in parts])
 
     def replace(
         self,
@@ -155,24 +220,37 @@ class Warehouse:
         ``bucket_by`` and a bucket count on the warehouse, rows are hash-bucketed
         on that key instead (one file per bucket and partition value).
         """
-        source = self._write_version(layer, name, df, partition_by=partition_by,
-                                     sort_within=sort_within, bucket_by=bucket_by)
-        self._publish(layer, {name: source})
+        part = self._write_version(layer, name, df, partition_by=partition_by,
+                                   sort_within=sort_within, bucket_by=bucket_by)
+        self._publish(layer, {name: (part, None)})
         return self.table(layer, name)
 
+    def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Add rows to a table, which need not exist yet."""
+        self._publish(layer, {name: (self._write_version(layer, name, df), [])})
+
+    def rewrite(self, layer: str, name: str, parts: Sequence[Part], df: DataFrame) -> None:
+        """Let ``df`` stand for some parts of a table; rows appended meanwhile stay as well."""
+        written = self._write_version(layer, name, df)
+        # As old as what it stands for, so that a table replaced meanwhile stays replaced.
+        part = Part(written.path, max(p.version for p in parts))
+        with self.contents.lock:
+            if {p.path for p in parts} <= {p.path for p in self.parts(layer, name)}:
+                self._publish(layer, {name: (part, [p.path for p in parts])})
+
     def _ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                        f"LOCATION '{self.root}/{layer}'")
 
     def _write_version(self, layer: str, name: str, df: DataFrame, *,
                        partition_by: str | None = None, sort_within: Sequence[str] = (),
-                       bucket_by: str | None = None) -> tuple[str, str]:
-        """Write a complete new version; return what its view should select from, and its folder."""
+                       bucket_by: str | None = None) -> Part:
+        """Write a complete new part, which no reader sees yet."""
         version = new_version()
         path = f"{self.root}/{layer}/{name}/{version}"
         if bucket_by and self.buckets:
-            return self._write_bucketed(layer, name, version, path, df, bucket_by,
-                                        partition_by, sort_within), path
+            return Part(path, version, self._write_bucketed(layer, name, version, path, df, bucket_by,
+                                                            partition_by, sort_within))
         if partition_by:
             keys: list[str | Column] = [partition_by, *sort_within]
             # Rebalancing keeps a partition value in one task where it fits the advisory
@@ -188,22 +266,30 @@ class Warehouse:
         else:
             out = df.sortWithinPartitions(*sort_within) if sort_within else df
             out.write.mode("errorifexists").parquet(path)
-        return f"parquet.`{path}`", path
-
-    def _publish(self, layer: str, written: dict[str, tuple[str, str]]) -> None:
-        """Make written versions the current ones of their tables, on disk in one step."""
-        if self.durable:
-            rows = [(layer, name, path, path.rsplit("/", 1)[1]) for name, (_, path) in written.items()]
-            (self.spark.createDataFrame(rows, VERSIONS).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/versions"))
-        for name, (source, _) in written.items():
-            self._show(layer, name, source)
-
-    def _show(self, layer: str, name: str, source: str) -> None:
-        """Point ``layer.name`` at a written version (one catalog change)."""
+        return Part(path, version)
+
+    def _publish(self, layer: str, written: dict[str, tuple[Part, list[str] | None]]) -> None:
+        """Make written parts belong to their tables, on disk in one step."""
+        with self.contents.lock:
+            if self.durable:
+                rows = [(layer, name, part.path, part.version, replaces)
+                        for name, (part, replaces) in written.items()]
+                (self.spark.createDataFrame(rows, VERSIONS).coalesce(1)
+                 .write.mode("append").parquet(f"{self.root}/versions"))
+            for name, (part, replaces) in written.items():
+                self.contents.commit(layer, name, part, replaces)
+                self._show(layer, name)
+
+    def _show(self, layer: str, name: str) -> None:
+        """Point the catalog's ``layer.name`` at the table's parts (one catalog change)."""
+        if self.namespace is None:
+            return
+        parts = self.parts(layer, name)
+        paths = ",".join(p.path for p in parts)
+        source = parts[0].bucketed if len(parts) == 1 and parts[0].bucketed else (
+            f"parquet.`{paths}`" if len(parts) == 1 else f"parquet.`{{{paths}}}`")
         self._ensure_layer(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-                       f"SELECT * FROM {source}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS SELECT * FROM {source}")
 
     def _write_bucketed(self, layer: str, name: str, version: str, path: str, df: DataFrame,
                         bucket_by: str, partition_by: str | None,
@@ -230,24 +316,41 @@ class Warehouse:
         set on its previous versions rather than a mix. Returns the tables as
         read back, in the given order.
         """
-        self._ensure_layer(layer)
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             futures = {name: pool.submit(self._write_version, layer, name, df, **kwargs)
                        for name, (df, kwargs) in tables.items()}
-            written = {name: future.result() for name, future in futures.items()}
+            written = {name: (future.result(), None) for name, future in futures.items()}
         self._publish(layer, written)
         return {name: self.table(layer, name) for name in tables}
 
     def location(self, layer: str, name: str) -> str:
-        """Folder of the current version of a table."""
-        text = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(layer, name)}").first()[0]
-        if "parquet.`" in text:
-            start = text.index("parquet.`") + len("parquet.`")
-            return text[start:text.index("`", start)]
-        stored = text[text.rindex("FROM") + len("FROM"):].strip()
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {stored}").collect()
-        return next(r.data_type for r in details if r.col_name == "Location")
+        """Folder of the latest part of a table."""
+        return self.parts(layer, name)[-1].path
+
+    def remove_replaced(self, layer: str, name: str) -> None:
+        """Delete the folders of a table that this application wrote and that no longer belong to it.
 
+        Folders left by other applications stay: only their writer knows that nobody needs them.
+        """
+        with self.contents.lock:
+            live = {p.path for p in self.contents.parts[layer, name]}
+            old = [path for path in self.contents.written.get((layer, name), []) if path not in live]
+            self.contents.written[layer, name] = [p for p in self.contents.written.get((layer, name), []) if p in live]
+        for path in old:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def stored_files(self, layer: str, name: str) -> dict[str, list[int]]:
+        """The sizes of all data files that storage holds for a table, by version folder, replaced ones included."""
+        top = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{name}")
+        listing = top.getFileSystem(self.spark._jsc.hadoopConfiguration()).listFiles(top, True)
+        found: dict[str, list[int]] = {}
+        while listing.hasNext():
+            file = listing.next()
+            inside = file.getPath().toString().split(f"/{layer}/{name}/", 1)[1].split("/")
+            if not any(x.startswith(("_", ".")) for x in inside):
+                found.setdefault(inside[0], []).append(file.getLen())
+        return found
 
 
 # Raw-layer table of each source table: the eight history tables and the
@@ -275,10 +378,15 @@ def bootstrap_layers(wh: Warehouse) -> list[str]:
 
 
 class RawLayer:
-    """The warehouse's raw layer addressed by source table names, for building models."""
+    """The warehouse's raw layer addressed by source table names, for building models.
+
+    It shows one state of the layer: rows that land later don't appear.
+    """
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
+        with wh.contents.lock:
+            self.parts = {name: wh.parts("raw", name) for name in wh.names("raw")}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.wh.table("raw", RAW_NAMES[name]).select(*RAW_TABLES[name].fieldNames())
+        return self.wh.read(self.parts[RAW_NAMES[name]]).select(*RAW_TABLES[name].fieldNames())

@@ -4,15 +4,12 @@ Each query decodes its topic's messages with the declared schema and hands
 every micro-batch to ``LandingSink``, which
 
 * skips an empty micro-batch without writing anything,
-* lands each message in the landing table, and quarantines undecodable
-  messages with their raw text,
-* writes a batch's output under its batch id, replacing any earlier attempt
-  of the same batch, so a batch re-run after a crash is not applied twice,
+* appends each message to the warehouse's raw stream table, unless one with
+  its partition and offset is there already, so neither a message that
+  arrives again nor a batch re-run after a crash lands twice,
+* quarantines undecodable messages with their raw text, under the batch id,
 * records the rows landed and rejected by the batch in a batch log.
 
-A message that arrives again, in the same micro-batch or a later one, is
-dropped when landed rows are read, by its (partition, offset).
-
 The checkpoint stores consumed offsets (or files), so a restarted query
 resumes where it stopped.
 """
@@ -26,10 +23,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.sources.schemas import MESSAGES, TOPICS, landing_schema
-from marketlens.sources.tables import RawLayer, Warehouse, new_version, work_dir
+from marketlens.sources.tables import RAW_NAMES, Warehouse, new_version, read_if_present, work_dir
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import ARRIVAL, decoded, landed_rows, rejected_rows
 
@@ -42,17 +39,24 @@ def _folder_name(topic: str) -> str:
 
 @dataclass(frozen=True)
 class LandingStore:
-    """Folders of one ingestion deployment: landing tables, rejects, batch log, checkpoints."""
+    """What one ingestion deployment keeps: rejects, batch log and checkpoints in folders below
+    ``root``, and landed rows in the raw stream tables of ``warehouse`` (by default one in ``root``)."""
 
     root: str
+    warehouse: Warehouse | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> LandingStore:
         """A new store in the session's work folder."""
         return cls(f"{work_dir(spark)}/streams/{label}-{new_version()}")
 
-    def landing(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
+    @classmethod
+    def of(cls, wh: Warehouse) -> LandingStore:
+        """The store of the streams that land in a warehouse."""
+        return cls(f"{wh.root}/streams", wh)
+
+    def tables(self, spark: SparkSession) -> Warehouse:
+        return self.warehouse or Warehouse.stored(spark, self.root, namespace=None)
 
     def rejects(self, topic: str) -> str:
         return f"{self.root}/rejects/{_folder_name(topic)}"
@@ -64,45 +68,47 @@ class LandingStore:
         return f"{self.root}/checkpoints/{name}"
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written under ``path`` (without the batch id); empty if none yet."""
-    try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 class LandingSink:
     """``foreachBatch`` function landing one topic's micro-batches."""
 
     def __init__(self, topic: str, store: LandingStore):
         self.topic = topic
         self.store = store
-        self.table = TOPICS[topic][1]
+        self.table = RAW_NAMES[TOPICS[topic][1]]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        spark = batch.sparkSession
         dec = decoded(batch.dropDuplicates(["topic", "msg_partition", "msg_offset"]),
                       self.topic).persist()
         try:
             counts = dec.agg(
                 F.count_if(F.col("event.order_id").isNotNull()).alias("landed"),
-                F.count_if(F.col("event.order_id").isNull()).alias("rejected")).first()
+                F.count_if(F.col("event.order_id").isNull()).alias("rejected"),
+                F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).first()
             part = f"batch_id={batch_id}"
             if counts["landed"]:
-                (landed_rows(dec, self.topic).write.mode("overwrite")
-                 .parquet(f"{self.store.landing(self.table)}/{part}"))
+                self._land(landed_rows(dec, self.topic), counts["low"], counts["high"])
             if counts["rejected"]:
                 (rejected_rows(dec).write.mode("overwrite")
                  .parquet(f"{self.store.rejects(self.topic)}/{part}"))
-            report = batch.sparkSession.createDataFrame(
+            report = spark.createDataFrame(
                 [(self.topic, int(counts["landed"]), int(counts["rejected"]))],
                 "topic string, landed long, rejected long")
             report.write.mode("overwrite").parquet(f"{self.store.batch_log(self.topic)}/{part}")
         finally:
             dec.unpersist()
 
+    def _land(self, rows: DataFrame, low: int, high: int) -> None:
+        wh = self.store.tables(rows.sparkSession)
+        if wh.exists("raw", self.table):
+            # Offsets rise with time, so this reads only the files that reach into the batch's range.
+            seen = wh.table("raw", self.table).where(F.col("msg_offset").between(low, high))
+            message = ["msg_partition", "msg_offset"]
+            rows = rows.join(seen.select(message), message, "left_anti").select(rows.columns)
+        wh.append("raw", self.table, rows)
+
 
 def start_landing(messages: DataFrame, topic: str, store: LandingStore,
                   trigger: dict | None = None) -> StreamingQuery:
@@ -141,28 +147,13 @@ def run_landings(spark: SparkSession, streams: dict[str, DataFrame], store: Land
             raise q.exception()
 
 
-def completed_batches(spark: SparkSession, path: str, schema, log: DataFrame) -> DataFrame:
-    """Rows of the batches under ``path`` whose batch log row exists.
-
-    The sink writes a batch's log row last, so a batch that failed part-way
-    (and will be re-run) is never read half-written.
-    """
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    done = log.select("batch_id").distinct()
-    return (rows.withColumn("batch_id", F.col("batch_id").cast("long"))
-            .join(done, "batch_id", "left_semi")
-            .select(*schema.fieldNames()))
-
-
 def landed_table(spark: SparkSession, store: LandingStore, topic: str) -> DataFrame:
-    """The landing rows of a topic from every completed micro-batch, each message once."""
-    schema = landing_schema(TOPICS[topic][0])
-    return completed_batches(spark, store.landing(TOPICS[topic][1]), schema,
-                             batch_log(spark, store, [topic])).dropDuplicates(
-                                 ["msg_partition", "msg_offset"])
+    """The landing rows of a topic."""
+    event, table = TOPICS[topic]
+    schema, wh = landing_schema(event), store.tables(spark)
+    if not wh.exists("raw", RAW_NAMES[table]):
+        return spark.createDataFrame([], schema)
+    return wh.table("raw", RAW_NAMES[table]).select(*schema.fieldNames())
 
 
 class StreamedTables:
@@ -182,34 +173,23 @@ class StreamedTables:
         return stored
 
 
-class StreamedRawLayer(StreamedTables):
-    """The raw layer whose landing tables also hold what an ingestion store has landed."""
-
-    def __init__(self, wh: Warehouse, store: LandingStore):
-        super().__init__(RawLayer(wh), store)
-
-
 def rejects_table(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
     """Quarantined messages of the topics from every completed micro-batch."""
-    parts = [completed_batches(spark, store.rejects(t), MESSAGES, batch_log(spark, store, [t]))
-             for t in topics]
+    schema = StructType([*MESSAGES.fields, StructField("batch_id", LongType())])
+    parts = []
+    for topic in topics:
+        # The batch's log row is written last, so rejects of a batch that failed part-way aren't read.
+        done = batch_log(spark, store, [topic]).select("batch_id")
+        parts.append(read_if_present(spark, store.rejects(topic), schema).join(done, "batch_id", "left_semi"))
     return (reduce(DataFrame.unionByName, parts).select("topic", *ARRIVAL, "value")
             .dropDuplicates(["topic", "msg_partition", "msg_offset"]))
 
 
 def batch_log(spark: SparkSession, store: LandingStore, topics: Sequence[str]) -> DataFrame:
     """Rows landed and rejected by every completed micro-batch of the topics."""
-    schema = "topic string, batch_id long, landed long, rejected long"
-    empty = spark.createDataFrame([], schema)
-    parts = []
-    for t in topics:
-        try:
-            log = spark.read.parquet(store.batch_log(t))
-            parts.append(log.select("topic", F.col("batch_id").cast("long").alias("batch_id"),
-                                    "landed", "rejected"))
-        except AnalysisException:
-            parts.append(empty)
-    return reduce(DataFrame.unionByName, parts)
+    schema = "topic string, landed long, rejected long, batch_id long"
+    parts = [read_if_present(spark, store.batch_log(topic), schema) for topic in topics]
+    return reduce(DataFrame.unionByName, parts).select("topic", "batch_id", "landed", "rejected")
 
 
 def ingest(spark: SparkSession, source_dir: str, topics: Sequence[str], label: str,

@@ -37,11 +37,11 @@ def revenue_after_arrivals(order_history: DataFrame, order_landing: DataFrame,
 def late_event_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land newly arrived order and payment messages, then rebuild monthly revenue.
 
-    With a durable warehouse the messages land in its own store, where later refreshes find them.
+    With a durable warehouse the messages land in its raw stream tables, where later refreshes find them.
     """
     wh = Warehouse.for_session(spark)
     store = ingest(spark, source_dir, [ORDERS_TOPIC, PAYMENTS_TOPIC], "late-refresh",
-                   store=LandingStore(f"{wh.root}/streams") if wh.durable else None)
+                   store=LandingStore.of(wh) if wh.durable else None)
     models = StagingModels(StreamedTables(SourceTables(spark, source_dir), store))
     return store_mart(wh, "mart_revenue", build_mart_revenue(models.orders, models.payments))
 

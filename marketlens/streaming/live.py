@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions import MONEY, decode_json, parse_event_time, to_money
 from marketlens.operators.compaction import latest_by_key
@@ -39,9 +38,10 @@ from marketlens.sources.schemas import (
     PAYMENT_EVENT,
     PAYMENTS_TOPIC,
 )
+from marketlens.sources.tables import read_if_present
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import decoded, landed_rows
-from marketlens.streaming.landing import LandingStore, read_batches
+from marketlens.streaming.landing import LandingStore
 from marketlens.streaming.transitions import BUCKETS, RevenueTracker, StatusTracker
 
 ORDER_FIELDS = ORDER_EVENT.fieldNames()
@@ -120,7 +120,7 @@ def start_order_state(messages: DataFrame, store: LandingStore,
 
 def read_order_state(spark: SparkSession, store: LandingStore) -> DataFrame:
     """Current state per order: the eight fields of its latest message and that message's time."""
-    log = read_batches(spark, f"{store.root}/order_state", ORDER_LANDING)
+    log = read_if_present(spark, f"{store.root}/order_state", ORDER_LANDING)
     return latest_by_key(log, ["order_id"]).select(*ORDER_FIELDS, "msg_ts")
 
 
@@ -150,11 +150,9 @@ class DeltaFoldSink:
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
         if batch_id == 0:
             return spark.createDataFrame([], self.schema)
-        try:
-            return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            # Versions written before a restart may not be consecutive.
-            return read_version(spark, self.path, self.schema, before=batch_id)
+        last = read_if_present(spark, f"{self.path}/batch_id={batch_id - 1}", self.schema)
+        # Versions written before a restart may not be consecutive.
+        return last if last.inputFiles() else read_version(spark, self.path, self.schema, before=batch_id)
 
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
         previous = self.previous(deltas.sparkSession, batch_id)
@@ -169,10 +167,7 @@ def read_version(spark: SparkSession, path: str, schema: str,
                  before: int | None = None) -> DataFrame:
     """The newest version of a result table (older than ``before`` if given); empty if none."""
     empty = spark.createDataFrame([], schema)
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        return empty
+    versions = read_if_present(spark, path, f"{schema}, batch_id long")
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
     newest = versions.agg(F.max("batch_id")).first()[0]

@@ -108,10 +108,10 @@ def test_only_one_whole_json_object_decodes(spark):
     # Made-up messages; only the first two are valid.
     texts = ['{"order_id":"a"}', ' {"order_id":"b", "x":[1,{}]} ', '{"order_id":"c"} xyz',
              '{"order_id":"d"}{"order_id":"e"}', '{"order_id":"f"},{"order_id":"g"}',
-             "{'order_id':'h'}", '{"order_id":"i"', "", None]
+             "{'order_id':'h'}", '{"order_id":"i"', '{"order_id":"j"}] xyz', '{"order_id":"k"}]', "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "v string")
     found = [r.id for r in rows.select(decode_json("v", schema).order_id.alias("id")).collect()]
-    assert found == ["a", "b", *[None] * 7]
+    assert found == ["a", "b", *[None] * 9]
 
 
 def test_time_text_with_a_line_break_does_not_parse(spark):

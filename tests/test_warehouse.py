@@ -117,6 +117,31 @@ def test_more_data_is_written_by_more_tasks(spark):
     assert files[0] == 1 and files[1] > spark.sparkContext.defaultParallelism
 
 
+def test_two_folders_in_one_session_keep_their_own_tables(spark, scratch):
+    a, b = (Warehouse(spark, f"{scratch}/{x}", durable=True) for x in "ab")
+    a.replace("raw", "t", spark.range(3).toDF("x"))
+    b.replace("raw", "t", spark.range(7).toDF("x"))
+    assert [Warehouse.stored(spark, f"{scratch}/{x}").table("raw", "t").count() for x in "aba"] == [3, 7, 3]
+
+
+def test_rows_appended_while_parts_are_merged_stay(spark, scratch):
+    wh = Warehouse(spark, scratch, durable=True, namespace=None)
+    for i in range(3):
+        wh.append("raw", "t", spark.createDataFrame([(i,)], "x int"))
+    parts = wh.parts("raw", "t")
+    wh.append("raw", "t", spark.createDataFrame([(3,)], "x int"))
+    wh.rewrite("raw", "t", parts, wh.read(parts).coalesce(1))
+
+    def rows():
+        return sorted(r.x for r in Warehouse.stored(spark, scratch, namespace=None).table("raw", "t").collect())
+
+    assert rows() == [0, 1, 2, 3] and len(wh.parts("raw", "t")) == 2
+    merged = wh.parts("raw", "t")
+    wh.replace("raw", "t", spark.createDataFrame([(9,)], "x int"))
+    wh.rewrite("raw", "t", merged, wh.read(merged))  # too late: the table was replaced meanwhile
+    assert rows() == [9]
+
+
 COMMAND = """
 import sys
 from pyspark.sql import SparkSession
@@ -147,15 +172,12 @@ def test_separate_commands_share_one_warehouse(spark, small_dir, scratch):
     run("ingest", small_dir)
     run("refresh-raw")
 
-    def paths():
-        return {(r.layer, r.name): r.path for r in spark.read.parquet(f"{scratch}/warehouse/versions")
-                .groupBy("layer", "name").agg(F.max_by("path", "version").alias("path")).collect()}
-
-    orders = spark.read.parquet(paths()["staging", "stg_orders"])
+    stored = Warehouse.stored(spark, f"{scratch}/warehouse", namespace="loader")
+    orders = stored.table("staging", "stg_orders")
     history = {r[0] for r in source["order_history"].select("order_id").collect()}
     staged = {r[0] for r in orders.select("order_id").collect()}
     assert staged & history and staged - history  # both loaded and streamed orders
-    assert spark.read.parquet(paths()["marts", "mart_revenue"]).count() > 0
+    assert stored.table("marts", "mart_revenue").count() > 0
     log = f"{scratch}/warehouse/streams/batch_log/shop_orders"
     batches = spark.read.parquet(log).count()
     run("ingest", small_dir)
