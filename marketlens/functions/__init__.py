@@ -1,6 +1,6 @@
 """Column functions: time parsing, money, exact ratios and event JSON."""
 
-from marketlens.functions.events import decode_json, encode_json
+from marketlens.functions.events import decode_json, encode_json, is_one_json_value
 from marketlens.functions.money import MONEY, money_ratio, percent, ratio_half_up, to_money
 from marketlens.functions.times import (
     is_unparsable_time,
@@ -17,6 +17,7 @@ __all__ = [
     "MONEY",
     "decode_json",
     "encode_json",
+    "is_one_json_value",
     "is_unparsable_time",
     "money_ratio",
     "month_start",

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def is_one_json_value(value: Column | str) -> Column:
+    """Whether text is one JSON value with nothing after it."""
+    v = F.col(value) if isinstance(value, str) else value
+    # A parser stops at the end of the first value, so the text must also be the one element of an
+    # array; a text with a closing bracket of its own passes that test, but not the one with a second element.
+    return ((F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1)
+            & (F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2))
+
+
 def decode_json(value: Column | str, schema: StructType) -> Column:
     """Decode message text into a struct with a declared schema.
 
@@ -17,12 +26,8 @@ def decode_json(value: Column | str, schema: StructType) -> Column:
     of the wrong type is NULL while the others are kept.
     """
     v = F.col(value) if isinstance(value, str) else value
-    # The parser stops at the end of the first object, so the text must also be the one element of an
-    # array; a text with a closing bracket of its own passes that test, but not the one with a second element.
-    single = ((F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1)
-              & (F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2))
     decoded = F.from_json(v, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(single, decoded)
+    return F.when(is_one_json_value(v), decoded)
 
 
 def encode_json(*cols: Column | str) -> Column:

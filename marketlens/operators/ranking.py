@@ -32,3 +32,20 @@ def global_rank(df: DataFrame, *order: Column | str, name: str = "rank") -> Data
     position = F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)
     return (ranged.join(F.broadcast(offsets), "_part")
             .select(*df.columns, position.cast("long").alias(name)))
+
+
+def rows_below(df: DataFrame, value: str, name: str = "below") -> DataFrame:
+    """For each distinct ``value``, the number of rows of ``df`` with a smaller one, without NULLs.
+
+    Rows are first counted per value inside every task, so a value that most rows share costs no more
+    than another. The counts are then added up in order as in ``global_rank``: within range
+    partitions, plus one offset for each partition.
+    """
+    work_dir(df.sparkSession)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+              .repartitionByRange(value).withColumn("_part", F.spark_partition_id()).checkpoint())
+    sizes = counts.groupBy("_part").agg(F.sum("_n").alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))
+    inside = F.sum("_n").over(Window.partitionBy("_part").orderBy(value)) - F.col("_n")
+    return (counts.withColumn("_inside", inside).join(F.broadcast(offsets), "_part")
+            .select(value, (F.col("_before") + F.col("_inside")).cast("long").alias(name)))

@@ -22,6 +22,7 @@ BUILDING_BLOCKS = [
     "stg_order_reviews",
     "mart_revenue", "mart_dau", "mart_cohorts", "mart_funnel", "mart_top_products",
     "order_totals", "land_order_events", "land_item_events", "land_payment_events",
+    "zip_centroids", "customer_lifetime_value", "products_bought_together", "late_event_refresh",
 ]
 
 

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import MONEY
 from marketlens.operators.quality import DECLARED_RULES, rule_failures
 from marketlens.plans.marts import build_marts, store_marts
 from marketlens.plans.staging import StagingModels, store_orders, store_staging
-from marketlens.sources.tables import SourceTables, Warehouse
+from marketlens.sources.tables import RawLayer, SourceTables, Warehouse
 from marketlens.streaming.landing import LandingStore, StreamedTables
 
 class StoredStaging:
@@ -113,6 +114,22 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh(wh, StreamedTables(src, LandingStore.of(wh)) if wh.durable else src)
 
 
+def refresh_stored(wh: Warehouse) -> dict:
+    """Refresh all models from one state of the raw layer, also while streams land more rows.
+
+    Returns the stream-table rows it used, the staged orders, their revenue, and the number of failed rules.
+    """
+    raw = RawLayer(wh)
+    failed = refresh(wh, raw).where("failures > 0").count()
+    counts = {r.table_name: r.rows for r in landing_counts_of(
+        {name: raw[table] for name, table in LANDING_NAMES.items()}).collect()}
+    orders = StoredStaging(wh).orders.agg(F.countDistinct("order_id")).first()[0]
+    revenue = wh.table("marts", "mart_revenue").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY)).first()[0]
+    return {"order_rows": counts["orders_stream"], "line_rows": counts["order_items_stream"],
+            "payment_rows": counts["payments_stream"], "orders": orders, "revenue": revenue,
+            "failed_rules": failed}
+
+
 def partitioned_order_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store staged orders by purchase month; report rows and orders per stored month."""
     wh = Warehouse.for_session(spark)

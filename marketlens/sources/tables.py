@@ -238,7 +238,8 @@ class Warehouse:
             if {p.path for p in parts} <= {p.path for p in self.parts(layer, name)}:
                 self._publish(layer, {name: (part, [p.path for p in parts])})
 
-    def _ensure_layer(self, layer: str) -> None:
+    def ensure_layer(self, layer: str) -> None:
+        """Create a layer's database in the catalog if it's absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                        f"LOCATION '{self.root}/{layer}'")
 
@@ -288,14 +289,14 @@ class Warehouse:
         paths = ",".join(p.path for p in parts)
         source = parts[0].bucketed if len(parts) == 1 and parts[0].bucketed else (
             f"parquet.`{paths}`" if len(parts) == 1 else f"parquet.`{{{paths}}}`")
-        self._ensure_layer(layer)
+        self.ensure_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS SELECT * FROM {source}")
 
     def _write_bucketed(self, layer: str, name: str, version: str, path: str, df: DataFrame,
                         bucket_by: str, partition_by: str | None,
                         sort_within: Sequence[str]) -> str:
         """Write a bucketed version as a catalog table of its own; return its name."""
-        self._ensure_layer(layer)
+        self.ensure_layer(layer)
         stored = f"`{self.database(layer)}`.`{name}__{version.replace('-', '_')}`"
         sort = [bucket_by, *[c for c in sort_within if c != bucket_by]]
         writer = (df.repartition(self.buckets, bucket_by).write.mode("errorifexists")
@@ -364,12 +365,14 @@ RAW_NAMES = {
 
 
 def bootstrap_layers(wh: Warehouse) -> list[str]:
-    """Create the raw tables that do not exist yet, typed and empty.
+    """Create the layers, and the raw tables that do not exist yet, typed and empty.
 
     Models can then be built before the first load or the first event; an
     existing table is left as it is. Returns the tables created.
     """
     created = []
+    for layer in ("raw", "staging", "marts"):
+        wh.ensure_layer(layer)
     for source, raw in RAW_NAMES.items():
         if not wh.exists("raw", raw):
             wh.replace("raw", raw, wh.spark.createDataFrame([], RAW_TABLES[source]))

@@ -5,9 +5,19 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_rows
 
-from marketlens.plans import analytics, marts, quality, reports, staging, warehouse
+from marketlens.plans import (
+    analytics,
+    baskets,
+    customers,
+    geography,
+    marts,
+    quality,
+    reports,
+    staging,
+    warehouse,
+)
 from marketlens.sources import topics
-from marketlens.streaming import health, landing, late, live
+from marketlens.streaming import health, history, landing, late, live, restate
 
 JOBS = {
     "compact_order_landing": staging.compact_order_landing,
@@ -77,6 +87,28 @@ JOBS = {
     "topic_health_by_day": health.topic_health_by_day,
 }
 
+# Checked on odd rows as well.
+JOBS_ON_ODD_ROWS = {
+    "incomplete_order_events": health.incomplete_order_events,
+    "message_field_report": health.message_field_report,
+    "order_status_history": history.order_status_history,
+    "incremental_revenue_refresh": restate.incremental_revenue_refresh,
+    "products_bought_together": baskets.products_bought_together,
+    "product_recommendations": baskets.product_recommendations,
+    "customer_rfm_scores": customers.customer_rfm_scores,
+    "order_facts": customers.order_facts,
+    "review_terms": customers.review_terms,
+    "standardize_cities": geography.standardize_cities,
+    "shipping_lanes": geography.shipping_lanes,
+}
+
+
+@pytest.mark.parametrize("rows", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("name", sorted(JOBS_ON_ODD_ROWS))
+def test_job_matches_reference_sql_on_all_rows(spark, request, name, rows):
+    folder = request.getfixturevalue(rows)
+    assert_same_rows(JOBS_ON_ODD_ROWS[name](spark, folder), folder, name)
+
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf_dir, name):
