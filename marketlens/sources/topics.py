@@ -26,11 +26,15 @@ from marketlens.sources.tables import SourceTables, new_version, work_dir
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str,
                          topics: Sequence[str], **options: str) -> DataFrame:
-    """Subscribe to topics from the earliest offset (needs the Kafka connector)."""
+    """Subscribe to topics from the earliest offset (needs the Kafka connector).
+
+    A micro-batch takes ``BATCH_MESSAGES`` at most, unless an option says otherwise.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", "earliest"))
+              .option("startingOffsets", "earliest")
+              .option("maxOffsetsPerTrigger", BATCH_MESSAGES))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load().select(
@@ -38,6 +42,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str,
         F.col("timestamp").alias("msg_ts"), F.col("value").cast("string").alias("value"))
 
 
+# Messages that one micro-batch takes from a broker.
+BATCH_MESSAGES = 20_000_000
 # Bytes of message files that one micro-batch takes; a larger backlog is worked off in several.
 BATCH_BYTES = 8 * 1024**3
 

@@ -1,11 +1,8 @@
 """Live views kept up to date by streaming queries over the order topics.
 
-* ``order_state``: the latest message per order. A streaming aggregation
-  keeps the latest message per order in the state store and emits, per
-  micro-batch, the orders it changed; the sink appends those to a state log
-  keyed by batch id. Reading the state compacts the log to the latest row
-  per order, so the view never depends on how messages were split into
-  batches, and an earlier message arriving later never overwrites.
+* ``order_state``: the latest message per order, merged batch by batch into a
+  table keyed by order id. The result never depends on how messages were split
+  into batches, and an earlier message arriving later never overwrites.
 * ``status_counts`` and ``revenue_by_day``: each order's newest messages are
   kept in RocksDB map state by ``transformWithStateInPandas``, grouped by a
   hash bucket of the order id so Python is entered once per bucket and
@@ -92,45 +89,50 @@ def state_partitions(spark: SparkSession, n: int | None = None):
 
 # -- latest state per order ---------------------------------------------------
 
-class BatchLogSink:
-    """``foreachBatch`` sink appending a micro-batch under its batch id (replacing a retry)."""
+STATE = "order_state"
+# Parts of the state table that a read puts together; more are merged into one.
+STATE_PARTS = 8
 
-    def __init__(self, path: str):
-        self.path = path
+
+class StateSink:
+    """``foreachBatch`` sink merging each micro-batch's latest order messages into the state table.
+
+    A batch is a new part of the table, and every ``STATE_PARTS`` batches all parts become one with one row
+    for each order. Merging a batch again changes nothing, since the latest message of an order wins.
+    """
+
+    def __init__(self, store: LandingStore):
+        self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if batch.isEmpty():
+            return
+        wh = self.store.tables(batch.sparkSession)
+        wh.append("marts", STATE, latest_by_key(batch, ["order_id"]))
+        parts = wh.parts("marts", STATE)
+        if len(parts) > STATE_PARTS:
+            wh.rewrite("marts", STATE, parts, latest_by_key(wh.read(parts), ["order_id"]))
 
 
 def start_order_state(messages: DataFrame, store: LandingStore,
                       trigger: dict | None = None) -> StreamingQuery:
     """Maintain the latest message per order id from the orders topic."""
-    rows = landed_orders(messages)
-    latest = rows.groupBy("order_id").agg(
-        F.max(F.struct("msg_ts", "msg_partition", "msg_offset",
-                       *[c for c in ORDER_FIELDS if c != "order_id"])).alias("m"))
-    updates = latest.select("order_id", *[f"m.{c}" for c in ORDER_FIELDS if c != "order_id"],
-                            "m.msg_ts", "m.msg_partition", "m.msg_offset")
-    return (updates.writeStream.outputMode("update")
-            .foreachBatch(BatchLogSink(f"{store.root}/order_state"))
+    return (landed_orders(messages).writeStream.foreachBatch(StateSink(store))
             .option("checkpointLocation", store.checkpoint("order_state"))
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def read_order_state(spark: SparkSession, store: LandingStore) -> DataFrame:
     """Current state per order: the eight fields of its latest message and that message's time."""
-    log = read_if_present(spark, f"{store.root}/order_state", ORDER_LANDING)
-    return latest_by_key(log, ["order_id"]).select(*ORDER_FIELDS, "msg_ts")
+    wh = store.tables(spark)
+    rows = wh.table("marts", STATE) if wh.exists("marts", STATE) else spark.createDataFrame([], ORDER_LANDING)
+    return latest_by_key(rows, ["order_id"]).select(*ORDER_FIELDS, "msg_ts")
 
 
 def order_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert every order message into a per-order state; return the current states."""
     store = LandingStore.fresh(spark, "order-state")
-    with state_partitions(spark):
-        query = start_order_state(message_stream(spark, source_dir, [ORDERS_TOPIC]), store,
-                                  {"availableNow": True})
-    _run(query)
+    _run(start_order_state(message_stream(spark, source_dir, [ORDERS_TOPIC]), store, {"availableNow": True}))
     return read_order_state(spark, store)
 
 

@@ -251,3 +251,43 @@ def test_later_refreshes_keep_late_orders_in_monthly_revenue(spark, small_dir, s
         assert RawLayer(wh)["order_landing"].count() > 0  # landed in the tables that models read
     finally:
         spark.conf.unset(ROOT_SETTING)
+
+
+def test_several_tasks_write_a_batch_and_a_repeated_batch_adds_nothing(spark, scratch):
+    from marketlens.streaming.database import DB_COLUMNS, move_rows
+
+    url = f"jdbc:derby:{scratch}/db;create=true"  # in-process database, no server
+    rows = [(f"p{i}", "voucher", 1.5, i % 3, i) for i in range(50)]
+    schema = "order_id string, payment_type string, payment_value double, msg_partition int, msg_offset long"
+    batch = spark.createDataFrame(rows, schema).repartition(4)
+    key = ("msg_partition", "msg_offset")
+    assert batch.columns == DB_COLUMNS
+    assert move_rows(url, {"landed": batch}, key=key) == 50
+    more = batch.unionByName(spark.createDataFrame([("new", "voucher", 2.0, 0, 99)], schema))
+    assert move_rows(url, {"landed": more}, key=key) == 1
+    assert spark.read.jdbc(url, "landed").count() == 51
+
+
+def test_published_tables_hold_former_or_new_rows(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from marketlens.streaming.database import move_rows
+
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    schema = "month date, revenue decimal(18,2), label string"
+    first = spark.createDataFrame([(dt.date(2024, 1, 1), Decimal("0.10"), "ção 'x'"), (None, None, None)], schema)
+    second = spark.createDataFrame([(dt.date(2024, 2, 1), Decimal("7.00"), "")], schema)
+
+    def held(table):
+        return {tuple(r) for r in spark.read.jdbc(url, table).collect()}
+
+    move_rows(url, {"a": first, "b": first})
+    assert held("a") == held("b") == {tuple(r) for r in first.collect()}
+    # Made-up failure while the second table's rows are written.
+    bad = second.withColumn("label", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        move_rows(url, {"a": second, "b": bad})
+    assert held("a") == held("b") == {tuple(r) for r in first.collect()}
+    move_rows(url, {"a": second, "b": second})
+    assert held("a") == held("b") == {tuple(r) for r in second.collect()}
