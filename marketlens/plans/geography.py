@@ -55,7 +55,8 @@ def distance_km(lat: Column, lng: Column, other_lat: Column, other_lng: Column)
     """Great-circle distance between two points given in degrees."""
     half_lat, half_lng = F.radians(other_lat - lat) / 2, F.radians(other_lng - lng) / 2
     square = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * F.pow(F.sin(half_lng), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
+    # Rounding may take the square above 1 for opposite points.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(square > 1, 1.0).otherwise(square)))
 
 
 def build_shipping_lanes(items: DataFrame, orders: DataFrame, sellers: DataFrame, buyers: DataFrame,

@@ -110,6 +110,7 @@ class _Contents:
 
     def __init__(self) -> None:
         self.lock = RLock()
+        self.opened = False  # whether the folder's own record was read
         self.parts: dict[tuple[str, str], list[Part]] = {}
         self.written: dict[tuple[str, str], list[str]] = {}  # folders made by this application
 
@@ -171,6 +172,7 @@ class Warehouse:
             for row in live:
                 wh.contents.parts.setdefault((row.layer, row.name), []).append(
                     bucketed.get(row.path, Part(row.path, row.version)))
+            wh.contents.opened = True
             for layer, name in wh.contents.parts:
                 wh._show(layer, name)
         return wh

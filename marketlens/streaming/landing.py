@@ -56,7 +56,9 @@ class LandingStore:
         return cls(f"{wh.root}/streams", wh)
 
     def tables(self, spark: SparkSession) -> Warehouse:
-        return self.warehouse or Warehouse.stored(spark, self.root, namespace=None)
+        own = self.warehouse or Warehouse(spark, self.root, namespace=None, durable=True)
+        # Only one application lands in a store at a time, so its record is read once.
+        return own if self.warehouse or own.contents.opened else Warehouse.stored(spark, self.root, namespace=None)
 
     def rejects(self, topic: str) -> str:
         return f"{self.root}/rejects/{_folder_name(topic)}"
