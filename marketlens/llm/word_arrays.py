@@ -4,19 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketlens.llm.worker_memory import remembered
-
-MULTIPLIER = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2^64
-
-
-@remembered(1)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, and a random number for each byte."""
-    def series(base: int) -> np.ndarray:
-        return np.cumprod(np.r_[np.uint64(1), np.full(count - 1, base, np.uint64)])
-
-    return (series(MULTIPLIER), series(pow(MULTIPLIER, -1, 2**64)),
-            np.random.default_rng(7).integers(1, 2**64, 256, np.uint64))
+MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so that no bit of a product is lost
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -36,10 +24,12 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word of ``data``: differences of one running sum over all bytes."""
-    power, inverse, number = _powers(1 << (len(data) + 1).bit_length())
-    sums = np.cumsum(np.r_[np.uint64(0), number[np.frombuffer(data, np.uint8)] * power[:len(data)]])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    """A 64-bit hash of each word of ``data``: the sum of a random number for each byte at its place."""
+    begin = np.r_[0, starts]
+    place = np.arange(len(data)) - np.repeat(begin, np.diff(np.r_[begin, len(data)]))
+    letters = (place.view(np.uint64) << np.uint64(8)) | np.frombuffer(data, np.uint8)
+    sums = np.cumsum(np.r_[np.uint64(0), mixed(letters)])
+    return mixed(sums[ends] - sums[starts])
 
 
 def joined_words(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
