@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_table, stored
+from marketlens.llm.tables import apart, read_table, stored
 from marketlens.llm.worker_memory import lean
 
 SHINGLE_WORDS = 3
@@ -211,6 +211,7 @@ def group_near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+@apart("doc_id", "text")
 def keep_one_of_each_group(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
                            radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.

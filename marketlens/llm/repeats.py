@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WHITESPACE, read_table, rows_of, stored, words
+from marketlens.llm.tables import WHITESPACE, apart, read_table, rows_of, stored, words
 from marketlens.llm.word_arrays import MULTIPLIER, joined_words, mixed, word_bounds, word_hashes
 from marketlens.llm.worker_memory import lean
 
@@ -216,6 +216,7 @@ def without_words(text: str, first: np.ndarray, windows: np.ndarray, window: int
     return b"".join([*kept, data[at:]]).decode(), int(gone.sum())
 
 
+@apart("doc_id", "text")
 def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
                    per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
     """``docs`` with passages removed from ``text`` that a document with a smaller id has too.

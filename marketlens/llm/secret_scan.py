@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import apart, read_table
 from marketlens.sources.tables import work_dir
 
 # A private key from its BEGIN line through the END line that belongs to it. Where that is missing,
@@ -118,6 +118,7 @@ def new_ledger(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/llm/ledger-{uuid.uuid4().hex}"
 
 
+@apart("text")
 def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """Add ``secrets``, the spans (``start``, ``kind``, ``end``) in each text by place, to ``docs``.
 
@@ -131,6 +132,7 @@ def find_secrets(docs: DataFrame, ledger: str) -> DataFrame:
             .withColumn("secrets", F.coalesce("secrets", none)).drop("blob"))
 
 
+@apart("text")
 def without_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """``docs`` with a placeholder for each secret in ``text``; overlapping ones share it."""
     earlier = Window.partitionBy("blob").orderBy("start", "end").rowsBetween(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def apart(*needed: str) -> Callable:
+    """Show an operator only the columns of its table that it needs, and pass all others by.
+
+    These may then have any name, also one that the operator uses itself. A column that the
+    operator adds replaces one of its name.
+    """
+    def decorate(operator: Callable) -> Callable:
+        @wraps(operator)
+        def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [c for c in table.columns if c not in needed]
+            if not others:
+                return operator(table, *args, **kwargs)
+            seen = table.select(*needed, F.struct(*[F.col(f"`{c}`") for c in others]).alias("passed_by"))
+            result = operator(seen, *args, **kwargs)
+            added = [c for c in result.columns if c not in (*needed, "passed_by")]
+            return result.select(*[c if c in needed else F.col(f"passed_by.`{c}`") for c in table.columns
+                                   if c not in added], *added)
+
+        return run
+
+    return decorate
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_table
+from marketlens.llm.tables import apart, read_table
 
 # Host, path and verdict.
 RULES = [
@@ -44,6 +44,7 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, path), 256)
 
 
+@apart("url")
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
 
