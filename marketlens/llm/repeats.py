@@ -1,22 +1,23 @@
 """Removal of long passages that repeat across documents, by partitioned suffix trees.
 
-A suffix starts at each word of each document. Suffixes that begin alike are brought
-together by prefixes of variable length: one word where that leaves a group that fits
-into memory, and more words where many suffixes share the first ones. The tree of
-a group is built down to the shortest passage of interest. A node at that depth with
-leaves of several documents is a repeat, and chains of them along a document are its
-maximal repeats.
-
-Suffixes travel as 64-bit hashes of their first ``window`` words, so about n^2 / 2^65
-false repeats are expected among n suffixes. Each task first resolves repeats among its
-own documents and sends on only those of the smallest document, so that a
-passage found in very many documents doesn't pile up in one group.
+A suffix starts at each word of each document. Only those of passages that may repeat enter a
+tree. To find them, neighbouring windows are led by one suffix: the one whose first words (its core)
+have the smallest hash in the window. That choice depends on nothing but the window, so equal windows
+have equal cores, and windows whose core occurs in one document only can't repeat.
+
+The words of all others are brought together by prefixes of variable length: the core where that leaves
+a group that fits into memory, and the whole window where too many passages share a core. Each group
+builds the suffix tree of its passages, word by word from the root. Nodes as deep as a window with
+leaves of several documents are repeats, and chains of them along a document are its maximal repeats.
+Hashes only choose what is compared; words decide.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from math import ceil
+from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,18 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import WHITESPACE, apart, read_table, rows_of, stored, words
+from marketlens.llm.suffix_family import lowest
+from marketlens.llm.tables import WHITESPACE, apart, read_table, stored, words
 from marketlens.llm.word_arrays import MULTIPLIER, joined_words, mixed, word_bounds, word_hashes
 from marketlens.llm.worker_memory import lean
 
 WINDOW_WORDS = 13
-# Suffixes in one group, about 60 bytes each while it is worked on.
-SUFFIXES_PER_GROUP = 2_000_000
+# Passages (windows led by one suffix) in one group, up to 500 bytes each while it is worked on.
+PASSAGES_PER_GROUP = 300_000
+# Characters of text for each passage, at least.
+CHARACTERS_PER_PASSAGE = 10
 # Bytes of text that a task works on at a time.
 CHUNK_BYTES = 1_800_000
-# Prefix lengths, in words, that groups are told apart by, as far as a window reaches.
-PREFIX_WORDS = (1, 2, 4, 8)
+# Passages that a task remembers as sent; it forgets them all beyond that and sends them again.
+REMEMBERED = 200_000
 NO_ID = 2**63 - 1
+SPAN = ["doc", "twin", "first", "windows"]
 
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,53 +58,60 @@ def prefix_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Ids (``doc`` and ``twin``, in two rows) and texts of about ``CHUNK_BYTES`` at a time."""
-    ids, texts, held = [], [], 0
-    with lean():
-        for batch in batches:
-            for doc, twin, text in zip(batch["doc"], batch["twin"], batch["text"], strict=True):
-                ids.append((doc.as_py(), twin.as_py()))
-                texts.append(text.as_py())
-                held += len(texts[-1])
-                if held > CHUNK_BYTES:
-                    yield np.array(ids, np.int64).T, texts
-                    ids, texts, held = [], [], 0
-        if ids:
-            yield np.array(ids, np.int64).T, texts
+def leading_suffixes(hashes: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Neighbouring windows led by one suffix, for texts of ``counts`` words with these ``hashes``.
+
+    Returns the hash of the suffix's core, the text's number, the first window's place and the number of windows.
+    """
+    length = min(window, (window + 3) // 2)
+    if len(hashes) < window:
+        return (np.zeros(0, np.int64),) * 4
+    cores = prefix_hashes(hashes, length)
+    # The upper half decides; among equals, the first one.
+    places = np.arange(len(cores), dtype=np.uint64)
+    leader = lowest((cores >> np.uint64(32) << np.uint64(32)) | places, window - length + 1)
+    leader = (leader & np.uint64(2**32 - 1)).astype(np.int64)
+    text, end = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts)
+    start = np.flatnonzero(np.arange(len(leader)) + window <= end[text[:len(leader)]])
+    leader, text = leader[start], text[start]
+    new = np.flatnonzero(np.r_[len(start) > 0, (np.diff(leader) != 0) | (np.diff(text) != 0)][:len(start)])
+    return (cores[leader[new]].view(np.int64), text[new], start[new] - (end - counts)[text[new]],
+            np.diff(np.r_[new, len(start)]))
+
+
+def deep_nodes(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """The node at ``depth`` in the suffix tree of ``words`` for each suffix, or -1 if it is alone there.
+
+    The tree grows from its root by one word a level. A suffix that is alone in a node is a leaf, and
+    isn't followed any further.
+    """
+    node, inner = np.zeros(len(starts), np.int64), np.arange(len(starts))
+    for level in range(depth):
+        branch = node[inner] * (words.max(initial=0) + 1) + words[starts[inner] + level]
+        _, child, leaves = np.unique(branch, return_inverse=True, return_counts=True)
+        node[inner] = np.where(leaves[child] > 1, child, -1)
+        inner = inner[leaves[child] > 1]
+    return node
 
 
-def prefix_groups(texts: DataFrame, window: int, per_group: int) -> list[np.ndarray]:
-    """For each prefix length, the group of every cell of hashed prefixes, or -1 for longer ones.
+def _chunks(batches: Iterator[pa.RecordBatch], *others: str) -> Iterator[tuple]:
+    """``doc`` and ``twin`` (in two rows), texts and ``others`` of about ``CHUNK_BYTES`` of text at a time."""
+    rows, held = [], 0
 
-    The counts cover all suffixes. Their number follows from the cells, not from the texts.
-    """
-    lengths = [length for length in PREFIX_WORDS if length <= window]
-    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = max(8, ceil(characters / per_group).bit_length() + 3)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(lengths), 1 << bits), np.int64)
-        for _, part in _chunks(batches):
-            hashes, _ = hashed_words(part)
-            for row, length in zip(counts, lengths, strict=True):
-                cells = prefix_hashes(hashes, length) >> np.uint64(64 - bits)
-                row += np.bincount(cells.astype(np.int64), minlength=1 << bits)
-        depth, cell = np.nonzero(counts)
-        yield pa.RecordBatch.from_pydict({
-            "depth": depth.astype(np.int32), "cell": cell.astype(np.int32), "n": counts[depth, cell]})
-
-    counts = np.zeros((len(lengths), 1 << bits), np.int64)
-    for row in (texts.mapInArrow(count, "depth int, cell int, n long")
-                .groupBy("depth", "cell").agg(F.sum("n").alias("n")).toLocalIterator()):
-        counts[row.depth, row.cell] = row.n
-    groups, first = [], 0
-    for depth, row in enumerate(counts):
-        too_many = (row > per_group) & (depth < len(lengths) - 1)
-        group = first + np.cumsum(np.where(too_many, 0, row)) // per_group
-        groups.append(np.where(too_many, -1, group))
-        first = int(group[-1]) + 1
-    return groups
+    def columns() -> tuple:
+        ids, twins, *rest = zip(*rows)
+        return np.array([ids, twins], np.int64), *rest
+
+    with lean():
+        for batch in batches:
+            for doc, twin, text, *rest in zip(*(batch[x] for x in ("doc", "twin", "text", *others)), strict=True):
+                rows.append((doc.as_py(), twin.as_py(), text.as_py(), *rest))
+                held += len(rows[-1][2])
+                if held > CHUNK_BYTES:
+                    yield columns()
+                    rows, held = [], 0
+        if rows:
+            yield columns()
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -115,84 +127,167 @@ def _unpacked(data: bytes) -> np.ndarray:
     return rest.astype(np.int64) + np.frombuffer(data, np.int64, 1)
 
 
-def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
-                   per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
-    """Runs of windows that also start in a document with a smaller id.
+def _parts(group: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Places of the members of each group, for up to 500 groups at a time."""
+    order = np.argsort(group, kind="stable")
+    bounds = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0, True]) if len(group) else [0]
+    for a in range(0, len(bounds) - 1, 500):
+        yield [order[x:y] for x, y in zip(bounds[a:a + 500], bounds[a + 1:a + 501])]
 
-    ``docs`` has ``doc``, ``twin`` (both long) and ``text``, none NULL; ``twin`` tells texts with
-    the same ``doc`` apart. Returns both, ``first`` (a word's position) and ``windows``, the number
-    of repeated windows that start from there on.
+
+def _column(rows: pd.DataFrame, name: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpacked, rows[name])])
+
+
+def shared_cores(docs: DataFrame, window: int, per_group: int) -> DataFrame:
+    """Windows whose core occurs in several documents, as ``doc, twin, first, windows, core``.
+
+    A task that finds a core in several documents sends on one witness of it, whatever the number of
+    its documents, so that a passage found everywhere doesn't pile up in one group.
     """
-    groups = prefix_groups(docs, window, per_group)
-    bits = np.uint64(64 - (len(groups[0]) - 1).bit_length())
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    groups = np.uint64(1 + characters // (CHARACTERS_PER_PASSAGE * per_group))
+    names = [*SPAN, "core"]
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.int64)
         for (ids, twins), texts in _chunks(batches):
-            hashes, counts = hashed_words(texts)
-            starts = np.cumsum(counts) - counts
-            place = np.arange(len(hashes)) - np.repeat(starts, counts)
-            whole = np.flatnonzero(place <= np.repeat(counts, counts) - window)
-            if not len(whole):
+            core, text, first, windows = leading_suffixes(*hashed_words(texts), window)
+            if not len(core):
                 continue
-            key = prefix_hashes(hashes, window)[whole]
-            doc, twin = np.repeat(ids, counts)[whole], np.repeat(twins, counts)[whole]
-            order = np.lexsort((doc, key))
-            new = np.r_[True, key[order][1:] != key[order][:-1]]
-            smallest = np.empty_like(doc)
-            smallest[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-            here = doc > smallest
-            if here.any():
-                # Settled already; the rows only pass through a group.
-                first, windows = runs(place[whole[here]], doc[here], twin[here])
+            columns = dict(zip(names, (ids[text], twins[text], first, windows, core)))
+            order = np.lexsort((columns["doc"], core))
+            begin = np.flatnonzero(np.r_[True, np.diff(core[order]) != 0])
+            last = np.r_[begin[1:], len(order)] - 1
+            several = order[begin[columns["doc"][order[begin]] < columns["doc"][order[last]]]]
+            witnesses = several[~np.isin(core[several], known)]
+            known = np.union1d(known, core[witnesses])
+            settled = np.isin(core, known)
+            if settled.any():  # these rows only pass through a group
                 yield pa.RecordBatch.from_pydict({
-                    "group": [int(key[0] % np.uint64(1 + groups[-1][-1]))], "settled": [True],
-                    "keys": [_packed(windows)], "docs": [_packed(doc[here][first])],
-                    "twins": [_packed(twin[here][first])],
-                    "places": [_packed(place[whole[here]][first])]})
-            # The smallest document's windows may still repeat one of another task.
-            whole, key, doc, twin = whole[~here], key[~here], doc[~here], twin[~here]
-            group = np.full(len(whole), -1)
-            for length, table in zip(PREFIX_WORDS, groups):
-                cells = (prefix_hashes(hashes, length)[whole] >> bits).astype(np.int64)
-                group = np.where(group < 0, table[cells], group)
-            order = np.argsort(group, kind="stable")
-            bounds = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0, True])
-            for a in range(0, len(bounds) - 1, 500):
-                parts = [order[x:y] for x, y in zip(bounds[a:a + 500], bounds[a + 1:a + 501])]
+                    "group": [int(core[0].view(np.uint64) % groups)], "settled": [True],
+                    **{k: [_packed(v[settled])] for k, v in columns.items()}})
+            sent = np.r_[np.flatnonzero(~settled), witnesses]
+            columns = {k: v[sent] for k, v in columns.items()}
+            columns["windows"][len(sent) - len(witnesses):] = 0
+            group = (columns["core"].view(np.uint64) % groups).astype(np.int64)
+            for parts in _parts(group):
                 yield pa.RecordBatch.from_pydict({
                     "group": [int(group[p[0]]) for p in parts], "settled": [False] * len(parts),
-                    "keys": [key[p].tobytes() for p in parts],
-                    "docs": [_packed(doc[p]) for p in parts],
-                    "twins": [_packed(twin[p]) for p in parts],
-                    "places": [_packed(place[whole[p]]) for p in parts]})
+                    **{k: [_packed(v[p]) for p in parts] for k, v in columns.items()}})
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        found = pd.DataFrame({k: _column(rows[~rows.settled], k) for k in names})
+        _, core = np.unique(found.core, return_inverse=True)
+        low, high = np.full(len(found), NO_ID), np.full(len(found), -NO_ID - 1)
+        np.minimum.at(low, core, found.doc)
+        np.maximum.at(high, core, found.doc)
+        several = low < high
+        several[core[found.windows == 0]] = True
+        return pd.concat([found[several[core] & (found.windows > 0)],
+                          pd.DataFrame({k: _column(rows[rows.settled], k) for k in names})])
 
-    def runs(place: np.ndarray, doc: np.ndarray, twin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where runs of neighbouring windows of one text begin, and their lengths."""
-        new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])
-                                   | (np.diff(place) != 1)])
-        return new, np.diff(np.r_[new, len(doc)])
+    return (docs.mapInArrow(search, "group long, settled boolean, " + ", ".join(f"{k} binary" for k in names))
+            .groupBy("group").applyInPandas(shared, "doc long, twin long, first int, windows int, core long"))
+
+
+def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
+                   per_group: int = PASSAGES_PER_GROUP) -> DataFrame:
+    """Runs of windows that also start in a document with a smaller id.
+
+    ``docs`` has ``doc``, ``twin`` (both long, never NULL) and ``text``; ``twin`` tells texts with
+    the same ``doc`` apart. Returns both, ``first`` (a word's position) and ``windows``, the number
+    of repeated windows that start from there on.
+    """
+    texts = docs.filter("text is not null").select("doc", "twin", "text")
+    candidates = stored(shared_cores(texts, window, per_group))
+    groups = 1 + candidates.count() // per_group
+    # No more than one for each full group.
+    crowded = np.array([row.core for row in candidates.groupBy("core").count()
+                        .filter(F.col("count") > per_group).select("core").toLocalIterator()], np.int64)
+    spans = candidates.groupBy("doc", "twin").agg(
+        F.collect_set(F.struct("first", "windows", "core")).alias("spans"))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}  # the smallest document of passages that several have
+        for (ids, twins), texts, found in _chunks(batches, "spans"):
+            number = defaultdict(count().__next__)
+            members, prefixes = [], []
+            for doc, twin, text, span in zip(ids, twins, texts, found):
+                first, windows, core = (x.to_numpy().astype(np.int64) for x in span.values.flatten())
+                split = np.isin(core, crowded)
+                times = np.where(split, windows, 1)
+                first = np.repeat(first, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                windows, core = np.repeat(np.where(split, 1, windows), times), np.repeat(core, times)
+                plain = b" ".join(text.encode().split())
+                ends = np.r_[np.flatnonzero(np.frombuffer(plain, np.uint8) == 32), len(plain)]
+                starts = np.r_[0, ends[:-1] + 1]
+                which = np.fromiter((number[plain[a:b]] for a, b in zip(
+                    starts[first].tolist(), ends[first + windows + window - 2].tolist())), np.int64, len(first))
+                members.append(np.stack([np.full_like(first, doc), np.full_like(first, twin), first, windows, which]))
+                prefixes.append(core)
+            doc, twin, first, windows, which = np.concatenate(members, axis=1)
+            pieces = list(number)
+            prefix = np.zeros(len(pieces), np.int64)
+            prefix[which] = np.concatenate(prefixes)
+            for k in np.flatnonzero(np.isin(prefix, crowded)).tolist():
+                prefix[k] = int.from_bytes(blake2b(pieces[k], digest_size=8).digest(), "little", signed=True)
+            smallest = np.fromiter((sent.get(x, NO_ID) for x in pieces), np.int64, len(pieces))
+            np.minimum.at(smallest, which, doc)
+            later = doc > smallest[which]
+            if later.any():  # settled; these rows only pass through a group
+                yield pa.RecordBatch.from_pydict({
+                    "group": [int(prefix[0] % groups)], "settled": [True], "words": [b""], "times": [b""],
+                    **{k: [_packed(v[later])] for k, v in zip(SPAN, (doc, twin, first, windows))}})
+            if len(sent) > REMEMBERED:
+                sent.clear()
+            sent.update((pieces[k], int(smallest[k])) for k in np.unique(which[later]).tolist())
+            left = np.flatnonzero(~later)
+            left = left[np.argsort(which[left], kind="stable")]
+            group = prefix[which[left]] % groups
+            for parts in _parts(group):
+                rows = [left[p] for p in parts]
+                own = [np.unique(which[r], return_counts=True) for r in rows]
+                yield pa.RecordBatch.from_pydict({
+                    "group": [int(group[p[0]]) for p in parts], "settled": [False] * len(parts),
+                    "words": [b" ".join([pieces[k] for k in x.tolist()]) for x, _ in own],
+                    "times": [_packed(n) for _, n in own],
+                    **{k: [_packed(v[r]) for r in rows] for k, v in zip(SPAN, (doc, twin, first, windows))}})
 
     def tree(rows: pd.DataFrame) -> pd.DataFrame:
-        """The repeats of one group: nodes at full depth with leaves of several documents."""
-        found = [pd.DataFrame({"doc": _unpacked(row.docs), "twin": _unpacked(row.twins), "first": _unpacked(row.places),
-                               "windows": _unpacked(row.keys)})
-                 for row in rows[rows.settled].itertuples()]
+        """The repeats of one group: nodes as deep as a window with leaves of several documents."""
+        settled = pd.DataFrame({k: _column(rows[rows.settled], k) for k in SPAN})
         rows = rows[~rows.settled]
-        if len(rows):
-            key = np.frombuffer(b"".join(rows["keys"]), np.uint64)
-            doc = np.concatenate([_unpacked(x) for x in rows.docs])
-            place = np.concatenate([_unpacked(x) for x in rows.places])
-            order = np.argsort(key, kind="stable")
-            new = np.r_[True, key[order][1:] != key[order][:-1]]
-            smallest = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-            later = order[doc[order] > smallest]
-            twin = np.concatenate([_unpacked(x) for x in rows.twins])[later]
-            found.append(pd.DataFrame({"doc": doc[later], "twin": twin, "first": place[later],
-                                       "windows": 1}))
-        return pd.concat(found)
-
-    return (docs.mapInArrow(suffixes, "group long, settled boolean, keys binary, docs binary, "
-                                       "twins binary, places binary")
+        if not len(rows):
+            return settled
+        number = defaultdict(count().__next__)
+        words = np.concatenate([np.fromiter(map(number.__getitem__, x.split()), np.int64) for x in rows.words])
+        doc, twin, first, windows = (_column(rows, k) for k in SPAN)
+        times = _column(rows, "times")
+        member = np.cumsum(times) - times  # each passage's first place in a document
+        sizes = windows[member]
+        begin, lengths = np.cumsum(sizes) - sizes, sizes + window - 1
+        within = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+        node = deep_nodes(words, np.repeat(np.cumsum(lengths) - lengths, sizes) + within, window)
+        own = np.repeat(np.minimum.reduceat(doc, member), sizes)
+        smallest = np.full(node.max() + 2, NO_ID)
+        np.minimum.at(smallest, node, own)
+        smallest = np.where(node < 0, own, smallest[node])
+        # Back from passages to all their places.
+        place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        smallest = smallest[np.repeat(np.repeat(begin, times), windows) + place]
+        doc, twin, first = (np.repeat(x, windows) for x in (doc, twin, first))
+        later = doc > smallest
+        doc, twin, first = doc[later], twin[later], (first + place)[later]
+        new = np.flatnonzero(np.r_[len(doc) > 0, (np.diff(doc) != 0) | (np.diff(twin) != 0)
+                                   | (np.diff(first) != 1)][:len(doc)])
+        return pd.concat([settled, pd.DataFrame({"doc": doc[new], "twin": twin[new], "first": first[new],
+                                                 "windows": np.diff(np.r_[new, len(doc)])})])
+
+    # All columns of docs go along, so that a caller who joins it by the same keys shares this shuffle.
+    return (docs.join(spans, ["doc", "twin"]).mapInArrow(
+                passages, "group long, settled boolean, words binary, times binary, "
+                + ", ".join(f"{k} binary" for k in SPAN))
             .groupBy("group").applyInPandas(tree, "doc long, twin long, first int, windows int"))
 
 
@@ -218,7 +313,7 @@ def without_words(text: str, first: np.ndarray, windows: np.ndarray, window: int
 
 @apart("doc_id", "text")
 def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
-                   per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
+                   per_group: int = PASSAGES_PER_GROUP) -> DataFrame:
     """``docs`` with passages removed from ``text`` that a document with a smaller id has too.
 
     A word goes if a window of ``window`` words covers it that also starts in a document with
@@ -234,25 +329,22 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS,
         *docs.columns, F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
         F.when(F.col("doc_id").isNull() | F.col("shared"), F.xxhash64("text"))
         .otherwise(F.lit(0).cast("long")).alias("twin"))
-    found = repeated_words(keyed.filter("text is not null").select("doc", "twin", "text"),
-                           window=window, per_group=per_group)
-    found = found.groupBy("doc", "twin").agg(F.collect_list("first").alias("repeat_first"),
-                                             F.collect_list("windows").alias("repeat_windows"))
+    found = (repeated_words(keyed, window=window, per_group=per_group)
+             .groupBy("doc", "twin").agg(F.collect_set(F.struct("first", "windows")).alias("repeats")))
 
     @F.arrow_udf("struct<text: string, n: long>")
-    def removed(text: pa.Array, first: pa.Array, windows: pa.Array) -> pa.Array:
+    def removed(text: pa.Array, repeats: pa.Array) -> pa.Array:
         with lean():
-            out = [without_words(x.as_py(), a.astype(np.int64), b.astype(np.int64), window)
-                   if x.is_valid else (None, 0)
-                   for x, a, b in zip(text, rows_of(first), rows_of(windows), strict=True)]
+            out = [without_words(x.as_py(), *(y.to_numpy().astype(np.int64) for y in found.values.flatten()), window)
+                   if x.is_valid else (None, 0) for x, found in zip(text, repeats, strict=True)]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.string()),
                                            pa.array([x[1] for x in out], pa.int64())], ["text", "n"])
 
-    affected = F.when(F.col("repeat_first").isNotNull(), F.col("text"))
+    affected = F.when(F.col("repeats").isNotNull(), F.col("text"))
     return (keyed.join(found, ["doc", "twin"], "left")
-            .withColumn("rest", removed(affected, F.col("repeat_first"), F.col("repeat_windows")))
+            .withColumn("rest", removed(affected, F.col("repeats")))
             .withColumns({"text": F.coalesce("rest.text", "text"), "n_removed": F.col("rest.n")})
-            .drop("doc", "twin", "repeat_first", "repeat_windows", "rest"))
+            .drop("doc", "twin", "repeats", "rest"))
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
