@@ -43,21 +43,17 @@ def occurrences(text: Column, characters: str) -> Column:
 def with_repeated_words(texts: DataFrame) -> DataFrame:
     """Add ``n_repeat_words`` to rows with an array ``words``.
 
-    These are the words in three-word windows that occur twice or more. Each window is a number
-    whose quotient by the text's length is a hash and whose remainder is its place, so that
-    sorting brings repeats together. Each repeat covers three words, or fewer if the next one
-    starts within them. Columns are built one after another, since Spark would work out a
-    nested array anew for each element that looks into it.
+    These are the words in three-word windows that occur twice or more. Each window is a hash with
+    its place, so that sorting brings repeats together. Each repeat covers three words, or fewer if
+    the next one starts within them. Columns are built one after another, since Spark would work out
+    a nested array anew for each element that looks into it.
     """
     return (texts
             .withColumn("windows", F.expr("""sort_array(transform(
                 slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
-                shiftrightunsigned(xxhash64(w, words[i + 1], words[i + 2]), 2)
-                    div size(words) * size(words) + i))"""))
+                struct(xxhash64(w, words[i + 1], words[i + 2]) AS hash, i AS place)))"""))
             .withColumn("places", F.expr("""sort_array(transform(filter(windows, (x, i) ->
-                x div size(words) = get(windows, i + 1) div size(words)
-                OR x div size(words) = get(windows, i - 1) div size(words)),
-                x -> x % size(words)))"""))
+                x.hash = get(windows, i + 1).hash OR x.hash = get(windows, i - 1).hash), x -> x.place))"""))
             .withColumn("n_repeat_words", F.expr("""aggregate(places, struct(0L AS n, -3L AS last),
                 (a, i) -> struct(a.n + least(3L, i - a.last) AS n, i AS last), a -> a.n)"""))
             .drop("windows", "places"))
