@@ -2,9 +2,9 @@
 
 Candidates and queries are dealt into blocks, and each pair of blocks is one task. The task
 arranges both sides as cover trees: a node has a centre and a radius that covers its
-points, and the centres of its children lie at least half that radius apart. A pair of nodes
-is searched only if its highest possible product reaches the worst score that any of the
-node's queries would still accept.
+points, and the centres of its children lie more than that radius divided by ``SPREAD`` apart.
+A pair of nodes is searched only if its highest possible product reaches the worst score that
+any of the node's queries would still accept.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from marketlens.llm.tables import read_table, stored
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 4096
 LEAF_POINTS = 64
+SPREAD = 1.3
+PRODUCTS_AT_ONCE = 2**20
 
 
 @dataclass(eq=False)
@@ -32,6 +34,7 @@ class Node:
     points: np.ndarray
     centre: np.ndarray
     radius: float
+    longest: float  # length of the longest vector
     children: list[Node] = field(default_factory=list)
 
 
@@ -41,9 +44,11 @@ def cover_tree(vectors: np.ndarray) -> Node:
     A node with few points stays a leaf, and so does one whose points lie so far from each
     other that its children would hold hardly more than one point each.
     """
+    lengths = np.linalg.norm(vectors, axis=1)
+
     def node(points: np.ndarray) -> Node:
         distance = np.linalg.norm(vectors[points] - vectors[points[0]], axis=1)
-        return Node(points, vectors[points[0]], float(distance.max()))
+        return Node(points, vectors[points[0]], float(distance.max()), float(lengths[points].max()))
 
     top = node(np.arange(len(vectors)))
     waiting = [top]
@@ -54,7 +59,7 @@ def cover_tree(vectors: np.ndarray) -> Node:
             continue
         groups = []
         while len(left) and not (len(groups) >= 16 and len(parent.points) - len(left) < 4 * len(groups)):
-            near = np.linalg.norm(vectors[left] - vectors[left[0]], axis=1) <= parent.radius / 2
+            near = np.linalg.norm(vectors[left] - vectors[left[0]], axis=1) <= parent.radius / SPREAD
             groups.append(left[near])
             left = left[~near]
         if not len(left):
@@ -68,61 +73,83 @@ class Best:
 
     def __init__(self, queries: int, k: int):
         self.k = k
-        self.worst = np.full(queries, -np.inf)  # a score below it can't get in
-        self.rows = np.empty((0, 3), np.int64)  # query, score, candidate's id
+        self.scores = np.full((queries, k), -np.inf)  # best first; a score below the last can't get in
+        self.ids = np.zeros((queries, k), np.int64)
+        self.compared = 0  # products computed
 
     def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, own: np.ndarray) -> None:
-        """Offer ``scores`` (queries by candidates), except where ``own`` is true."""
-        scores = np.where(own, -np.inf, scores)
-        accepted = self.worst[queries]
-        if len(ids) > self.k:
-            accepted = np.maximum(accepted, np.partition(scores, -self.k, axis=1)[:, -self.k])
-        q, c = np.nonzero((scores >= accepted[:, None]) & ~own)
+        """Offer ``scores`` (queries by candidates), except where ``own`` is true. ``ids`` ascend."""
+        self.compared += scores.size
+        accepted = (scores >= self.scores[queries, -1:]) & ~own
+        crowded = np.flatnonzero(accepted.sum(1) > self.k)
+        if len(crowded):
+            some = np.where(accepted[crowded], scores[crowded], -np.inf)
+            last = np.partition(some, -self.k, axis=1)[:, -self.k, None]
+            tied = some == last
+            places = self.k - (some > last).sum(1, keepdims=True)
+            accepted[crowded] = (some > last) | (tied & (np.cumsum(tied, axis=1) <= places))
+        q, c = np.nonzero(accepted)
         if not len(q):
             return
-        touched = np.zeros(len(self.worst), bool)
-        touched[queries] = True
-        mine = touched[self.rows[:, 0]]
-        new = np.stack([queries[q], scores[q, c].astype(np.int64), ids[c]], 1)
-        rows = np.concatenate([self.rows[mine], new])
-        rows = rows[np.lexsort((rows[:, 2], -rows[:, 1], rows[:, 0]))]
-        first = np.flatnonzero(np.r_[True, rows[1:, 0] != rows[:-1, 0]])
-        rank = np.arange(len(rows)) - np.repeat(first, np.diff(np.r_[first, len(rows)]))
-        full = rank == self.k - 1
-        self.worst[rows[full, 0]] = rows[full, 1]
-        self.rows = np.concatenate([self.rows[~mine], rows[rank < self.k]])
+        changed = queries[np.unique(q)]
+        query = np.r_[np.repeat(changed, self.k), queries[q]]
+        score = np.r_[self.scores[changed].ravel(), scores[q, c]]
+        vector = np.r_[self.ids[changed].ravel(), ids[c]]
+        order = np.lexsort((vector, -score, query))
+        query, score, vector = query[order], score[order], vector[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < self.k
+        self.scores[query[kept], rank[kept]] = score[kept]
+        self.ids[query[kept], rank[kept]] = vector[kept]
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, scores and candidate ids."""
+        query, rank = np.nonzero(self.scores > -np.inf)
+        return query, self.scores[query, rank].astype(np.int64), self.ids[query, rank]
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-           k: int) -> np.ndarray:
-    """Rows of query number, score and candidate id: the ``k`` best for each query but itself.
+           k: int) -> Best:
+    """The ``k`` best candidates for each query but itself.
 
     All vectors hold whole numbers whose products stay below 2^53, where doubles are exact.
     """
     best = Best(len(queries), k)
+    by_id = np.argsort(ids, kind="stable")
+    vectors, ids = vectors[by_id], ids[by_id]
 
     def highest(a: Node, b: Node) -> float:
-        """No product between two points of these nodes is larger."""
+        """No product between two points of these nodes is larger.
+
+        It is bounded by the centres' product and the radii, and by the law of cosines:
+        the farther two points of given lengths lie apart, the smaller is their product.
+        """
         centre, other = np.linalg.norm(a.centre), np.linalg.norm(b.centre)
-        bound = a.centre @ b.centre + a.radius * other + b.radius * centre + a.radius * b.radius
-        return float(bound) * (1 + 1e-12 * np.sign(bound)) + 1e-3
+        around = a.centre @ b.centre + a.radius * other + b.radius * centre + a.radius * b.radius
+        gap = max(0.0, np.linalg.norm(a.centre - b.centre) - a.radius - b.radius)
+        apart = (a.longest**2 + b.longest**2 - gap**2) / 2
+        rounding = 1e-12 * (a.longest + a.radius + b.longest + b.radius)**2
+        return float(min(around, apart, a.longest * b.longest) + rounding) + 1e-3
 
     tops = cover_tree(queries), cover_tree(vectors)
     count = 0
     waiting = [(-highest(*tops), count, *tops)]
     while waiting:  # the most promising pair first, so that later ones fail early
         bound, _, a, b = heapq.heappop(waiting)
-        if -bound < best.worst[a.points].min():
+        if -bound < best.scores[a.points, -1].min():
             continue
         if not a.children and not b.children:
-            best.add(a.points, ids[b.points], queries[a.points] @ vectors[b.points].T,
-                     query_ids[a.points][:, None] == ids[b.points])
+            rows = max(1, PRODUCTS_AT_ONCE // len(b.points))
+            for start in range(0, len(a.points), rows):
+                some = a.points[start:start + rows]
+                best.add(some, ids[b.points], queries[some] @ vectors[b.points].T,
+                         query_ids[some][:, None] == ids[b.points])
             continue
         for x in a.children or [a]:
             for y in b.children or [b]:
                 count += 1
                 heapq.heappush(waiting, (-highest(x, y), count, x, y))
-    return best.rows
+    return best
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -144,10 +171,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if queries.empty or candidates.empty or not len(queries["values"].iloc[0]):
             return pd.DataFrame(columns=columns)
         ids = queries.vec_id.to_numpy()
-        found = search(np.stack(queries["values"]).astype(float), ids,
-                       np.stack(candidates["values"]).astype(float), candidates.vec_id.to_numpy(), k)
-        return pd.DataFrame({"query_id": ids[found[:, 0]], "score": found[:, 1],
-                             "vec_id": found[:, 2]})
+        best = search(np.stack(queries["values"]).astype(float), ids,
+                      np.stack(candidates["values"]).astype(float), candidates.vec_id.to_numpy(), k)
+        query, score, found = best.rows()
+        return pd.DataFrame({"query_id": ids[query], "score": score, "vec_id": found})
 
     keys = ["query_block", "block", "size"]
     found = (dealt(queries, "query_block", query_blocks, "block", blocks).groupBy(*keys)
