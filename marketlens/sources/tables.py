@@ -76,6 +76,12 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any file system; only for folders that the caller wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_version() -> str:
     """A unique, time-ordered version name."""
     return f"v{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
@@ -340,8 +346,7 @@ class Warehouse:
             old = [path for path in self.contents.written.get((layer, name), []) if path not in live]
             self.contents.written[layer, name] = [p for p in self.contents.written.get((layer, name), []) if p in live]
         for path in old:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_folder(self.spark, path)
 
     def stored_files(self, layer: str, name: str) -> dict[str, list[int]]:
         """The sizes of all data files that storage holds for a table, by version folder, replaced ones included."""

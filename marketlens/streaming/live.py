@@ -3,24 +3,16 @@
 * ``order_state``: the latest message per order, merged batch by batch into a
   table keyed by order id. The result never depends on how messages were split
   into batches, and an earlier message arriving later never overwrites.
-* ``status_counts`` and ``revenue_by_day``: each order's newest messages are
-  kept in RocksDB map state by ``transformWithStateInPandas``, grouped by a
-  hash bucket of the order id so Python is entered once per bucket and
-  chunk; when a newer message changes an order's contribution, the processor
-  emits a retraction of the old contribution and the new one. The sink
-  folds those deltas into a small result table (one row per status or day)
-  written as a new version per batch id, built from the previous version, so
-  replaying a batch after a restart rewrites the same version instead of
-  counting twice.
+* ``status_counts`` and ``revenue_by_day``: small tables of totals over the latest
+  messages of every order. Each micro-batch takes the old share of its own orders
+  out of the totals and adds the new one (``streaming.totals``).
 
 No watermark is set: late messages of any age still count.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +27,10 @@ from marketlens.sources.schemas import (
     PAYMENT_EVENT,
     PAYMENTS_TOPIC,
 )
-from marketlens.sources.tables import read_if_present
 from marketlens.sources.topics import message_stream
 from marketlens.streaming.decode import decoded, landed_rows
 from marketlens.streaming.landing import LandingStore
-from marketlens.streaming.transitions import BUCKETS, RevenueTracker, StatusTracker
+from marketlens.streaming.totals import TotalsSink, read_totals
 
 ORDER_FIELDS = ORDER_EVENT.fieldNames()
 
@@ -55,38 +46,6 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def query_settings(spark: SparkSession, settings: dict[str, str]):
-    """Apply settings while a streaming query starts; restore them afterwards.
-
-    A query copies the session settings when it starts, and keeps the ones
-    that shape its state (state partitions, state store) in its checkpoint.
-    """
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start stateful queries with ``n`` state partitions (default: one per core)."""
-    try:
-        wanted = n or spark.sparkContext.defaultParallelism
-    except Exception:  # a remote session has no SparkContext
-        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return query_settings(spark, {"spark.sql.shuffle.partitions": str(wanted)})
-
-
 # -- latest state per order ---------------------------------------------------
 
 STATE = "order_state"
@@ -136,94 +95,55 @@ def order_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_order_state(spark, store)
 
 
-# -- folding deltas into small versioned result tables ------------------------
+def _message(*fields: Column) -> Column:
+    """A message as one value; of two, the later one is greater."""
+    return F.struct("msg_ts", "msg_partition", "msg_offset", *fields)
 
-class DeltaFoldSink:
-    """Folds a batch of (key, measures) deltas into the previous version of a result table.
 
-    Every batch writes version ``batch_id`` (a copy of the previous one when
-    nothing changed), so a batch reads exactly version ``batch_id - 1`` and
-    never lists older versions; a re-run of a batch rewrites its own version.
-    """
-
-    def __init__(self, path: str, key: str, measures: list[str], schema: str):
-        self.path, self.key, self.measures, self.schema = path, key, measures, schema
-
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], self.schema)
-        last = read_if_present(spark, f"{self.path}/batch_id={batch_id - 1}", self.schema)
-        # Versions written before a restart may not be consecutive.
-        return last if last.inputFiles() else read_version(spark, self.path, self.schema, before=batch_id)
-
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        previous = self.previous(deltas.sparkSession, batch_id)
-        # Keys whose count fell to zero stay in the stored version (readers skip
-        # them), so a version is never empty and always shows its batch id.
-        folded = (previous.unionByName(deltas.select(self.key, *self.measures))
-                  .groupBy(self.key).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures]))
-        folded.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-
-def read_version(spark: SparkSession, path: str, schema: str,
-                 before: int | None = None) -> DataFrame:
-    """The newest version of a result table (older than ``before`` if given); empty if none."""
-    empty = spark.createDataFrame([], schema)
-    versions = read_if_present(spark, path, f"{schema}, batch_id long")
-    if before is not None:
-        versions = versions.where(F.col("batch_id") < before)
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return empty
-    return versions.where(F.col("batch_id") == newest).select(*empty.columns)
+def _start_totals(rows: DataFrame, sink: TotalsSink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 # -- current status counts ----------------------------------------------------
 
-STATUS_DELTA = "order_status string, orders long"
+ARRIVED = "msg_ts: timestamp, msg_partition: int, msg_offset: bigint"
+STATUS_MESSAGES = f"order_id string, placed struct<{ARRIVED}, status: string>"
+STATUS_TOTALS = "order_status string, orders long"
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)))
+def _status_share(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("placed").isNotNull()).select(
+        F.col("placed.status").alias("order_status"), F.col("sign").cast("long").alias("orders"))
 
 
 def start_status_counts(messages: DataFrame, store: LandingStore,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Maintain orders per current status; per-order state lives in RocksDB map state."""
+    """Maintain orders per current status."""
     rows = landed_orders(messages).select(
-        "order_id", F.unix_micros("msg_ts").alias("ts"), F.col("msg_partition").alias("part"),
-        F.col("msg_offset").alias("off"), F.col("order_status").alias("status"))
-    deltas = _bucketed(rows).groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=StatusTracker(), outputStructType=STATUS_DELTA,
-        outputMode="Append", timeMode="None")
-    sink = DeltaFoldSink(f"{store.root}/status_counts", "order_status", ["orders"], STATUS_DELTA)
-    with query_settings(deltas.sparkSession,
-                        {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
-        return (deltas.writeStream.outputMode("append").foreachBatch(sink)
-                .option("checkpointLocation", store.checkpoint("status_counts"))
-                .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+        "order_id", _message(F.col("order_status").alias("status")).alias("placed"))
+    sink = TotalsSink(f"{store.root}/status_counts", STATUS_MESSAGES, STATUS_TOTALS, _status_share)
+    return _start_totals(rows, sink, store.checkpoint("status_counts"), trigger)
 
 
 def read_status_counts(spark: SparkSession, store: LandingStore) -> DataFrame:
-    """Orders per current status, from the latest folded version."""
-    counts = read_version(spark, f"{store.root}/status_counts", STATUS_DELTA)
+    """Orders per current status."""
+    counts = read_totals(spark, f"{store.root}/status_counts", STATUS_TOTALS)
     return counts.where(F.col("orders") != 0)
 
 
 def live_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per current status, maintained from the orders topic."""
     store = LandingStore.fresh(spark, "status-counts")
-    with state_partitions(spark):
-        query = start_status_counts(message_stream(spark, source_dir, [ORDERS_TOPIC]), store,
-                                    {"availableNow": True})
-    _run(query)
+    _run(start_status_counts(message_stream(spark, source_dir, [ORDERS_TOPIC]), store, {"availableNow": True}))
     return read_status_counts(spark, store)
 
 
 # -- paid revenue per purchase day --------------------------------------------
 
-REVENUE_DELTA = "day int, orders long, cents long"
-
+REVENUE_MESSAGES = (f"order_id string, placed struct<{ARRIVED}, ok: boolean, day: date>, "
+                    f"paid struct<{ARRIVED}, ok: boolean, cents: bigint>")
+REVENUE_TOTALS = "day date, orders long, cents long"
 
 # Fields of order and payment messages in one schema, so both topics decode in one pass.
 REVENUE_EVENT = StructType([ORDER_EVENT["order_id"], ORDER_EVENT["order_status"],
@@ -249,43 +169,36 @@ def revenue_inputs(messages: DataFrame) -> DataFrame:
                 & ~F.col("e.order_status").isin(EXCLUDED_STATUSES))
     value = to_money("e.payment_value")
     pay_ok = (value > 0) & (F.col("e.payment_type") != "not_defined")
-    return rows.select(
-        F.col("e.order_id").alias("order_id"),
-        F.when(is_order, F.lit("o")).otherwise(F.lit("p")).alias("kind"),
-        F.unix_micros("msg_ts").alias("ts"), F.col("msg_partition").alias("part"),
-        F.col("msg_offset").alias("off"),
-        F.coalesce(F.when(is_order, order_ok).otherwise(pay_ok), F.lit(False)).alias("ok"),
-        F.when(is_order, F.unix_date(F.to_date(parse_event_time(purchase)))).alias("day"),
-        F.coalesce(F.when(~is_order, (value * 100).cast("long")), F.lit(0)).alias("cents"))
+    placed = _message(F.coalesce(order_ok, F.lit(False)).alias("ok"),
+                      F.to_date(parse_event_time(purchase)).alias("day"))
+    paid = _message(F.coalesce(pay_ok, F.lit(False)).alias("ok"), (value * 100).cast("long").alias("cents"))
+    return rows.select(F.col("e.order_id").alias("order_id"), F.when(is_order, placed).alias("placed"),
+                       F.when(~is_order, paid).alias("paid"))
+
+
+def _revenue_share(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("placed.ok") & F.col("paid.ok")).select(
+        F.col("placed.day").alias("day"), F.col("sign").cast("long").alias("orders"),
+        (F.col("sign") * F.col("paid.cents")).alias("cents"))
 
 
 def start_revenue_by_day(messages: DataFrame, store: LandingStore,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Maintain paid revenue per purchase day; per-order state lives in RocksDB map state."""
-    deltas = _bucketed(revenue_inputs(messages)).groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=RevenueTracker(), outputStructType=REVENUE_DELTA,
-        outputMode="Append", timeMode="None")
-    sink = DeltaFoldSink(f"{store.root}/revenue_by_day", "day", ["orders", "cents"],
-                         REVENUE_DELTA)
-    with query_settings(deltas.sparkSession,
-                        {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
-        return (deltas.writeStream.outputMode("append").foreachBatch(sink)
-                .option("checkpointLocation", store.checkpoint("revenue_by_day"))
-                .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+    """Maintain paid revenue per purchase day."""
+    sink = TotalsSink(f"{store.root}/revenue_by_day", REVENUE_MESSAGES, REVENUE_TOTALS, _revenue_share)
+    return _start_totals(revenue_inputs(messages), sink, store.checkpoint("revenue_by_day"), trigger)
 
 
 def read_revenue_by_day(spark: SparkSession, store: LandingStore) -> DataFrame:
-    """Paid revenue and orders per purchase day, from the latest folded version."""
-    folded = read_version(spark, f"{store.root}/revenue_by_day", REVENUE_DELTA)
-    return folded.where(F.col("orders") != 0).select(F.date_from_unix_date("day").alias("day"), "orders",
-                         (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("revenue"))
+    """Paid revenue and orders per purchase day."""
+    totals = read_totals(spark, f"{store.root}/revenue_by_day", REVENUE_TOTALS)
+    return totals.where(F.col("orders") != 0).select(
+        "day", "orders", (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("revenue"))
 
 
 def live_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid revenue and orders per purchase day, maintained from order and payment messages."""
     store = LandingStore.fresh(spark, "revenue-by-day")
     stream = message_stream(spark, source_dir, [ORDERS_TOPIC, PAYMENTS_TOPIC])
-    with state_partitions(spark):
-        query = start_revenue_by_day(stream, store, {"availableNow": True})
-    _run(query)
+    _run(start_revenue_by_day(stream, store, {"availableNow": True}))
     return read_revenue_by_day(spark, store)
