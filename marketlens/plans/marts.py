@@ -29,6 +29,18 @@ def sketch_distinct(col: str, lg_k: int = SKETCH_LG_K):
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
+def counted_customers(rows: DataFrame, key: str, approximate: bool, *exact) -> DataFrame:
+    """Aggregates ``exact`` and the distinct ``customers`` per ``key``, a column that may be NULL.
+
+    Approximate customers are counted apart: beside an exact distinct count, Spark would keep
+    a sketch for each value of that count, and most of the work would remain.
+    """
+    if not approximate:
+        return rows.groupBy(key).agg(*exact, F.countDistinct("customer_id").alias("customers"))
+    sketched = rows.groupBy(F.col(key).alias("_key")).agg(sketch_distinct("customer_id").alias("customers"))
+    return rows.groupBy(key).agg(*exact).join(sketched, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Staged order rows paired with their staged payments, payments pre-aggregated.
 
@@ -47,13 +59,11 @@ def build_mart_revenue(orders: DataFrame, payments: DataFrame, *,
                        approx_customers: bool = False) -> DataFrame:
     """Per purchase month: distinct orders, payment total, mean per payment row, per customer."""
     pairs = paid_orders(orders, payments).withColumn("month", month_start("ordered_at"))
-    customers = sketch_distinct("customer_id") if approx_customers \
-        else F.countDistinct("customer_id")
-    monthly = pairs.groupBy("month").agg(
+    monthly = counted_customers(
+        pairs, "month", approx_customers,
         F.countDistinct("order_id").alias("orders"),
         F.sum("paid").alias("revenue"),
         F.sum("pairs").alias("pair_rows"),
-        customers.alias("customers"),
     )
     return monthly.select(
         "month",
@@ -66,12 +76,9 @@ def build_mart_revenue(orders: DataFrame, payments: DataFrame, *,
 
 def build_mart_dau(orders: DataFrame, *, approx_customers: bool = False) -> DataFrame:
     """Per purchase day: distinct customers and distinct orders."""
-    customers = sketch_distinct("customer_id") if approx_customers \
-        else F.countDistinct("customer_id")
-    return orders.groupBy(F.to_date("ordered_at").alias("day")).agg(
-        customers.cast("long").alias("dau"),
-        F.countDistinct("order_id").cast("long").alias("orders"),
-    )
+    daily = counted_customers(orders.withColumn("day", F.to_date("ordered_at")), "day", approx_customers,
+                              F.countDistinct("order_id").alias("orders"))
+    return daily.select("day", F.col("customers").cast("long").alias("dau"), F.col("orders").cast("long").alias("orders"))
 
 
 def customer_months(orders: DataFrame, identity: str = "customer_id") -> DataFrame:

@@ -123,3 +123,17 @@ def test_reports_keep_their_order(spark, sf_dir):
     top = reports.category_report(spark, sf_dir).collect()
     assert len(top) == 10
     assert [r.revenue for r in top] == sorted((r.revenue for r in top), reverse=True)
+
+
+def test_approximate_marts_keep_orders_without_a_time_or_customer(spark):
+    from marketlens.plans.marts import build_mart_dau
+
+    orders = spark.sql("""
+        SELECT * FROM VALUES ('o1', 'c1', timestamp_ntz'2021-05-03 10:00:00'), ('o1', 'c1', timestamp_ntz'2021-05-03 11:00:00'),
+            ('o2', NULL, timestamp_ntz'2021-05-04 09:00:00'), ('o3', 'c2', NULL), ('o4', 'c2', NULL)
+        AS (order_id, customer_id, ordered_at)""")
+    payments = spark.sql("SELECT order_id, 10.00BD AS payment_value FROM VALUES ('o1'), ('o3'), ('o4') AS (order_id)")
+    days = {(str(r.day), r.dau, r.orders) for r in build_mart_dau(orders, approx_customers=True).collect()}
+    assert days == {("2021-05-03", 1, 1), ("2021-05-04", 0, 1), ("None", 1, 2)}
+    assert sorted(map(str, build_mart_revenue(orders, payments, approx_customers=True).collect())) == sorted(
+        map(str, build_mart_revenue(orders, payments).collect()))
