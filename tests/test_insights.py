@@ -45,6 +45,22 @@ def test_recommendations_leave_out_what_was_bought(spark, monkeypatch):
         ("Bob", 1, "d", 1, "a"), ("Bob", 2, "c", 1, "a")}
 
 
+def test_a_person_with_many_products_reads_few_partners_of_each(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "RECOMMENDED", 2)
+    read = []
+    best_offers = baskets._best_offers
+    monkeypatch.setattr(baskets, "_best_offers", lambda offers, bought: read.append(offers.count()) or best_offers(offers, bought))
+    # Ann bought 40 products that all share an order, and each was once ordered with x, y and one more.
+    own = [f"p{i:02}" for i in range(40)]
+    items = spark.createDataFrame([("all", p) for p in own] + [(f"{p}{n}", q) for p in own for n in range(2) for q in (p, "x", "y", f"z{p}")],
+                                  ITEMS)
+    orders = spark.createDataFrame([("all", "c1"), ("p000", "c2")], "order_id string, customer_id string")
+    people = spark.createDataFrame([("c1", "Ann"), ("c2", "Bob")], "customer_id string, customer_unique_id string")
+    assert rows(baskets.build_product_recommendations(orders, items, people)) == {
+        ("Ann", 1, "x", 2, "p00"), ("Ann", 2, "y", 2, "p00"), ("Bob", 1, "p01", 2, "x"), ("Bob", 2, "p02", 2, "x")}
+    assert sum(read) < 40 * 10
+
+
 def test_equal_persons_score_alike(spark):
     days = [dt.datetime(2024, 1, d, 23 - d) for d in (1, 10, 10, 10, 20)]
     people = [(f"p{i}", n, days[i], Decimal(money)) for i, (n, money) in enumerate(
