@@ -7,7 +7,7 @@ import tempfile
 
 from helpers import ts
 
-from marketlens.sources.csv import load_history_files, read_history_csv
+from marketlens.sources.csv import load_history_files, multiline_records, read_history_csv
 from marketlens.sources.tables import Warehouse
 
 
@@ -34,6 +34,24 @@ def test_reviews_keep_quotes_commas_line_breaks_and_emoji(spark, scratch):
     assert rows[1].review_creation_date is None
 
 
+def test_one_file_of_reviews_is_read_by_many_tasks(spark, scratch):
+    # Made-up review text for the test: line breaks, quotes and commas anywhere, also across blocks.
+    texts = [["plain", 'two\nlines, "quoted"', '\n\n"', '",\n"x",', "long\n" * 900, ""][i % 6] for i in range(600)]
+    quoted = [text.replace('"', '""') for text in texts]
+    path = write(scratch, "order_reviews", "review_id,order_id,review_score,review_comment_title,review_comment_message,"
+                 "review_creation_date,review_answer_timestamp\n" + "".join(
+                     f'"r{i}","o",{i % 5},5" wide,"{text}",,\n' for i, text in enumerate(quoted)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert multiline_records(spark, path).count() == 601
+        rows = read_history_csv(spark, path, "order_reviews")
+        assert {(r.review_id, r.review_comment_title, r.review_comment_message) for r in rows.collect()} == {
+            (f"r{i}", '5" wide', text) for i, text in enumerate(texts)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_products_measures_from_float_text_and_nan(spark, scratch):
     path = write(scratch, "products",
                  "product_id,product_category_name,product_name_lenght,"
