@@ -8,25 +8,42 @@ Failures are reported as rows; nothing is rolled back.
 from __future__ import annotations
 
 from functools import reduce
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import MONEY
+from marketlens.functions.ids import compact_id
 from marketlens.operators.quality import DECLARED_RULES, rule_failures
 from marketlens.plans.marts import build_marts, store_marts
 from marketlens.plans.staging import StagingModels, store_orders, store_staging
 from marketlens.sources.tables import RawLayer, SourceTables, Warehouse
 from marketlens.streaming.landing import LandingStore, StreamedTables
 
+JOIN_IDS = ("order_id", "customer_id", "product_id")
+
+
 class StoredStaging:
-    """Staging models read back from the warehouse's staging layer."""
+    """Staging models read back from the warehouse's staging layer.
+
+    With ``compact_ids`` the ids that models are joined on are short keys instead of text. What only
+    counts and joins ids then shuffles about half as much.
+    """
 
-    def __init__(self, wh: Warehouse):
+    def __init__(self, wh: Warehouse, compact_ids: bool = False):
         self.wh = wh
+        self.compact_ids = compact_ids
+
+    @classmethod
+    def for_counting(cls, wh: Warehouse) -> StoredStaging:
+        """Models for results that show no ids. Bucketed tables keep their text, on which they are laid out."""
+        return cls(wh, compact_ids=not wh.buckets)
 
     def _get(self, name: str) -> DataFrame:
         df = self.wh.table("staging", name)
+        if self.compact_ids:
+            df = df.withColumns({c: compact_id(c) for c in JOIN_IDS if c in df.columns})
         return df.drop("ym") if "ym" in df.columns else df
 
     @property
@@ -72,15 +89,31 @@ def build_staging_layer_into(wh: Warehouse, src) -> dict[str, DataFrame]:
 
 
 def build_mart_layer_into(wh: Warehouse) -> dict[str, DataFrame]:
-    """Build the five marts from the stored staging tables and store each."""
-    return store_marts(wh, build_marts(StoredStaging(wh)))
+    """Build the five marts from the stored staging tables and store each.
+
+    Four marts count orders, so these are laid out by order id once for all of them.
+    """
+    models = StoredStaging.for_counting(wh)
+    if wh.buckets:
+        return store_marts(wh, build_marts(models))
+    # Marts read no time of day, and of the later milestones only whether they were reached.
+    by_id = models.orders.select(
+        "order_id", "customer_id", F.to_date("ordered_at").cast("timestamp_ntz").alias("ordered_at"),
+        *[F.when(F.col(c).isNotNull(), True).alias(c) for c in ("approved_at", "shipped_at", "delivered_at")],
+    ).repartition("order_id").persist()
+    try:
+        by_id.count()  # Spark knows the layout of what it has stored.
+        return store_marts(wh, build_marts(SimpleNamespace(
+            orders=by_id, items=models.items, payments=models.payments, products=models.products)))
+    finally:
+        by_id.unpersist()
 
 
 def refresh(wh: Warehouse, src) -> DataFrame:
     """Rebuild staging and marts, then evaluate every declared rule on the stored models."""
     build_staging_layer_into(wh, src)
     marts = build_mart_layer_into(wh)
-    models = {**StoredStaging(wh).as_dict(), **marts}
+    models = {**StoredStaging.for_counting(wh).as_dict(), **marts}
     return rule_failures(models, DECLARED_RULES)
 
 

@@ -82,3 +82,29 @@ def test_no_batch_plan_pairs_all_rows_or_runs_python(spark, sf_dir):
         text = plan_text(build())
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonEval", "PythonUDF"):
             assert bad not in text, (name, bad)
+
+
+def test_marts_shuffle_no_row_twice_for_two_counts(spark, sf_dir):
+    m = StagingModels(SourceTables(spark, sf_dir))
+    for mart in (marts.build_mart_revenue(m.orders, m.payments), marts.build_mart_dau(m.orders)):
+        assert "Expand" not in plan_text(mart)
+
+
+def test_an_order_with_two_customers_counts_once(spark):
+    orders = spark.createDataFrame(
+        [("o1", "c1", None), ("o1", "c2", None), ("o2", "c1", None)],
+        "order_id string, customer_id string, ordered_at timestamp_ntz").repartition("order_id").persist()
+    try:
+        assert orders.count() == 3
+        payments = spark.sql("SELECT * FROM VALUES ('o1', 2.00BD), ('o2', 3.00BD) AS t(order_id, payment_value)")
+        mart = marts.build_mart_revenue(orders, payments).collect()
+    finally:
+        orders.unpersist()
+    # The order with two customers counts once as an order, and each of its rows is paid.
+    assert [(r.month, r.orders, str(r.revenue), str(r.arpu)) for r in mart] == [(None, 2, "7.00", "3.50")]
+
+
+def test_first_month_and_months_come_from_one_shuffle(spark, sf_dir):
+    m = StagingModels(SourceTables(spark, sf_dir))
+    text = plan_text(marts.customer_months(m.orders))
+    assert "Window" not in text and text.count("hashpartitioning(customer_id") == 1
