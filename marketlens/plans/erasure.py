@@ -14,10 +14,15 @@ INACTIVE_DAYS = 730
 TEXTS = ("review_comment_title", "review_comment_message")
 
 
-def inactive_persons(raw, days: int = INACTIVE_DAYS) -> DataFrame:
-    """Persons whose last staged order is more than ``days`` days before the latest of all persons."""
+def last_orders(raw) -> DataFrame:
+    """Every person with staged orders, and the time of the last one."""
     models = StagingModels(raw)
-    persons = build_customer_lifetime_value(models.orders, models.payments, models.customers)
+    return build_customer_lifetime_value(models.orders, models.payments, models.customers).select(
+        "customer_unique_id", "last_ordered_at")
+
+
+def inactive_persons(persons: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame:
+    """Those of ``last_orders`` whose last order is more than ``days`` days before the latest of all persons."""
     latest = persons.agg(F.max("last_ordered_at")).first()[0]
     since = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
     return persons.where(F.col("last_ordered_at") < since).select("customer_unique_id")
@@ -33,7 +38,7 @@ def erase_persons(wh: Warehouse, persons: DataFrame) -> DataFrame:
     """
     raw = RawLayer(wh)
     customers, reviews = raw["buyers"], raw["order_reviews"]
-    gone = customers.join(persons, "customer_unique_id", "left_semi").select("customer_id")
+    gone = customers.join(persons, "customer_unique_id", "left_semi").select("customer_id").persist()
     placed = raw["order_history"].select("order_id", "customer_id").unionByName(
         raw["order_landing"].select("order_id", "customer_id"))
     orders = placed.join(gone, "customer_id", "left_semi").select("order_id").distinct()
@@ -52,7 +57,10 @@ def erase_persons(wh: Warehouse, persons: DataFrame) -> DataFrame:
             before[layer, name] = _rows_and_texts(wh, layer, name, texts)
             wh.replace(layer, name, rows)
 
-    replace(stored)
+    try:
+        replace(stored)
+    finally:
+        gone.unpersist()
     raw = RawLayer(wh)
     replace({("staging", "stg_customers"): stage_customers(raw["buyers"]),
              ("staging", "stg_order_reviews"): stage_reviews(raw["order_reviews"])})
@@ -73,4 +81,9 @@ def _rows_and_texts(wh: Warehouse, layer: str, name: str, texts: dict) -> tuple[
 
 def erase_inactive_persons(wh: Warehouse) -> DataFrame:
     """Erase everyone who hasn't ordered for long; see ``erase_persons``."""
-    return erase_persons(wh, inactive_persons(RawLayer(wh)))
+    # Both the latest order of all and the tables to rewrite need everyone's last order.
+    persons = last_orders(RawLayer(wh)).persist()
+    try:
+        return erase_persons(wh, inactive_persons(persons))
+    finally:
+        persons.unpersist()
