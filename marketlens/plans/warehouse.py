@@ -156,7 +156,8 @@ def refresh_stored(wh: Warehouse) -> dict:
     failed = refresh(wh, raw).where("failures > 0").count()
     counts = {r.table_name: r.rows for r in landing_counts_of(
         {name: raw[table] for name, table in LANDING_NAMES.items()}).collect()}
-    orders = StoredStaging(wh).orders.agg(F.countDistinct("order_id")).first()[0]
+    # The funnel begins with the distinct staged orders.
+    orders = wh.table("marts", "mart_funnel").where("stage = 'created'").first()["users"]
     revenue = wh.table("marts", "mart_revenue").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY)).first()[0]
     return {"order_rows": counts["orders_stream"], "line_rows": counts["order_items_stream"],
             "payment_rows": counts["payments_stream"], "orders": orders, "revenue": revenue,
