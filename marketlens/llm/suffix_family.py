@@ -16,7 +16,7 @@ part occurs once, none does; else they are taken in shorter rows, down to single
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_table, rows_of, stored
+from marketlens.llm.tables import apart, interim, read_table, rows_of, stored
 from marketlens.llm.word_arrays import MULTIPLIER, mixed
 from marketlens.llm.worker_memory import lean
 
@@ -126,35 +126,39 @@ def leading_suffixes(docs: DataFrame, window: int) -> DataFrame:
 
 
 class SuffixArrays:
-    """Sorted arrays of the suffixes seen so far, each over a power of two of batches."""
+    """Sorted arrays of the suffixes seen so far, each over a power of two of batches; ``keep`` stores them."""
 
-    def __init__(self) -> None:
+    def __init__(self, keep: Callable[[DataFrame], DataFrame] = stored) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
+        self.keep = keep
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Add a batch; return the suffixes (``core``) that it has twice or shares with earlier ones."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels.pop(), self.levels.pop()
             merged = a.unionByName(b).distinct().sortWithinPartitions("core")
-            self.levels.append((2 * size, stored(merged)))
-        counts = stored(suffixes.filter("core is not null").groupBy("core").agg((F.sum("n") > 1).alias("again"))
-                        .sortWithinPartitions("core"))
+            self.levels.append((2 * size, self.keep(merged)))
+        counts = self.keep(suffixes.filter("core is not null").groupBy("core")
+                           .agg((F.sum("n") > 1).alias("again")).sortWithinPartitions("core"))
         array = counts.select("core")
         found = [counts.filter("again").select("core"), *(array.join(old, "core") for _, old in self.levels)]
         self.levels.append((1, array))
-        return stored(reduce(DataFrame.unionByName, found).distinct())
+        return self.keep(reduce(DataFrame.unionByName, found).distinct())
 
 
-def compare(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split passages in a row into those that all repeat, and those that have to be compared in shorter rows."""
-    covers = stored(rows.groupBy("core", "cover").agg(
+def compare(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Split passages in a row into those that all repeat, and those that have to be compared in shorter rows.
+
+    The former are stored for good, the latter planned over what ``keep`` stores.
+    """
+    covers = keep(rows.groupBy("core", "cover").agg(
         F.least(F.sum("n"), F.lit(2)).cast("int").alias("n"),
         F.min(F.struct(*PLACE, "lead")).alias("one")))
     again = rows.filter("n = 1").join(covers.filter("n = 2").select("core", "cover"), ["core", "cover"])
     # Only a common part that different covers share can hide further repeats.
     several = covers.groupBy("core").agg(F.min("cover").alias("low"), F.max("cover").alias("high"))
     shared = covers.join(several.filter("low < high").select("core"), "core")
-    return again.select(*PLACE), shared.select("core", "n", "one.*")
+    return stored(again.select(*PLACE)), shared.select("core", "n", "one.*")
 
 
 def _shorter_rows(spans: DataFrame, window: int, count: int) -> DataFrame:
@@ -186,42 +190,63 @@ def _shorter_rows(spans: DataFrame, window: int, count: int) -> DataFrame:
     return spans.mapInArrow(cut, PASSAGES)
 
 
+def _candidates(batches: list[DataFrame], window: int,
+                keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Passages that are known to repeat, stored for good, and others whose leading suffix does, by ``keep``."""
+    with interim() as own:
+        arrays, suffixes, repeated = SuffixArrays(own), [], []
+        for batch in batches:
+            suffixes.append(own(leading_suffixes(batch, window)))
+            repeated.append(arrays.add(suffixes[-1]))
+        rows = reduce(DataFrame.unionByName, suffixes)
+        cores = reduce(DataFrame.unionByName, repeated).distinct()
+        return stored(rows.filter("core is null").select(*PLACE)), keep(rows.join(cores, "core", "left_semi"))
+
+
 def repeated_passages(batches: list[DataFrame], window: int = WINDOW_BYTES) -> DataFrame:
     """Passages of ``window`` bytes that start more than once, as ``doc, twin, first, windows``.
 
     Each batch has ``doc``, ``twin`` (which together tell different texts apart) and ``text``, none NULL.
     """
-    arrays, suffixes, repeated = SuffixArrays(), [], []
-    for batch in batches:
-        suffixes.append(stored(leading_suffixes(batch, window)))
-        repeated.append(arrays.add(suffixes[-1]))
-    rows = reduce(DataFrame.unionByName, suffixes)
-    cores = reduce(DataFrame.unionByName, repeated).distinct()
-    found = [rows.filter("core is null").select(*PLACE)]
-    again, left = compare(stored(rows.join(cores, "core", "left_semi")))
-    found.append(again)
-
-    # Fetch the bytes of what is left, once. Rows of one leading suffix share its place, first + lead.
-    wanted = left.groupBy("doc", "twin").agg(F.collect_list(
-        F.struct("core", "n", "first", "windows", "lead")).alias("spans"))
-    texts = reduce(DataFrame.unionByName, batches).withColumn("text", F.col("text").cast("binary"))
-    spans = stored(texts.join(wanted, ["doc", "twin"]).select("doc", "twin", F.explode(F.transform(
-        "spans", lambda s: F.struct(s.alias("s"), _part(F.col("text"), s.first, s.windows, window).alias("bytes"))))
-        .alias("x")).select("doc", "twin", "x.s.*", "x.bytes"))
-    for count in ROWS:
-        again, left = compare(stored(_shorter_rows(spans, window, count)))
-        found.append(again)
-        if count > 1:
-            place = (F.col("first") + F.col("lead")).alias("place")
-            outer = spans.select("doc", "twin", place, F.col("first").alias("begin"),
-                                 (F.col("first") + F.col("windows")).alias("end"), "bytes")
-            inner = left.select("*", place).join(outer, ["doc", "twin", "place"]).filter(
-                (F.col("first") >= F.col("begin")) & (F.col("first") < F.col("end")))
-            spans = stored(inner.select("core", "n", *PLACE, "lead", _part(
-                F.col("bytes"), F.col("first") - F.col("begin"), F.col("windows"), window).alias("bytes")))
+    with interim() as keep:
+        with interim() as own:
+            known, rows = _candidates(batches, window, own)
+            again, left = compare(rows, own)
+            found = [known, again]
+            spans = keep(_with_bytes(left, reduce(DataFrame.unionByName, batches), window))
+        for count in ROWS:
+            with interim() as own:
+                again, left = compare(own(_shorter_rows(spans, window, count)), own)
+                found.append(again)
+                if count > 1:
+                    spans = keep(_with_part_of_bytes(left, spans, window))
     return reduce(DataFrame.unionByName, found)
 
 
+def _with_bytes(rows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Passages in a row with the ``bytes`` that they cover, fetched from the texts once."""
+    wanted = rows.groupBy("doc", "twin").agg(F.collect_list(
+        F.struct("core", "n", "first", "windows", "lead")).alias("spans"))
+    return texts.withColumn("text", F.col("text").cast("binary")).join(wanted, ["doc", "twin"]).select(
+        "doc", "twin", F.explode(F.transform("spans", lambda s: F.struct(
+            s.alias("s"), _part(F.col("text"), s.first, s.windows, window).alias("bytes")))).alias("x")
+    ).select("doc", "twin", "x.s.*", "x.bytes")
+
+
+def _with_part_of_bytes(rows: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """The same, with ``bytes`` taken from the longer rows that these were cut from.
+
+    Rows of one leading suffix share its place, first + lead.
+    """
+    place = (F.col("first") + F.col("lead")).alias("place")
+    outer = spans.select("doc", "twin", place, F.col("first").alias("begin"),
+                         (F.col("first") + F.col("windows")).alias("end"), "bytes")
+    inner = rows.select("*", place).join(outer, ["doc", "twin", "place"]).filter(
+        (F.col("first") >= F.col("begin")) & (F.col("first") < F.col("end")))
+    return inner.select("core", "n", *PLACE, "lead", _part(
+        F.col("bytes"), F.col("first") - F.col("begin"), F.col("windows"), window).alias("bytes"))
+
+
 def _part(data: Column, first: Column, windows: Column, window: int) -> Column:
     """The bytes that passages in a row cover."""
     return F.substring(data, (first + 1).cast("int"), windows + F.lit(window - 1))
@@ -238,6 +263,7 @@ def without(data: bytes, first: np.ndarray, windows: np.ndarray, window: int) ->
     return kept, [{"start": a, "end": b} for a, b in runs]
 
 
+@apart("doc_id", "text")
 def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_BYTES, batches: int = BATCHES) -> DataFrame:
     """``docs`` with ``kept``, the bytes of ``text`` outside passages that occur elsewhere, and ``removed``.
 
@@ -246,12 +272,11 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_BYTES, bat
     ``end`` exclusive). Both columns replace existing ones of that name. A NULL text counts as empty.
     Rows may share a ``doc_id`` or have none. Bytes are cut wherever a passage ends, also inside a character.
     """
-    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "removed")]).alias("row"),
-                      F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"),
-                      F.xxhash64("text").alias("twin"), F.coalesce("text", F.lit("")).alias("text"))
+    own = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"),
+                      F.xxhash64("text").alias("twin"))
     texts = own.select("doc", "twin", "text").filter(F.octet_length("text") >= window)
     batch = F.pmod(F.xxhash64("doc", "twin"), F.lit(batches))
-    found = stored(repeated_passages([texts.filter(batch == i) for i in range(batches)], window))
+    found = repeated_passages([texts.filter(batch == i) for i in range(batches)], window)
     lists = found.groupBy("doc", "twin").agg(F.collect_list("first").alias("first"),
                                              F.collect_list("windows").alias("windows"))
 
@@ -265,7 +290,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_BYTES, bat
 
     affected = F.when(F.col("first").isNotNull(), F.col("text"))
     return (own.join(lists, ["doc", "twin"], "left").withColumn("cut", cut(affected, F.col("first"), F.col("windows")))
-            .select("row.*", F.coalesce("cut.kept", F.col("text").cast("binary")).alias("kept"), "cut.removed"))
+            .select(*docs.columns, F.coalesce("cut.kept", F.coalesce("text", F.lit("")).cast("binary")).alias("kept"),
+                    "cut.removed"))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import work_dir
+from marketlens.sources.tables import remove_folder, work_dir
 
 # Words are runs of anything but the space and the ASCII controls from tab to return.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -53,7 +54,35 @@ def stored(df: DataFrame) -> DataFrame:
     an executor never repeats the work behind them. The files stay until the
     work folder is cleared, since lazily evaluated results may still read them.
     """
-    path = f"{work_dir(df.sparkSession)}/llm/{uuid.uuid4().hex}"
+    return _written(df, _new_folder(df.sparkSession))
+
+
+@contextmanager
+def interim() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``stored`` for results that are read within this block only: its end removes their files.
+
+    Whatever outlives the block has to be stored by then, not just planned. A remote session
+    can't remove files, so there they stay like others.
+    """
+    made = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        made.append((df.sparkSession, _new_folder(df.sparkSession)))
+        return _written(df, made[-1][1])
+
+    try:
+        yield keep
+    finally:
+        for spark, path in made:
+            if getattr(spark, "_jvm", None) is not None:
+                remove_folder(spark, path)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return f"{work_dir(spark)}/llm/{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

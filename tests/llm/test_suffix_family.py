@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from marketlens.llm import suffix_family
+from marketlens.sources.tables import work_dir
 
 SCHEMA = "doc_id long, text string, doc int, kept int"
 
@@ -78,3 +80,14 @@ def test_arrays_of_equal_size_are_merged(spark):
         found.append({r.core for r in arrays.add(batch).collect()})
     assert found[0] == {200} and all(x == {100, 200 + i} for i, x in enumerate(found) if i)
     assert [size for size, _ in arrays.levels] == [4, 2, 1]
+
+
+def test_only_the_places_of_repeats_stay_stored(spark):
+    """Suffixes, digests and copied bytes take several times the room, and nothing reads them any more."""
+    folder = Path(work_dir(spark).removeprefix("file:"), "llm")
+    before = set(folder.glob("*"))
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(made_up_texts())], SCHEMA)
+    result = suffix_family.remove_repeated_passages(docs)
+    left = set(folder.glob("*")) - before
+    assert left and all(spark.read.parquet(str(x)).columns == suffix_family.PLACE for x in left)
+    assert result.filter("size(removed) > 0").count() > 0
