@@ -39,8 +39,11 @@ CHARACTERS_PER_PASSAGE = 10
 CHUNK_BYTES = 1_800_000
 # Passages that a task remembers as sent; it forgets them all beyond that and sends them again.
 REMEMBERED = 200_000
+# Parts of a group's suffix tree, by the first word; only one is in memory at a time.
+BRANCHES = 8
 NO_ID = 2**63 - 1
 SPAN = ["doc", "twin", "first", "windows"]
+REPEATS = pa.schema([("doc", pa.int64()), ("twin", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())])
 
 
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +142,52 @@ def _column(rows: pd.DataFrame, name: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *map(_unpacked, rows[name])])
 
 
+def numbered_passages(batches: Iterator[pa.RecordBatch]) -> tuple[list, np.ndarray, list[np.ndarray]]:
+    """One group's settled rows, still packed, its passages' words as numbers, and their ``times`` and ``SPAN``.
+
+    Neither the texts nor the words behind the numbers are kept.
+    """
+    number = defaultdict(count().__next__)
+    settled, words, columns = [], [np.zeros(0, np.int32)], [[np.zeros(0, np.int64)] * (1 + len(SPAN))]
+    for batch in batches:
+        for passed, text, *packed in zip(*(batch[x] for x in ("settled", "words", "times", *SPAN)), strict=True):
+            packed = [x.as_py() for x in packed]
+            if passed.as_py():
+                settled.append(packed[1:])
+            else:
+                words.append(np.fromiter(map(number.__getitem__, text.as_py().split()), np.int32))
+                columns.append([_unpacked(x) for x in packed])
+    number.clear()
+    return settled, np.concatenate(words), [np.concatenate(x) for x in zip(*columns)]
+
+
+def repeats_in_tree(words: np.ndarray, times: np.ndarray, doc: np.ndarray, twin: np.ndarray, first: np.ndarray,
+                    windows: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """``SPAN`` of the repeats among passages: nodes as deep as a window with leaves of several documents."""
+    member = np.cumsum(times) - times  # each passage's first place in a document
+    sizes = windows[member]
+    begin, lengths = np.cumsum(sizes) - sizes, sizes + window - 1
+    starts = np.arange(sizes.sum()) + np.repeat(np.cumsum(lengths) - lengths - begin, sizes)
+    smallest = np.repeat(np.minimum.reduceat(doc, member), sizes)
+    branch = words[starts] % BRANCHES
+    for k in range(BRANCHES):  # one after another, since suffixes that begin with different words share no node
+        some = np.flatnonzero(branch == k)
+        node = deep_nodes(words, starts[some], window)
+        low = np.full(node.max(initial=-1) + 2, NO_ID)
+        np.minimum.at(low, node, smallest[some])
+        smallest[some] = np.where(node < 0, smallest[some], low[node])
+    # Back from passages to all their places.
+    del starts, branch
+    which = np.repeat(np.arange(len(doc), dtype=np.int32), windows)
+    place = np.arange(len(which)) - (np.cumsum(windows) - windows)[which]
+    later = np.flatnonzero(doc[which] > smallest[np.repeat(begin, times)[which] + place])
+    which, place = which[later], place[later]
+    doc, twin, first = doc[which], twin[which], first[which] + place
+    new = np.flatnonzero(np.r_[len(doc) > 0, (np.diff(doc) != 0) | (np.diff(twin) != 0)
+                               | (np.diff(first) != 1)][:len(doc)])
+    return doc[new], twin[new], first[new], np.diff(np.r_[new, len(doc)])
+
+
 def shared_cores(docs: DataFrame, window: int, per_group: int) -> DataFrame:
     """Windows whose core occurs in several documents, as ``doc, twin, first, windows, core``.
 
@@ -254,41 +303,19 @@ def repeated_words(docs: DataFrame, *, window: int = WINDOW_WORDS,
                     "times": [_packed(n) for _, n in own],
                     **{k: [_packed(v[r]) for r in rows] for k, v in zip(SPAN, (doc, twin, first, windows))}})
 
-    def tree(rows: pd.DataFrame) -> pd.DataFrame:
-        """The repeats of one group: nodes as deep as a window with leaves of several documents."""
-        settled = pd.DataFrame({k: _column(rows[rows.settled], k) for k in SPAN})
-        rows = rows[~rows.settled]
-        if not len(rows):
-            return settled
-        number = defaultdict(count().__next__)
-        words = np.concatenate([np.fromiter(map(number.__getitem__, x.split()), np.int64) for x in rows.words])
-        doc, twin, first, windows = (_column(rows, k) for k in SPAN)
-        times = _column(rows, "times")
-        member = np.cumsum(times) - times  # each passage's first place in a document
-        sizes = windows[member]
-        begin, lengths = np.cumsum(sizes) - sizes, sizes + window - 1
-        within = np.arange(sizes.sum()) - np.repeat(begin, sizes)
-        node = deep_nodes(words, np.repeat(np.cumsum(lengths) - lengths, sizes) + within, window)
-        own = np.repeat(np.minimum.reduceat(doc, member), sizes)
-        smallest = np.full(node.max() + 2, NO_ID)
-        np.minimum.at(smallest, node, own)
-        smallest = np.where(node < 0, own, smallest[node])
-        # Back from passages to all their places.
-        place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        smallest = smallest[np.repeat(np.repeat(begin, times), windows) + place]
-        doc, twin, first = (np.repeat(x, windows) for x in (doc, twin, first))
-        later = doc > smallest
-        doc, twin, first = doc[later], twin[later], (first + place)[later]
-        new = np.flatnonzero(np.r_[len(doc) > 0, (np.diff(doc) != 0) | (np.diff(twin) != 0)
-                                   | (np.diff(first) != 1)][:len(doc)])
-        return pd.concat([settled, pd.DataFrame({"doc": doc[new], "twin": twin[new], "first": first[new],
-                                                 "windows": np.diff(np.r_[new, len(doc)])})])
+    def tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with lean():
+            settled, words, columns = numbered_passages(batches)
+            for row in settled:
+                yield pa.RecordBatch.from_pydict(dict(zip(SPAN, map(_unpacked, row))), REPEATS)
+            if len(words):
+                yield pa.RecordBatch.from_pydict(dict(zip(SPAN, repeats_in_tree(words, *columns, window))), REPEATS)
 
     # All columns of docs go along, so that a caller who joins it by the same keys shares this shuffle.
     return (docs.join(spans, ["doc", "twin"]).mapInArrow(
                 passages, "group long, settled boolean, words binary, times binary, "
                 + ", ".join(f"{k} binary" for k in SPAN))
-            .groupBy("group").applyInPandas(tree, "doc long, twin long, first int, windows int"))
+            .groupBy("group").applyInArrow(tree, "doc long, twin long, first int, windows int"))
 
 
 def without_words(text: str, first: np.ndarray, windows: np.ndarray, window: int) -> tuple[str, int]:
